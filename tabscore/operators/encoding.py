@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.functions.cells import NUMBER_PATTERN, cell_number, cell_token, strip_control
+from tabscore.session import BROADCAST_ROW_LIMIT
 
 # Largest dictionary accepted; a column with more distinct tokens is an ID, not a category.
 CATEGORY_LIMIT = 100_000
@@ -91,13 +92,15 @@ def category_dictionary(df: DataFrame, columns: Sequence[str],
 
 
 def lookup_codes(df: DataFrame, tokens: dict[str, Column], dictionary: DataFrame,
-                 broadcast: bool = True) -> DataFrame:
+                 broadcast: bool | None = None) -> DataFrame:
     """Add one code column per entry of `tokens` (name -> token expression).
 
     Each lookup is a left equi-join with the dictionary; a missing or null token
-    gives a null code. The dictionary side is broadcast when `broadcast` holds
-    (callers pass the result of a size check).
+    gives a null code. The dictionary side is broadcast when `broadcast` is
+    true; with None its row count is checked against the broadcast bound first.
     """
+    if broadcast is None:
+        broadcast = dictionary.count() <= BROADCAST_ROW_LIMIT
     out = df
     for name, tok in tokens.items():
         tcol, ccol = f"__tok_{name}", f"__dict_{name}"
@@ -112,7 +115,7 @@ def lookup_codes(df: DataFrame, tokens: dict[str, Column], dictionary: DataFrame
 
 
 def encode_cells(df: DataFrame, columns: Sequence[str], dictionary: DataFrame,
-                 broadcast: bool = True, prefix: str = "__x_") -> DataFrame:
+                 broadcast: bool | None = None, prefix: str = "__x_") -> DataFrame:
     """Add `<prefix><column>` doubles: the cell's number, else its code, else 0.0."""
     codes = {f"{prefix}code_{c}": cell_token(c) for c in columns}
     out = lookup_codes(df, codes, dictionary, broadcast)
@@ -125,7 +128,7 @@ def encode_cells(df: DataFrame, columns: Sequence[str], dictionary: DataFrame,
 
 def labeled_vectors(df: DataFrame, features: Sequence[str], label: str,
                     dictionary: DataFrame, keys: Sequence[str] = ("record_id",),
-                    broadcast: bool = True) -> DataFrame:
+                    broadcast: bool | None = None) -> DataFrame:
     """keys, label double, features array<double>, encoded with `dictionary`."""
     cols = [*features, label]
     enc = encode_cells(df.select(*keys, *cols), cols, dictionary, broadcast)

@@ -91,7 +91,7 @@ def labeled_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Numeric label and dense feature vector per record, with the dictionary written."""
     df = census_rows(spark, base)
     dictionary = build_income_dictionary(spark, base, df)
-    return E.labeled_vectors(df, INCOME_FEATURES, INCOME_LABEL, dictionary)
+    return E.labeled_vectors(df, INCOME_FEATURES, INCOME_LABEL, dictionary, broadcast=True)
 
 
 def feature_profile(spark: SparkSession, base: str) -> DataFrame:

@@ -72,6 +72,24 @@ def keep_condition(task: str, label_num: Column, features: Column) -> Column:
     return F.coalesce(ok_label, F.lit(False)) & E.all_finite(features)
 
 
+def build_dictionary(spark: SparkSession, data: DataFrame, columns: Sequence[str],
+                     path: str) -> DataFrame:
+    """The shared dictionary of `columns`, written to `path` and reread."""
+    return write_parquet(E.category_dictionary(data, list(columns)), path, partitions=1)
+
+
+def encode_vectors(data: DataFrame, features: Sequence[str], label: str, dictionary: DataFrame,
+                   keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """keys, label, features and `__label_num` (the label cell read as a number)."""
+    cols = [*features, label]
+    enc = E.encode_cells(data.select(*keys, *cols, *[c for c in carry if c not in cols]),
+                         cols, dictionary, broadcast=True)
+    return enc.select(*keys, F.col(f"__x_{label}").alias("label"),
+                      F.array(*[F.col(f"__x_{c}") for c in features]).alias("features"),
+                      cell_number(label).alias("__label_num"),
+                      *[F.col(c).alias(f"__carry_{c}") for c in carry])
+
+
 def prepare_training(spark: SparkSession, source: str, data: DataFrame,
                      features: Sequence[str], label: str, task: str, name: str,
                      keys: Sequence[str] = ("record_id",), carry: Sequence[str] = (),
@@ -87,21 +105,15 @@ def prepare_training(spark: SparkSession, source: str, data: DataFrame,
     keys = list(keys)
     base = work_dir(spark, f"training/{name}", source)
     if dictionary is None:
-        dictionary = write_parquet(E.category_dictionary(data, [*features, label]),
-                                   os.path.join(base, "dictionary"), partitions=1)
-    cols = [*features, label]
-    enc = E.encode_cells(data.select(*keys, *cols, *[c for c in carry if c not in cols]),
-                         cols, dictionary)
-    vec = enc.select(*keys, F.col(f"__x_{label}").alias("label"),
-                     F.array(*[F.col(f"__x_{c}") for c in features]).alias("features"),
-                     cell_number(label).alias("__label_num"),
-                     *[F.col(c).alias(f"__carry_{c}") for c in carry])
+        dictionary = build_dictionary(spark, data, [*features, label],
+                                      os.path.join(base, "dictionary"))
+    vec = encode_vectors(data, features, label, dictionary, keys, carry)
     ok = keep_condition(task, F.col("__label_num"), F.col("features"))
     reason = (F.when(~F.coalesce(E.all_finite(F.col("features")), F.lit(False)), "non-finite feature")
               .otherwise("unusable label"))
     vec = vec.withColumn("__keep", ok)
     rows_path = os.path.join(base, "rows")
-    (vec.write.mode("overwrite").partitionBy("__keep").parquet(rows_path))
+    vec.write.mode("overwrite").partitionBy("__keep").parquet(rows_path)
     written = spark.read.parquet(rows_path).withColumn("__keep", F.col("__keep").cast("boolean"))
     kept = written.where(F.col("__keep")).drop("__keep", "__label_num")
     for c in carry:
