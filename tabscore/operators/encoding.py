@@ -3,28 +3,59 @@
 Every selected cell is either a number (Java literal rule) or a category token.
 All token cells of all selected columns, the label included, share one
 dictionary that numbers the distinct tokens 1..N in code-point order; 0.0 is
-reserved for tokens a dictionary lacks. Encoding is a broadcast lookup of each
-token column in the dictionary, whose size is checked before it is built.
+reserved for tokens a dictionary lacks.
+
+The distinct tokens are found by a distributed aggregate; at most
+`CATEGORY_LIMIT` of them are accepted (the stored model carries the whole map,
+so a column with more values is an identifier, not a category). Lookups use a
+map literal inside generated code when the dictionary is small, and a
+broadcast equi-join per token column otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.functions.cells import NUMBER_PATTERN, cell_number, cell_token, strip_control
+from tabscore.functions.cells import NUMBER_PATTERN, cell_token, strip_control
 from tabscore.session import BROADCAST_ROW_LIMIT
 
 # Largest dictionary accepted; a column with more distinct tokens is an ID, not a category.
 CATEGORY_LIMIT = 100_000
 
+# Largest dictionary applied as a map literal (map lookups scan their keys).
+MAP_LOOKUP_LIMIT = 512
+
 
 class TooManyCategories(ValueError):
     """The selected columns hold more distinct tokens than a dictionary may."""
 
 
+@dataclass
+class Dictionary:
+    """A category dictionary: the table, and its entries when they were collected."""
+    table: DataFrame
+    entries: Mapping[str, float] | None = None
+
+    def as_map(self) -> Column | None:
+        """Map literal of the entries when the dictionary is small enough, else None."""
+        if self.entries is None or len(self.entries) > MAP_LOOKUP_LIMIT:
+            return None
+        return map_literal(self.entries)
+
+
+def map_literal(entries: Mapping[str, float]) -> Column:
+    if not entries:
+        return F.create_map().cast("map<string,double>")
+    args = []
+    for k, v in entries.items():
+        args += [F.lit(k), F.lit(float(v))]
+    return F.create_map(*args)
+
+
 def select_features(df: DataFrame, features: Sequence[str], label: str,
                     keys: Sequence[str] = ("record_id",)) -> DataFrame:
     """Keys, the label, then the requested features in the table's column order.
@@ -39,25 +70,20 @@ def select_features(df: DataFrame, features: Sequence[str], label: str,
     return df.select(*keys, F.col(label).alias("label"), *ordered)
 
 
-def feature_order(columns: Sequence[str], features: Sequence[str], label: str) -> list[str]:
-    """The requested features in table order, label excluded."""
-    wanted = set(features) - {label}
-    return [c for c in columns if c in wanted]
-
-
 def classify_long(df: DataFrame, columns: Sequence[str],
                   keys: Sequence[str] = ("record_id",)) -> DataFrame:
     """One row per input row and column: kind, num and token of the cell."""
     cells = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("cell")) for c in columns
     ])).alias("c")
-    s = F.coalesce(strip_control(F.col("c.cell")), F.lit(""))
-    is_num = s.rlike(NUMBER_PATTERN)
-    return (df.select(*keys, cells)
-              .select(*keys, F.col("c.column").alias("column"),
-                      F.when(is_num, "number").otherwise("token").alias("kind"),
-                      F.when(is_num, s.try_cast("double")).alias("num"),
-                      F.when(~is_num, s).alias("token")))
+    stripped = (df.select(*keys, cells)
+                  .select(*keys, F.col("c.column").alias("column"),
+                          F.coalesce(strip_control(F.col("c.cell")), F.lit("")).alias("s")))
+    typed = stripped.select(*keys, "column", "s", F.col("s").rlike(NUMBER_PATTERN).alias("is_num"))
+    return typed.select(*keys, "column",
+                        F.when(F.col("is_num"), "number").otherwise("token").alias("kind"),
+                        F.when(F.col("is_num"), F.col("s").try_cast("double")).alias("num"),
+                        F.when(~F.col("is_num"), F.col("s")).alias("token"))
 
 
 def token_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,63 +97,78 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return token_cells(df, columns).groupBy("token").agg(F.count(F.lit(1)).alias("cells"))
 
 
-def number_tokens(tokens: DataFrame, limit: int = CATEGORY_LIMIT) -> DataFrame:
+def number_tokens(spark: SparkSession, tokens: DataFrame,
+                  limit: int = CATEGORY_LIMIT) -> Dictionary:
     """Codes 1.0..N for the distinct tokens of `tokens`, ascending by code point.
 
-    The distinct count is checked first, so the final numbering (a window over
-    the whole dictionary, which runs in one task) only ever sees a bounded table.
+    The distinct tokens are aggregated in parallel and at most limit + 1 of them
+    reach the driver, where the bounded list is sorted and numbered (Python's
+    string order is code-point order, as is Spark's binary string order).
     """
-    distinct = tokens.select("token").distinct()
-    n = distinct.count()
-    if n > limit:
-        raise TooManyCategories(f"{n} distinct tokens exceed the limit of {limit}")
-    w = Window.orderBy(F.col("token"))
-    return distinct.select("token", F.row_number().over(w).cast("double").alias("code"))
+    found = tokens.select("token").distinct().limit(limit + 1).collect()
+    if len(found) > limit:
+        raise TooManyCategories(f"more than {limit} distinct tokens")
+    ordered = sorted(r["token"] for r in found)
+    entries = {t: float(i) for i, t in enumerate(ordered, start=1)}
+    table = spark.createDataFrame(list(entries.items()), "token string, code double")
+    return Dictionary(table, entries)
 
 
 def category_dictionary(df: DataFrame, columns: Sequence[str],
-                        limit: int = CATEGORY_LIMIT) -> DataFrame:
+                        limit: int = CATEGORY_LIMIT) -> Dictionary:
     """The shared dictionary (token, code) of the token cells of `columns`."""
-    return number_tokens(token_cells(df, columns), limit)
+    return number_tokens(df.sparkSession, token_cells(df, columns), limit)
 
 
-def lookup_codes(df: DataFrame, tokens: dict[str, Column], dictionary: DataFrame,
+def lookup_codes(df: DataFrame, tokens: Mapping[str, Column], dictionary: Dictionary | DataFrame,
                  broadcast: bool | None = None) -> DataFrame:
     """Add one code column per entry of `tokens` (name -> token expression).
 
-    Each lookup is a left equi-join with the dictionary; a missing or null token
-    gives a null code. The dictionary side is broadcast when `broadcast` is
-    true; with None its row count is checked against the broadcast bound first.
+    A missing or null token gives a null code. Small collected dictionaries are
+    applied as a map literal; otherwise each lookup is a left equi-join with the
+    dictionary table, broadcast when its checked size allows.
     """
+    if isinstance(dictionary, DataFrame):
+        dictionary = Dictionary(dictionary)
+    as_map = dictionary.as_map()
+    if as_map is not None:
+        return df.select("*", *[F.try_element_at(as_map, tok).alias(name)
+                                for name, tok in tokens.items()])
+    table = dictionary.table
     if broadcast is None:
-        broadcast = dictionary.count() <= BROADCAST_ROW_LIMIT
-    out = df
-    for name, tok in tokens.items():
-        tcol, ccol = f"__tok_{name}", f"__dict_{name}"
-        side = dictionary.select(F.col("token").alias(ccol + "_t"),
-                                 F.col("code").alias(name))
+        broadcast = table.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    out = df.select("*", *[tok.alias(f"__tok_{name}") for name, tok in tokens.items()])
+    for name in tokens:
+        side = table.select(F.col("token").alias(f"__dt_{name}"), F.col("code").alias(name))
         if broadcast:
             side = F.broadcast(side)
-        out = (out.withColumn(tcol, tok)
-                  .join(side, F.col(tcol) == F.col(ccol + "_t"), "left")
-                  .drop(tcol, ccol + "_t"))
-    return out
+        out = out.join(side, F.col(f"__tok_{name}") == F.col(f"__dt_{name}"), "left")
+    return out.drop(*[f"__tok_{n}" for n in tokens], *[f"__dt_{n}" for n in tokens])
 
 
-def encode_cells(df: DataFrame, columns: Sequence[str], dictionary: DataFrame,
+def encode_cells(df: DataFrame, columns: Sequence[str], dictionary: Dictionary | DataFrame,
                  broadcast: bool | None = None, prefix: str = "__x_") -> DataFrame:
-    """Add `<prefix><column>` doubles: the cell's number, else its code, else 0.0."""
-    codes = {f"{prefix}code_{c}": cell_token(c) for c in columns}
-    out = lookup_codes(df, codes, dictionary, broadcast)
-    for c in columns:
-        out = out.withColumn(
-            f"{prefix}{c}",
-            F.coalesce(cell_number(c), F.col(f"{prefix}code_{c}"), F.lit(0.0)))
-    return out.drop(*codes.keys())
+    """Add `<prefix><column>` doubles: the cell's number, else its code, else 0.0.
+
+    Each cell is stripped and pattern-checked once (separate projections keep
+    Catalyst from repeating the regular expressions).
+    """
+    s = {c: f"{prefix}s_{c}" for c in columns}
+    n = {c: f"{prefix}n_{c}" for c in columns}
+    k = {c: f"{prefix}k_{c}" for c in columns}
+    out = df.select("*", *[F.coalesce(strip_control(F.col(c)), F.lit("")).alias(s[c])
+                           for c in columns])
+    out = out.select("*", *[F.when(F.col(s[c]).rlike(NUMBER_PATTERN),
+                                   F.col(s[c]).try_cast("double")).alias(n[c]) for c in columns])
+    out = lookup_codes(out, {k[c]: F.when(F.col(n[c]).isNull(), F.col(s[c])) for c in columns},
+                       dictionary, broadcast)
+    out = out.select("*", *[F.coalesce(F.col(n[c]), F.col(k[c]), F.lit(0.0)).alias(f"{prefix}{c}")
+                            for c in columns])
+    return out.drop(*s.values(), *n.values(), *k.values())
 
 
 def labeled_vectors(df: DataFrame, features: Sequence[str], label: str,
-                    dictionary: DataFrame, keys: Sequence[str] = ("record_id",),
+                    dictionary: Dictionary | DataFrame, keys: Sequence[str] = ("record_id",),
                     broadcast: bool | None = None) -> DataFrame:
     """keys, label double, features array<double>, encoded with `dictionary`."""
     cols = [*features, label]
@@ -151,7 +192,7 @@ def all_finite(arr: Column) -> Column:
 
 
 def encode_array(items: Column, dictionary_map: Column) -> Column:
-    """Encode an array of raw cells with a dictionary map: number, else code, else 0.0."""
+    """Encode an array of raw cells with a (small) dictionary map: number, else code, else 0.0."""
     def one(x: Column) -> Column:
         s = F.coalesce(strip_control(x), F.lit(""))
         num = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))

@@ -14,14 +14,15 @@ times columns, so scoring stays inside generated code.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabscore.functions.cells import NUMBER_PATTERN, strip_control
+from tabscore.operators.encoding import MAP_LOOKUP_LIMIT, map_literal
 from tabscore.operators.training import CLASSIFIERS
 from tabscore.session import BROADCAST_ROW_LIMIT
 
@@ -38,6 +39,7 @@ class ModelSpec:
     intercept: float
     weights: tuple[float, ...]
     feature_names: tuple[str, ...] | None
+    categories: Mapping[str, float] | None = field(default=None, compare=False, hash=False)
 
     @property
     def usable(self) -> bool:
@@ -45,15 +47,21 @@ class ModelSpec:
 
 
 def collect_specs(models: DataFrame) -> list[ModelSpec]:
-    """ModelSpecs of the parsed model rows in `models` (checked to be few)."""
-    n = models.count()
-    if n > MODEL_LIMIT:
-        raise ValueError(f"{n} models exceed the limit of {MODEL_LIMIT} per pass")
-    rows = models.select("model_name", "model_id", "model_type", "intercept", "weights",
-                         "feature_names").collect()
+    """ModelSpecs of the parsed model rows in `models` (checked to be few).
+
+    A dictionary of at most MAP_LOOKUP_LIMIT entries travels with its spec and
+    is applied as a map literal; larger ones stay in Spark and are joined.
+    """
+    rows = models.select(
+        "model_name", "model_id", "model_type", "intercept", "weights", "feature_names",
+        F.when(F.size("categories") <= MAP_LOOKUP_LIMIT, F.col("categories")).alias("small_map")
+    ).limit(MODEL_LIMIT + 1).collect()
+    if len(rows) > MODEL_LIMIT:
+        raise ValueError(f"more than {MODEL_LIMIT} models in one pass")
     return [ModelSpec(r["model_name"], int(r["model_id"]), r["model_type"], float(r["intercept"]),
                       tuple(float(w) for w in r["weights"]),
-                      tuple(r["feature_names"]) if r["feature_names"] is not None else None)
+                      tuple(r["feature_names"]) if r["feature_names"] is not None else None,
+                      dict(r["small_map"]) if r["small_map"] is not None else None)
             for r in rows]
 
 
@@ -83,33 +91,52 @@ def add_margins(df: DataFrame, specs: Sequence[ModelSpec], entries: DataFrame,
     specs = list(specs)
     if not specs:
         return df
-    ids = [s.model_id for s in specs]
     used = sorted({f for s in specs for f in s.feature_names})
-    entries = entries.where(F.col("model_id").isin(ids))
-    wide = (entries.groupBy("token").pivot("model_id", ids).agg(F.first("code")))
-    wide = wide.select("token", *[F.col(str(mid)).alias(f"code_{i}") for i, mid in enumerate(ids)])
-    n_tokens = wide.count()
-    side = F.broadcast(wide) if n_tokens <= BROADCAST_ROW_LIMIT else wide
+    col_index = {c: k for k, c in enumerate(used)}
     out = df
-    codes: dict[str, str] = {}
+    parts = []
     for k, col in enumerate(used):
         num, tok = _num_tok(df, col)
-        out = out.withColumn(f"{prefix}num{k}", num).withColumn(f"{prefix}tok{k}", tok)
-        renamed = side.select(F.col("token").alias(f"{prefix}t{k}"),
-                              *[F.col(f"code_{i}").alias(f"{prefix}c{k}_{i}")
-                                for i in range(len(specs))])
-        out = out.join(renamed, F.col(f"{prefix}tok{k}") == F.col(f"{prefix}t{k}"), "left") \
-                 .drop(f"{prefix}t{k}")
-        codes[col] = str(k)
+        parts += [num.alias(f"{prefix}num{k}"), tok.alias(f"{prefix}tok{k}")]
+    out = out.select("*", *parts)
+    # Codes: map literals for small dictionaries, one pivoted join per column for the rest.
+    joined = [i for i, s in enumerate(specs) if s.categories is None]
+    code_cols = []
+    for i, s in enumerate(specs):
+        if s.categories is None:
+            continue
+        m = map_literal(s.categories)
+        for f in set(s.feature_names):
+            k = col_index[f]
+            code_cols.append(F.try_element_at(m, F.col(f"{prefix}tok{k}")).alias(f"{prefix}c{k}_{i}"))
+    out = out.select("*", *code_cols)
+    if joined:
+        ids = [specs[i].model_id for i in joined]
+        wide = (entries.where(F.col("model_id").isin(ids))
+                       .groupBy("token").pivot("model_id", ids).agg(F.first("code")))
+        wide = wide.select("token", *[F.col(str(specs[i].model_id)).alias(f"code_{i}") for i in joined])
+        small = wide.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+        side = F.broadcast(wide) if small else wide
+        for col in sorted({f for i in joined for f in specs[i].feature_names}):
+            k = col_index[col]
+            renamed = side.select(F.col("token").alias(f"{prefix}t{k}"),
+                                  *[F.col(f"code_{i}").alias(f"{prefix}c{k}_{i}") for i in joined])
+            out = out.join(renamed, F.col(f"{prefix}tok{k}") == F.col(f"{prefix}t{k}"), "left") \
+                     .drop(f"{prefix}t{k}")
+    xs = []
+    for i, s in enumerate(specs):
+        for j, f in enumerate(s.feature_names):
+            k = col_index[f]
+            xs.append(F.coalesce(F.col(f"{prefix}num{k}"), F.col(f"{prefix}c{k}_{i}"),
+                                 F.lit(0.0)).alias(f"{prefix}x{i}_{j}"))
+    out = out.select("*", *xs)
+    margins = []
     for i, s in enumerate(specs):
         m = F.lit(float(s.intercept))
-        for j, (f, w) in enumerate(zip(s.feature_names, s.weights)):
-            k = codes[f]
-            x = F.coalesce(F.col(f"{prefix}num{k}"), F.col(f"{prefix}c{k}_{i}"), F.lit(0.0))
-            out = out.withColumn(f"{prefix}x{i}_{j}", x)
+        for j, w in enumerate(s.weights):
             m = m + F.lit(float(w)) * F.col(f"{prefix}x{i}_{j}")
-        out = out.withColumn(f"{prefix}{i}", m)
-    return out
+        margins.append(m.alias(f"{prefix}{i}"))
+    return out.select("*", *margins)
 
 
 def prediction(model_type: str | Column, margin: Column) -> Column:

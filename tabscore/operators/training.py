@@ -115,9 +115,10 @@ def train_sgd(df: DataFrame, n_features: int, params: TrainParams,
                 batch = data.where(unit_hash(42 + t, F.col("__key"))
                                    < F.lit(params.batch_fraction))
             r = residual(params.model_type, dot(w, x), F.col("label"))
-            row = batch.agg(F.count(F.lit(1)).alias("n"),
-                            *[F.sum(r * x[j]).alias(f"g{j}") for j in range(n_features)]
-                            ).collect()[0]
+            stepped = batch.withColumn("__r", r)
+            row = stepped.agg(F.count(F.lit(1)).alias("n"),
+                              *[F.sum(F.col("__r") * x[j]).alias(f"g{j}")
+                                for j in range(n_features)]).collect()[0]
             n = row["n"]
             if n == 0:
                 continue
@@ -132,15 +133,18 @@ def train_sgd(df: DataFrame, n_features: int, params: TrainParams,
 
 
 def train_sgd_folds(df: DataFrame, n_features: int, params: TrainParams,
-                    folds: int, fold_col: str = "fold") -> list[list[float]]:
+                    folds: int, fold_col: str = "fold",
+                    key: Column | None = None) -> list[list[float]]:
     """Train one model per fold i on the rows with fold != i, all folds per pass.
 
     Each step is one aggregate with folds * n_features conditional sums, so the
     number of passes over the data does not grow with the number of folds.
+    Mini-batches (fraction < 1) restrict step t to rows with u(42 + t, key) < fraction.
     """
-    if params.batch_fraction < 1.0:
-        raise ValueError("fold training uses full batches")
-    data = df.select("label", "features", fold_col).persist(StorageLevel.MEMORY_AND_DISK)
+    if params.batch_fraction < 1.0 and key is None:
+        raise ValueError("mini-batches need a row key")
+    extra = [key.alias("__key")] if key is not None else []
+    data = df.select("label", "features", fold_col, *extra).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ws = [[0.0] * n_features for _ in range(folds)]
         x = F.col("features")
@@ -148,13 +152,20 @@ def train_sgd_folds(df: DataFrame, n_features: int, params: TrainParams,
         fold = F.col(fold_col)
         for t in range(1, params.iterations + 1):
             aggs = []
+            stepped = data
+            if params.batch_fraction < 1.0:
+                stepped = stepped.withColumn(
+                    "__in", unit_hash(42 + t, F.col("__key")) < F.lit(params.batch_fraction))
+            else:
+                stepped = stepped.withColumn("__in", F.lit(True))
             for i in range(folds):
-                inside = fold != F.lit(i)
-                r = residual(params.model_type, dot(ws[i], x), y)
-                aggs.append(F.count(F.when(inside, F.lit(1))).alias(f"n_{i}"))
-                aggs += [F.sum(F.when(inside, r * x[j])).alias(f"g_{i}_{j}")
+                inside = (fold != F.lit(i)) & F.col("__in")
+                stepped = stepped.withColumn(
+                    f"__r{i}", F.when(inside, residual(params.model_type, dot(ws[i], x), y)))
+                aggs.append(F.count(f"__r{i}").alias(f"n_{i}"))
+                aggs += [F.sum(F.col(f"__r{i}") * x[j]).alias(f"g_{i}_{j}")
                          for j in range(n_features)]
-            row = data.agg(*aggs).collect()[0]
+            row = stepped.agg(*aggs).collect()[0]
             eta = params.step / math.sqrt(t)
             for i in range(folds):
                 n = row[f"n_{i}"]
@@ -236,7 +247,9 @@ def fit_logistic_exact(df: DataFrame, n_features: int, reg: float,
             raise ValueError("no training rows")
         d = n_features
         x = F.col("features")
-        z = [F.lit(1.0)] + [_scaled(x, j, mean, sd) for j in range(d)]
+        scaled = data.select("label", *[_scaled(x, j, mean, sd).alias(f"__z{j + 1}")
+                                        for j in range(d)]).persist(StorageLevel.MEMORY_AND_DISK)
+        z = [F.lit(1.0)] + [F.col(f"__z{j + 1}") for j in range(d)]
         y = F.col("label")
         # In scaled coordinates v = (b', v_1..v_d): w_j = v_j / sd_j, penalty reg sum (v_j/sd_j)^2.
         pen = np.concatenate([[0.0], 2.0 * reg / sd ** 2])
@@ -245,12 +258,13 @@ def fit_logistic_exact(df: DataFrame, n_features: int, reg: float,
             m = F.lit(0.0)
             for j in range(d + 1):
                 m = m + F.lit(float(v[j])) * z[j]
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-            h = p * (F.lit(1.0) - p)
-            aggs = [F.avg((p - y) * z[j]).alias(f"g{j}") for j in range(d + 1)]
-            aggs += [F.avg(h * z[i] * z[j]).alias(f"h{i}_{j}")
+            stepped = (scaled.withColumn("__p", F.lit(1.0) / (F.lit(1.0) + F.exp(-m)))
+                             .withColumn("__h", F.col("__p") * (F.lit(1.0) - F.col("__p")))
+                             .withColumn("__e", F.col("__p") - y))
+            aggs = [F.avg(F.col("__e") * z[j]).alias(f"g{j}") for j in range(d + 1)]
+            aggs += [F.avg(F.col("__h") * z[i] * z[j]).alias(f"h{i}_{j}")
                      for i in range(d + 1) for j in range(i, d + 1)]
-            row = data.agg(*aggs).collect()[0]
+            row = stepped.agg(*aggs).collect()[0]
             g = np.array([row[f"g{j}"] for j in range(d + 1)]) + pen * v
             hess = np.zeros((d + 1, d + 1))
             for i in range(d + 1):
@@ -261,6 +275,7 @@ def fit_logistic_exact(df: DataFrame, n_features: int, reg: float,
             v = v - step
             if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(v))):
                 break
+        scaled.unpersist()
     finally:
         data.unpersist()
     w = v[1:] / sd

@@ -26,20 +26,23 @@ def holdout_column(key: Column, train_fraction: float = 0.75, seed: int = 0) ->
 
 
 def cross_validate(df: DataFrame, n_features: int, params: TrainParams, k: int,
-                   family: str, threshold: float = 0.5) -> DataFrame:
+                   family: str, threshold: float = 0.5, key: Column | None = None) -> DataFrame:
     """Train k models (fold i trains on fold != i) and evaluate each on both parts.
 
     `df` holds label, features and fold. Training takes `iterations` passes in
     total, whatever k is; evaluation is one more pass whose conditional sums
     give every fold and split at once. Returns one row per fold and split.
     """
-    ws = train_sgd_folds(df, n_features, params, k)
+    ws = train_sgd_folds(df, n_features, params, k, key=key)
     predict = predict_column(params.model_type)
     y = F.col("label")
     fold = F.col("fold")
     aggs = []
+    scored = df
     for i, w in enumerate(ws):
-        p = predict(dot(w, F.col("features")))
+        scored = scored.withColumn(f"__p{i}", predict(dot(w, F.col("features"))))
+    for i, w in enumerate(ws):
+        p = F.col(f"__p{i}")
         for split, cond in (("train", fold != F.lit(i)), ("test", fold == F.lit(i))):
             sfx = f"_{i}_{split}"
             aggs.append(F.count_if(cond).alias(f"n{sfx}"))
@@ -50,7 +53,7 @@ def cross_validate(df: DataFrame, n_features: int, params: TrainParams, k: int,
                 aggs += [F.avg(d * d).alias(f"mse{sfx}"), F.avg(F.abs(d)).alias(f"mae{sfx}"),
                          F.sum(d * d).alias(f"sse{sfx}"),
                          (F.var_pop(F.when(cond, y)) * F.count_if(cond)).alias(f"sst{sfx}")]
-    one = df.agg(*aggs)
+    one = scored.agg(*aggs)
     null = F.lit(None)
     structs = []
     for i in range(len(ws)):

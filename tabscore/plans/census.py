@@ -65,19 +65,23 @@ def category_counts(spark: SparkSession, base: str) -> DataFrame:
     return E.category_counts(census_rows(spark, base), _dictionary_columns())
 
 
+def save_dictionary(dictionary: E.Dictionary, path: str) -> E.Dictionary:
+    """Write a dictionary as a one-file table and continue from the written copy."""
+    return E.Dictionary(write_parquet(dictionary.table, path, partitions=1), dictionary.entries)
+
+
 def build_income_dictionary(spark: SparkSession, base: str, census: DataFrame | None = None,
-                            columns: list[str] | None = None, name: str = "income") -> DataFrame:
-    """Build, write and reread the shared dictionary of `columns` (default: income)."""
+                            columns: list[str] | None = None, name: str = "income") -> E.Dictionary:
+    """Build and write the shared dictionary of `columns` (default: the income columns)."""
     census = census if census is not None else census_rows(spark, base)
     cols = columns or _dictionary_columns()
-    dictionary = E.category_dictionary(census, cols)
     path = os.path.join(work_dir(spark, "dictionaries", base), name)
-    return write_parquet(dictionary, path, partitions=1)
+    return save_dictionary(E.category_dictionary(census, cols), path)
 
 
 def category_dictionary(spark: SparkSession, base: str) -> DataFrame:
     """Codes 1..N for the distinct tokens of the income columns, written as a table."""
-    return build_income_dictionary(spark, base)
+    return build_income_dictionary(spark, base).table
 
 
 def binarize_label(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +95,7 @@ def labeled_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Numeric label and dense feature vector per record, with the dictionary written."""
     df = census_rows(spark, base)
     dictionary = build_income_dictionary(spark, base, df)
-    return E.labeled_vectors(df, INCOME_FEATURES, INCOME_LABEL, dictionary, broadcast=True)
+    return E.labeled_vectors(df, INCOME_FEATURES, INCOME_LABEL, dictionary)
 
 
 def feature_profile(spark: SparkSession, base: str) -> DataFrame:

@@ -93,8 +93,8 @@ def encode_records(spark: SparkSession, base: str) -> DataFrame:
 
 def dictionary_encode(spark: SparkSession, base: str) -> DataFrame:
     """Codes of the income dictionary for the token columns of every change row."""
-    _, entries = model_by_name(spark, base, INCOME_MODEL)
-    dictionary = entries.select("token", "code")
+    spec, entries = model_by_name(spark, base, INCOME_MODEL)
+    dictionary = E.Dictionary(entries.select("token", "code"), spec.categories)
     df = changes(spark, base).select("doc_id", "version", *ENCODED_DOC_COLUMNS)
     toks = {f"{c}_code": F.coalesce(strip_control(F.col(c)), F.lit("")) for c in ENCODED_DOC_COLUMNS}
     out = E.lookup_codes(df, toks, dictionary)
@@ -105,8 +105,8 @@ def dictionary_encode(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_array(spark: SparkSession, base: str) -> DataFrame:
     """[age, workclass, sex, native_country] of every record encoded with the income dictionary."""
-    _, entries = model_by_name(spark, base, INCOME_MODEL)
-    dictionary = entries.select("token", "code")
+    spec, entries = model_by_name(spark, base, INCOME_MODEL)
+    dictionary = E.Dictionary(entries.select("token", "code"), spec.categories)
     df = census_rows(spark, base).select("record_id", *ENCODED_LIST)
     enc = E.encode_cells(df, ENCODED_LIST, dictionary)
     return enc.select("record_id", F.array(*[F.col(f"__x_{c}") for c in ENCODED_LIST]).alias("encoded"))

@@ -154,22 +154,26 @@ def model_status(judged: DataFrame, columns: list[str]) -> DataFrame:
     return names.select("model_name", reason.alias("model_reason"), F.lit(True).alias("known"))
 
 
-def classify_requests(spark: SparkSession, base: str, requests: DataFrame | None = None
-                      ) -> tuple[DataFrame, list[ModelSpec], DataFrame]:
-    """Requests joined with their current document, with the reason they cannot be scored."""
-    judged = judged_models(spark, base)
-    docs = current_docs(spark, base)
-    reqs = distinct_requests(requests if requests is not None
-                             else read_table(spark, base, "score_requests"))
+def classify(reqs: DataFrame, docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """Distinct requests joined with their current document and the first reason,
+    if any, that they cannot be scored."""
     status = model_status(judged, docs.columns)
-    specs, entries = usable_specs(judged, docs.columns)
-    joined = (reqs.join(status, "model_name", "left")
-                  .join(docs.withColumn("__has_doc", F.lit(True)), "doc_id", "left"))
+    joined = (distinct_requests(reqs).join(status, "model_name", "left")
+              .join(docs.withColumn("__has_doc", F.lit(True)), "doc_id", "left"))
     reason = (F.when(F.col("model_name").isNull(), "no_model_name")
                .when(F.col("known").isNull(), "unknown_model")
                .when(F.col("model_reason").isNotNull(), F.col("model_reason"))
                .when(F.col("__has_doc").isNull(), "missing_doc"))
-    return joined.withColumn("reason", reason), specs, entries
+    return joined.withColumn("reason", reason)
+
+
+def classify_requests(spark: SparkSession, base: str
+                      ) -> tuple[DataFrame, list[ModelSpec], DataFrame]:
+    """Logged requests classified against the current models and documents."""
+    judged = judged_models(spark, base)
+    docs = current_docs(spark, base)
+    specs, entries = usable_specs(judged, docs.columns)
+    return classify(read_table(spark, base, "score_requests"), docs, judged), specs, entries
 
 
 def score_requests_table(joined: DataFrame, specs: list[ModelSpec], entries: DataFrame) -> DataFrame:

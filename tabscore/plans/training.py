@@ -29,8 +29,8 @@ from tabscore.operators.training import (
     train_sgd,
 )
 from tabscore.operators.validation import cross_validate, fold_column, holdout_column
-from tabscore.plans.census import INCOME_FEATURES, INCOME_LABEL
-from tabscore.session import work_dir, write_parquet
+from tabscore.plans.census import INCOME_FEATURES, INCOME_LABEL, save_dictionary
+from tabscore.session import work_dir
 from tabscore.sources.models import read_model, write_model
 from tabscore.sources.tables import census_rows
 
@@ -58,7 +58,7 @@ class TrainingSet:
     features: list[str]
     label: str
     task: str
-    dictionary: DataFrame
+    dictionary: E.Dictionary
     rows: DataFrame          # keys, label, features and carried columns of kept rows
     keys: list[str]
 
@@ -73,13 +73,14 @@ def keep_condition(task: str, label_num: Column, features: Column) -> Column:
 
 
 def build_dictionary(spark: SparkSession, data: DataFrame, columns: Sequence[str],
-                     path: str) -> DataFrame:
-    """The shared dictionary of `columns`, written to `path` and reread."""
-    return write_parquet(E.category_dictionary(data, list(columns)), path, partitions=1)
+                     path: str) -> E.Dictionary:
+    """The shared dictionary of `columns`, written to `path`."""
+    return save_dictionary(E.category_dictionary(data, list(columns)), path)
 
 
-def encode_vectors(data: DataFrame, features: Sequence[str], label: str, dictionary: DataFrame,
-                   keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def encode_vectors(data: DataFrame, features: Sequence[str], label: str,
+                   dictionary: E.Dictionary, keys: Sequence[str],
+                   carry: Sequence[str] = ()) -> DataFrame:
     """keys, label, features and `__label_num` (the label cell read as a number)."""
     cols = [*features, label]
     enc = E.encode_cells(data.select(*keys, *cols, *[c for c in carry if c not in cols]),
@@ -93,13 +94,14 @@ def encode_vectors(data: DataFrame, features: Sequence[str], label: str, diction
 def prepare_training(spark: SparkSession, source: str, data: DataFrame,
                      features: Sequence[str], label: str, task: str, name: str,
                      keys: Sequence[str] = ("record_id",), carry: Sequence[str] = (),
-                     dictionary: DataFrame | None = None) -> TrainingSet:
-    """Encode `data`, split off unusable rows and write both parts as tables.
-
-    The dictionary covers the features and the label over all rows; rows with a
-    label the task cannot use or a non-finite feature go to a quarantine table
-    with the reason. The kept rows are written and reread, so later passes start
-    from the written table instead of recomputing the encoding.
+                     dictionary: E.Dictionary | None = None) -> TrainingSet:
+    """Encode `data`, set unusable rows apart and write both parts in one table.
+
+    The dictionary covers the features and the label over all rows. Rows with a
+    label the task cannot use or a non-finite feature land in the partition
+    `status=quarantine` with their reason; the kept rows (`status=kept`) are
+    reread, so later passes start from the written table instead of
+    recomputing the encoding.
     """
     features = list(features)
     keys = list(keys)
@@ -108,18 +110,17 @@ def prepare_training(spark: SparkSession, source: str, data: DataFrame,
         dictionary = build_dictionary(spark, data, [*features, label],
                                       os.path.join(base, "dictionary"))
     vec = encode_vectors(data, features, label, dictionary, keys, carry)
+    finite_features = F.coalesce(E.all_finite(F.col("features")), F.lit(False))
     ok = keep_condition(task, F.col("__label_num"), F.col("features"))
-    reason = (F.when(~F.coalesce(E.all_finite(F.col("features")), F.lit(False)), "non-finite feature")
-              .otherwise("unusable label"))
-    vec = vec.withColumn("__keep", ok)
+    vec = vec.select("*", F.when(ok, "kept").otherwise("quarantine").alias("status"),
+                     F.when(ok, F.lit(None).cast("string"))
+                      .when(~finite_features, "non-finite feature")
+                      .otherwise("unusable label").alias("reason"))
     rows_path = os.path.join(base, "rows")
-    vec.write.mode("overwrite").partitionBy("__keep").parquet(rows_path)
-    written = spark.read.parquet(rows_path).withColumn("__keep", F.col("__keep").cast("boolean"))
-    kept = written.where(F.col("__keep")).drop("__keep", "__label_num")
+    vec.drop("__label_num").write.mode("overwrite").partitionBy("status").parquet(rows_path)
+    kept = spark.read.parquet(rows_path).where(F.col("status") == "kept").drop("status", "reason")
     for c in carry:
         kept = kept.withColumnRenamed(f"__carry_{c}", c)
-    quarantine = written.where(~F.col("__keep")).select(*keys, reason.alias("reason"))
-    quarantine.write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
     return TrainingSet(features, label, task, dictionary, kept, keys)
 
 
@@ -145,7 +146,7 @@ def weights_frame(spark: SparkSession, features: Sequence[str], weights: Sequenc
 def model_record(name: str, ts: TrainingSet, params: TrainParams, weights: Sequence[float],
                  intercept: float = 0.0, threshold: float = 0.5) -> dict:
     """The stored-model fields of a trained model; the dictionary is bounded by its limit."""
-    categories = {r["token"]: float(r["code"]) for r in ts.dictionary.collect()}
+    categories = dict(ts.dictionary.entries or {})
     classifier = params.model_type in ("logistic-regression", "svm")
     return {
         "modelName": name, "numFeatures": len(weights), "intercept": float(intercept),
