@@ -7,6 +7,8 @@ merged state so that a late, older upsert can never bring a document back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,25 +18,34 @@ STATE_COLUMNS = ["doc_id", "version", "op", "updated_at", *DOC_COLUMNS]
 CURRENT_COLUMNS = ["doc_id", "version", "updated_at", *DOC_COLUMNS]
 
 
-def latest_versions(changes: DataFrame) -> DataFrame:
+def _attributes(columns: Sequence[str] | None) -> list[str]:
+    """Document attributes to carry: all of them, or those named in `columns`."""
+    return list(DOC_COLUMNS) if columns is None else [c for c in DOC_COLUMNS if c in columns]
+
+
+def latest_versions(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Highest version row per doc_id, tombstones included.
 
     A grouped max_by with map-side partial aggregation: repeated and superseded
-    rows are dropped before the shuffle. Arrival order plays no part.
+    rows are dropped before the shuffle. Arrival order plays no part. With
+    `columns`, only those attributes are carried, so the scan reads and the
+    shuffle moves only what the caller uses.
     """
-    payload = F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "doc_id"])
+    keep = ["version", "op", "updated_at", *_attributes(columns)]
+    payload = F.struct(*[F.col(c) for c in keep])
     return (changes.groupBy("doc_id")
                    .agg(F.max_by(payload, F.col("version")).alias("s"))
                    .select("doc_id", "s.*"))
 
 
-def present(state: DataFrame) -> DataFrame:
+def present(state: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Documents whose latest version is not a delete, in the current-documents layout."""
-    return state.where(F.col("op") != "delete").select(*CURRENT_COLUMNS)
+    return state.where(F.col("op") != "delete").select(
+        "doc_id", "version", "updated_at", *_attributes(columns))
 
 
-def current_documents(changes: DataFrame) -> DataFrame:
-    return present(latest_versions(changes))
+def current_documents(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    return present(latest_versions(changes, columns), columns)
 
 
 def documents_as_of(changes: DataFrame, cutoff: Column) -> DataFrame:

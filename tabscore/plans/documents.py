@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import os
 from datetime import datetime, timezone
 
@@ -35,9 +37,12 @@ def changes(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "index_docs")
 
 
-def current_docs(spark: SparkSession, base: str) -> DataFrame:
-    """Current documents (highest version per doc_id, deletes removed), not written."""
-    return D.current_documents(changes(spark, base))
+def current_docs(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current documents (highest version per doc_id, deletes removed), not written.
+
+    With `columns`, only those attributes are read and carried.
+    """
+    return D.current_documents(changes(spark, base), columns)
 
 
 def apply_changes(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscore.functions.cells import strip_control
-from tabscore.operators.documents import version_intervals
+from tabscore.operators.documents import CURRENT_COLUMNS, version_intervals
 from tabscore.operators.ranking import top_k_per_group
 from tabscore.operators.scoring import (
     ModelSpec,
@@ -154,10 +154,15 @@ def model_status(judged: DataFrame, columns: list[str]) -> DataFrame:
     return names.select("model_name", reason.alias("model_reason"), F.lit(True).alias("known"))
 
 
-def classify(reqs: DataFrame, docs: DataFrame, judged: DataFrame) -> DataFrame:
+def classify(reqs: DataFrame, docs: DataFrame, judged: DataFrame,
+             doc_columns: list[str] | None = None) -> DataFrame:
     """Distinct requests joined with their current document and the first reason,
-    if any, that they cannot be scored."""
-    status = model_status(judged, docs.columns)
+    if any, that they cannot be scored.
+
+    A model is bound when all its features are document columns (`doc_columns`,
+    by default the columns of `docs`, which may carry only the features in use).
+    """
+    status = model_status(judged, doc_columns or docs.columns)
     joined = (distinct_requests(reqs).join(status, "model_name", "left")
               .join(docs.withColumn("__has_doc", F.lit(True)), "doc_id", "left"))
     reason = (F.when(F.col("model_name").isNull(), "no_model_name")
@@ -171,9 +176,10 @@ def classify_requests(spark: SparkSession, base: str
                       ) -> tuple[DataFrame, list[ModelSpec], DataFrame]:
     """Logged requests classified against the current models and documents."""
     judged = judged_models(spark, base)
-    docs = current_docs(spark, base)
-    specs, entries = usable_specs(judged, docs.columns)
-    return classify(read_table(spark, base, "score_requests"), docs, judged), specs, entries
+    specs, entries = usable_specs(judged, CURRENT_COLUMNS)
+    docs = current_docs(spark, base, sorted({f for s in specs for f in s.feature_names}))
+    return (classify(read_table(spark, base, "score_requests"), docs, judged, CURRENT_COLUMNS),
+            specs, entries)
 
 
 def score_requests_table(joined: DataFrame, specs: list[ModelSpec], entries: DataFrame) -> DataFrame:
