@@ -7,8 +7,10 @@ for the relative squared error.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,7 +119,7 @@ def roc_auc(pairs: DataFrame, score: str = "margin", buckets: int = 1000) -> Dat
     Rows are first collapsed to (score, positives, negatives) per distinct score
     with map-side partial aggregation, so a score shared by many rows costs one
     row. Distinct scores are spread over range buckets from approximate
-    quantiles; negatives below each bucket come from a prefix sum over the small
+    quantiles (found by binary search, so a row costs log(buckets) compares); negatives below each bucket come from a prefix sum over the small
     bucket table, and a window inside each bucket adds the rest. No pairs are
     formed and no task sees more than one bucket.
     """
@@ -130,9 +132,13 @@ def roc_auc(pairs: DataFrame, score: str = "margin", buckets: int = 1000) -> Dat
     probs = [i / buckets for i in range(1, buckets)]
     bounds = per_score.agg(F.percentile_approx("s", probs, 10 * buckets).alias("b")).collect()[0]["b"]
     edges = sorted(set(b for b in (bounds or []) if b is not None))
-    edge_arr = F.array(*[F.lit(float(e)) for e in edges]) if edges else F.array().cast("array<double>")
-    bucketed = per_score.withColumn(
-        "bucket", F.size(F.filter(edge_arr, lambda e: e < F.col("s"))))
+    # Bucket by binary search over the sorted edges; NaN scores sort last in
+    # Spark, so they take the last bucket, and null scores (which sort first) the
+    # first.
+    bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="s",
+                            outputCol="bucket", handleInvalid="keep")
+    bucketed = bucketizer.transform(per_score).withColumn(
+        "bucket", F.coalesce(F.col("bucket").cast("int"), F.lit(0)))
     bucketed = bucketed.persist()
     try:
         totals = bucketed.groupBy("bucket").agg(F.sum("neg").alias("bneg"), F.sum("pos").alias("bpos"))

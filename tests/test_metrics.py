@@ -38,6 +38,16 @@ def test_exact_auc_with_ties(spark, scored):
     assert got["auc"] == pytest.approx(brute_auc(scored), abs=1e-12)
 
 
+@pytest.mark.parametrize("buckets", [2, 50, 1000])
+def test_auc_with_continuous_scores_matches_pairs(spark, buckets):
+    rnd = random.Random(11)
+    rows = [(float(rnd.random() < 0.3), rnd.gauss(0.0, 1.0)) for _ in range(400)]
+    rows += [(1.0, 5.0), (0.0, 5.0), (0.0, -5.0)]      # shared extremes
+    df = spark.createDataFrame(rows, "label double, margin double")
+    got = M.roc_auc(df, "margin", buckets=buckets).collect()[0]
+    assert got["auc"] == pytest.approx(brute_auc(rows), abs=1e-12)
+
+
 def test_auc_without_negatives_is_null(spark):
     df = spark.createDataFrame([(1.0, 0.3), (1.0, 0.1)], "label double, margin double")
     assert M.roc_auc(df).collect()[0]["auc"] is None
