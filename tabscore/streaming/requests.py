@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.operators.documents import CURRENT_COLUMNS
 from tabscore.operators.scoring import add_margins, prediction
 from tabscore.operators.training import CLASSIFIERS
 from tabscore.plans.documents import current_docs
@@ -67,15 +68,18 @@ def _snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def _score_stream(spark: SparkSession, base: str, job: str, refresh_models: bool) -> DataFrame:
     out = work_dir(spark, job, base)
-    docs = _snapshot(spark, current_docs(spark, base), os.path.join(out, "static", "docs"))
     fixed_models = None if refresh_models else _snapshot(
         spark, judged_models(spark, base), os.path.join(out, "static", "models"))
-    fixed_specs = None if refresh_models else usable_specs(fixed_models, docs.columns)
+    fixed_specs = None if refresh_models else usable_specs(fixed_models, CURRENT_COLUMNS)
+    # With fixed models the document snapshot keeps only the features they use;
+    # refreshed models may name any document attribute, so it keeps them all.
+    used = None if refresh_models else sorted({f for s in fixed_specs[0] for f in s.feature_names})
+    docs = _snapshot(spark, current_docs(spark, base, used), os.path.join(out, "static", "docs"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         judged = judged_models(spark, base) if refresh_models else fixed_models
-        specs, entries = usable_specs(judged, docs.columns) if refresh_models else fixed_specs
-        joined = classify(batch, docs, judged).persist()
+        specs, entries = usable_specs(judged, CURRENT_COLUMNS) if refresh_models else fixed_specs
+        joined = classify(batch, docs, judged, CURRENT_COLUMNS).persist()
         try:
             append_batch(joined.where(F.col("reason").isNotNull())
                          .select("request_id", "model_name", "doc_id", "reason"),
