@@ -155,3 +155,24 @@ def roc_auc(pairs: DataFrame, score: str = "margin", buckets: int = 1000) -> Dat
     n_pos, n_neg = int(row["n_pos"] or 0), int(row["n_neg"] or 0)
     auc = None if n_pos == 0 or n_neg == 0 else float(row["wins"]) / (n_pos * n_neg)
     return spark.createDataFrame([(n_pos, n_neg, auc)], "n_pos bigint, n_neg bigint, auc double")
+
+
+def calibration_bins(pairs: DataFrame, bins: int = 10, score: str = "probability") -> DataFrame:
+    """Reliability table: per equal-width probability bin, rows, mean predicted
+    probability and observed positive rate.
+
+    Bin b holds probabilities in [b / bins, (b + 1) / bins); 1.0 falls in the
+    last bin. Rows with a label other than 0/1 or a NaN/null probability are
+    left out. One grouped aggregate over at most `bins` keys, combined map-side.
+    """
+    y = F.col("label")
+    p = F.col(score)
+    usable = pairs.where(y.isin(0.0, 1.0) & p.isNotNull() & ~F.isnan(p))
+    b = F.least(F.greatest(F.floor(p * F.lit(bins)), F.lit(0)), F.lit(bins - 1)).cast("int")
+    out = (usable.groupBy(b.alias("bin"))
+                 .agg(F.count(F.lit(1)).alias("rows"), F.avg(p).alias("mean_probability"),
+                      F.avg(y).alias("positive_rate")))
+    return out.select("bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
+                      ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+                      "rows", "mean_probability", "positive_rate",
+                      (F.col("positive_rate") - F.col("mean_probability")).alias("gap"))

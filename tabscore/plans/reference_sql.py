@@ -403,6 +403,33 @@ FROM classified c JOIN margins m ON m.doc_id = c.doc_id AND m.model_name = c.mod
 WHERE c.reason IS NULL
 """
 
+
+def _doc_unseen(name: str) -> str:
+    """SQL: the document column named by `name` holds a token that map cm lacks."""
+    numeric = ["age", "education_num", "hours_per_week", "capital_gain", "capital_loss"]
+    text = ["workclass", "education", "marital_status", "occupation", "sex", "native_country"]
+    arms = [f"WHEN '{c}' THEN d.{c} IS NULL AND cm[''] IS NULL" for c in numeric]
+    for c in text:
+        t = f"coalesce({strip('d.' + c)}, '')"
+        arms.append(f"WHEN '{c}' THEN {number(t)} IS NULL AND cm[{t}] IS NULL")
+    return f"CASE {name} " + " ".join(arms) + " END"
+
+
+UNSEEN_RATE_SQL = f"""
+WITH {_JUDGED_MODELS}, {_CURRENT_DOCS}, {_USABLE}, {_REQUESTS},
+flags AS (
+  SELECT c.request_id, c.event_time, c.model_name,
+         bool_or({_doc_unseen('m.fnames[i]')}) AS unseen
+  FROM classified c JOIN usable m ON m.model_name = c.model_name
+       JOIN docs d ON d.doc_id = c.doc_id, generate_series(1, len(m.fnames)) AS g(i)
+  WHERE c.reason IS NULL
+  GROUP BY 1, 2, 3)
+SELECT (event_time AT TIME ZONE 'UTC')::DATE AS day, model_name, count(*)::BIGINT AS scored,
+       count(*) FILTER (WHERE unseen)::BIGINT AS with_unseen,
+       count(*) FILTER (WHERE unseen) / count(*) AS unseen_share
+FROM flags GROUP BY 1, 2
+"""
+
 UNSCORABLE_SQL = f"""
 WITH {_JUDGED_MODELS}, {_CURRENT_DOCS}, {_USABLE}, {_REQUESTS}
 SELECT request_id, model_name, doc_id, reason FROM classified WHERE reason IS NOT NULL
@@ -505,6 +532,7 @@ REFERENCE_SQL = {
     "score_saved_model": REQUEST_SCORES_SQL,
     "score_stream": REQUEST_SCORES_SQL,
     "unscorable_requests": UNSCORABLE_SQL,
+    "unseen_token_rate_by_model_day": UNSEEN_RATE_SQL,
     "search_rerank": RERANK_SQL,
     "rank_by_score": RANKED_DOCS_SQL,
     "dictionary_encode": DOC_CODES_SQL,

@@ -22,6 +22,7 @@ from tabscore.operators.scoring import (
 )
 from tabscore.plans.documents import INCOME_MODEL, changes, current_docs, model_by_name
 from tabscore.plans.models import judged_models
+from tabscore.plans.traffic import utc_day
 from tabscore.session import read_table, work_dir
 from tabscore.sources.tables import DOC_COLUMNS
 
@@ -206,6 +207,32 @@ def score_saved_model(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "scores"))
 
 
+def unseen_token_rate_by_model_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC event day and model: scored requests, those whose document has a
+    feature token the model's dictionary lacks, and their share (a drift alarm).
+
+    A token is a feature cell that is not a number; a null cell is the token ''.
+    Such a cell scores as 0.0, so a rising share means the model sees inputs it
+    was not trained on. The grouped counts are combined map-side, so a model
+    named by most requests does not load one task.
+    """
+    joined, specs, entries = classify_requests(spark, base)
+    out = add_margins(joined.where(F.col("reason").isNull()), specs, entries, prefix="__u")
+    used = sorted({f for s in specs for f in s.feature_names})
+    slot = {c: k for k, c in enumerate(used)}
+    unseen = F.lit(False)
+    for i, spec in enumerate(specs):
+        miss = F.lit(False)
+        for f in sorted(set(spec.feature_names)):
+            k = slot[f]
+            miss = miss | (F.col(f"__utok{k}").isNotNull() & F.col(f"__uc{k}_{i}").isNull())
+        unseen = F.when(F.col("model_name") == F.lit(spec.name), miss).otherwise(unseen)
+    counts = (out.groupBy(utc_day(F.col("event_time")).alias("day"), "model_name")
+                 .agg(F.count(F.lit(1)).alias("scored"), F.count_if(unseen).alias("with_unseen")))
+    return counts.select("day", "model_name", "scored", "with_unseen",
+                         (F.col("with_unseen") / F.col("scored")).alias("unseen_share"))
+
+
 def unscorable_requests(spark: SparkSession, base: str) -> DataFrame:
     """Requests that cannot be scored, with the first reason that applies."""
     joined, _, _ = classify_requests(spark, base)

@@ -49,6 +49,9 @@ INCOME_MINIBATCH = TrainParams("logistic-regression", iterations=8, step=1.0, ba
 CONVERGED_LOGISTIC_REG = 0.005
 OPTIMUM_RIDGE_REG = 0.01
 
+# Equal-width probability bins of the calibration table.
+CALIBRATION_BINS = 10
+
 # Probability cut-offs of the threshold sweep: 0.05, 0.10, ..., 0.95.
 SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
@@ -361,6 +364,13 @@ def roc_auc(spark: SparkSession, base: str) -> DataFrame:
     return M.roc_auc(income_pairs(spark, base), "margin")
 
 
+def score_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the income model's probabilities mean what they say: per tenth of
+    the probability range, mean predicted probability against the observed rate
+    of positives on the kept training rows."""
+    return M.calibration_bins(income_pairs(spark, base), CALIBRATION_BINS)
+
+
 def stripped_text(c: str) -> Column:
     """A cell stripped of edge control characters, null as ''; numbers kept as text."""
     return F.coalesce(strip_control(F.col(c)), F.lit(""))

@@ -79,6 +79,24 @@ def test_threshold_sweep_counts(spark, scored):
         assert (r["tp"], r["fp"]) == (tp, fp)
 
 
+def test_calibration_bins_match_direct_counts(spark, scored):
+    pairs = [(y, 1.0 / (1.0 + 2.718281828459045 ** -s)) for y, s in scored]
+    pairs += [(1.0, 1.0), (0.0, 0.0), (1.0, None), (0.0, float("nan")), (2.0, 0.5)]
+    df = spark.createDataFrame(pairs, "label double, probability double")
+    got = {r["bin"]: r for r in M.calibration_bins(df, 10).collect()}
+    usable = [(y, p) for y, p in pairs if y in (0.0, 1.0) and p is not None and p == p]
+    want = {}
+    for y, p in usable:
+        want.setdefault(min(int(p * 10), 9), []).append((y, p))
+    assert set(got) == set(want)
+    for b, members in want.items():
+        r = got[b]
+        assert r["rows"] == len(members)
+        assert r["mean_probability"] == pytest.approx(sum(p for _, p in members) / len(members))
+        assert r["positive_rate"] == pytest.approx(sum(y for y, _ in members) / len(members))
+        assert r["lower"] == pytest.approx(b / 10) and r["upper"] == pytest.approx((b + 1) / 10)
+
+
 def test_splits_follow_key_hash(spark):
     keys = [f"k{i}" for i in range(300)] + ["k7", "k7"]          # repeated keys
     df = spark.createDataFrame([(k,) for k in keys], "key string")
