@@ -22,14 +22,31 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabscore.session import table_path
 
-
-def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet table `name` in folder `base`, read as a stream of new files."""
-    schema = spark.read.parquet(table_path(base, name)).schema
-    return (spark.readStream.schema(schema)
-                 .option("pathGlobFilter", f"{name}.parquet")
-                 .option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(base))
+# Files per micro-batch of a streamed table; with files of ~128 MB a batch is ~128 GB.
+FILES_PER_BATCH = 1024
+
+
+def _is_local_file(path: str) -> bool:
+    local = path.removeprefix("file:") if path.startswith("file:") else path
+    return "://" not in local and os.path.isfile(local)
+
+
+def table_stream(spark: SparkSession, base: str, name: str,
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet table `name` in folder `base`, read as a stream of new files.
+
+    A table is normally a folder of Parquet files; it is streamed as it is, at
+    most `files_per_batch` files per micro-batch, so the batch count grows with
+    the data size over the batch size rather than with the file count. A table
+    stored as one local file is streamed through a name filter on its folder,
+    since a stream source must name a folder.
+    """
+    path = table_path(base, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_local_file(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(base)
+    return reader.parquet(path)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -15,6 +15,7 @@ from tabscore.operators.encoding import labeled_vectors
 from tabscore.operators.training import TrainParams
 from tabscore.plans import census, models, scoring, training
 from tabscore.streaming import requests as stream_requests
+from tabscore.streaming.sinks import table_stream
 from test_training import numpy_sgd
 
 
@@ -116,3 +117,23 @@ def test_stream_window_stats_match_batch(spark, odd):
 
 def test_job_spec_parameters_are_checked():
     assert TrainParams.for_type("svm", {"regParam": 0.1, "numIterations": 5}).iterations == 5
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, odd, tmp_path):
+    # The same rows as the odd request table, stored as a folder of several files.
+    base = str(tmp_path)
+    source = spark.read.parquet(f"{odd}/score_requests.parquet")
+    source.repartition(4).write.parquet(f"{base}/score_requests.parquet")
+    out = f"{base}/copied"
+
+    def copy(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    q = (table_stream(spark, base, "score_requests", files_per_batch=1)
+         .writeStream.foreachBatch(copy)
+         .option("checkpointLocation", f"{base}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.select("batch_id").distinct().count() >= 2
+    assert multiset(got.drop("batch_id").collect()) == multiset(source.collect())
