@@ -34,6 +34,8 @@ TYPED_TABLE = "census_rows"
 COLUMN_ALIASES = {"native-country": "native_country"}
 
 DEFAULT_FOLDS = 5
+# Most distinct header names a CSV table may have; a header is one line of a file.
+HEADER_LIMIT = 10_000
 
 
 @dataclass
@@ -57,7 +59,10 @@ def _headers(spark: SparkSession, base: str, table: str) -> set[str]:
     if table == CSV_TABLE:
         typed = typed_lines(read_table(spark, base, CSV_TABLE))
         names = (typed.where(F.col("line_no") == 1)
-                      .select(F.explode("columns").alias("c")).distinct().collect())
+                      .select(F.explode("columns").alias("c")).distinct()
+                      .limit(HEADER_LIMIT + 1).collect())
+        if len(names) > HEADER_LIMIT:
+            raise ValueError(f"more than {HEADER_LIMIT} distinct header names in {table}")
         return {r["c"] for r in names}
     return set()
 
