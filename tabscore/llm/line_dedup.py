@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.llm.components import connected_components
 from tabscore.llm.hashing import distinct, hash_words, mix, text_bytes, text_groups, word_starts
 from tabscore.llm.similar_sets import (KEYS_AT_ONCE, Sets, compare_families, dealt, is_needed,
                                        needed_sets, spanning_edges, unpacked)
@@ -203,9 +204,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     dealt_words = map_batches(texts.select("text"), deal, "bucket long, keys binary, c0 binary, "
                               "c1 binary, c2 binary, c3 binary")
-    edges = saved(dealt_words.groupBy("bucket").applyInArrow(meet, "a long, b long"))
-    needed = docs.sparkSession.sparkContext.broadcast(
-        needed_sets(edges.select(F.explode(F.array("a", "b")).alias("node"))))
+    families = saved(connected_components(
+        dealt_words.groupBy("bucket").applyInArrow(meet, "a long, b long")))
+    needed = docs.sparkSession.sparkContext.broadcast(needed_sets(families))
 
     def fetch(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, sets = line_sets(batch.column(0), needed.value)
@@ -215,7 +216,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     sets = map_batches(texts.select("text"), fetch, "node long, values binary")
     links = compare_families(
-        sets.join(firsts.select("node", "rank"), "node"), edges,
+        sets.join(firsts.select("node", "rank"), "node"), families,
         lambda ids, sets: later_matches(ids, sets, percent),
         lambda members, links: members.join(links, F.col("node") == F.col("a"), "left_anti"))
     # A line that is the first of its kind stays unless it matches an earlier kind.

@@ -170,9 +170,9 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = saved(map_batches(docs.select(key, text), describe, f"key {kind}, n long, node long"))
     total = texts.agg(F.sum("n")).first()[0] or 0
     buckets = max(1, total // (2 * KEYS_AT_ONCE))
-    edges = saved(candidate_edges(docs.select(text), shingle_words, percent, buckets))
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node"))
-    needed = docs.sparkSession.sparkContext.broadcast(needed_sets(nodes))
+    families = saved(connected_components(
+        candidate_edges(docs.select(text), shingle_words, percent, buckets)))
+    needed = docs.sparkSession.sparkContext.broadcast(needed_sets(families))
 
     def fetch(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = {set_id(s): s for s in shingle_sets(batch.column(0), shingle_words) if len(s)}
@@ -184,7 +184,7 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                            pa.binary())], names=["node", "rank", "values"])
 
     sets = map_batches(docs.select(text), fetch, "node long, rank struct<id:long>, values binary")
-    links = compare_families(sets, edges, partial(link_family, percent=percent), outside_main_part)
+    links = compare_families(sets, families, partial(link_family, percent=percent), outside_main_part)
     parts = connected_components(links)
     texts = texts.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     first = texts.where("part is not null").groupBy("part").agg(F.min("key").alias("first"))

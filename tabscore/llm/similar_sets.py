@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.llm.components import connected_components
 from tabscore.llm.hashing import mix
 from tabscore.llm.tables import saved
 
@@ -110,13 +109,13 @@ class Sets:
         return np.bincount(self.owners[at + np.arange(len(at))], minlength=len(self.sizes))
 
 
-def compare_families(sets: DataFrame, edges: DataFrame,
+def compare_families(sets: DataFrame, families: DataFrame,
                      compare: Callable[[np.ndarray, list[np.ndarray]], list[tuple[int, int]]],
                      unsettled: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Exact links between the sets of each family: `a`, `b`.
 
     `sets` has `node`, `rank` and `values` (packed hashes), one row or more for each
-    set; `edges` connects candidates. `compare` takes the ids and values of the sets of
+    set; `families` has `node` and `component`. `compare` takes the ids and values of the sets of
     one task, in the order of `rank`, and returns links.
 
     A family of more than BLOCK_SETS sets is dealt out in blocks, which all get the same
@@ -124,7 +123,6 @@ def compare_families(sets: DataFrame, edges: DataFrame,
     `node`s, from the family's members and the links so far, that may still have a link
     that matters into another block. They are sent to all blocks, so that none is missed.
     """
-    families = saved(connected_components(edges))
     sizes = families.groupBy("component").agg(F.count("*").alias("size"))
     families = families.join(sizes, "component").withColumn(
         "blocks", F.ceil(F.col("size") / BLOCK_SETS).cast("int"))
