@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabscore.llm.components import connected_components
 from tabscore.llm.hashing import distinct, hash_words, mix, text_bytes, text_groups, word_starts
-from tabscore.llm.similar_sets import (KEYS_AT_ONCE, Sets, compare_families, dealt, is_needed,
+from tabscore.llm.similar_sets import (KEYS_AT_ONCE, Sets, bucket_of, compare_families, dealt, is_needed,
                                        needed_sets, spanning_edges, unpacked)
 from tabscore.llm.tables import map_batches, saved
 
@@ -27,6 +27,8 @@ SHARE = 2e-6
 # Lists of lines with one rare word up to this length are searched for pairs. The lines of
 # longer lists all become candidates of each other without that.
 LONGEST_SEARCH = 2048
+# A set's bitmap has about a bit for each word: 64, doubled up to this many times.
+MOST_DOUBLINGS = 8
 
 
 def text_lines(column: pa.Array) -> list[tuple[np.ndarray, ...]]:
@@ -101,8 +103,63 @@ def prefixes(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.
             np.minimum(position, 255).astype(np.uint8), np.repeat(bitmaps, lengths))
 
 
+def doublings(sizes: np.ndarray) -> np.ndarray:
+    """How often the bitmaps of sets of these sizes are doubled."""
+    return np.clip(np.ceil(np.log2(np.maximum(sizes, 1) / 64)), 0, MOST_DOUBLINGS).astype(np.int64)
+
+
+def wide_bitmaps(ids: np.ndarray, sets: list[np.ndarray], words: np.ndarray,
+                 owners: np.ndarray, numbers: list[int], buckets: int) -> list[bytes]:
+    """For each bucket in `numbers` the bitmaps of the long sets with a word there.
+
+    They are sent once for a set and bucket, each as its id, its doublings and its bits.
+    """
+    level = doublings(np.array(list(map(len, sets))))
+    order = np.argsort(ids)
+    owner = order[np.searchsorted(ids, owners, sorter=order)]
+    long = level[owner] > 0
+    pairs = np.unique(np.stack([bucket_of(words[long], buckets), owner[long]]), axis=1)
+    made: dict[int, bytes] = {}
+    for i in np.unique(pairs[1]).tolist():
+        n = 64 << int(level[i])
+        parity = np.bincount((sets[i] & np.uint64(n - 1)).astype(np.int64), minlength=n) & 1
+        made[i] = (np.array([ids[i], level[i]], dtype=np.int64).tobytes()
+                   + np.packbits(parity.astype(np.uint8), bitorder="little").tobytes())
+    parts: dict[int, list[bytes]] = {}
+    for bucket, i in pairs.T.tolist():
+        parts.setdefault(bucket, []).append(made[i])
+    return [b"".join(parts.get(b, [])) for b in numbers]
+
+
+class WideBitmaps:
+    """Bitmaps by doublings. Each is also there folded once, to compare with smaller ones."""
+
+    def __init__(self, packed: bytes):
+        data, at = np.frombuffer(packed, dtype=np.uint64), 0
+        found: dict[int, dict[int, np.ndarray]] = {}
+        while at < len(data):
+            name, level = int(data[at].view(np.int64)), int(data[at + 1])
+            bits = data[at + 2:at + 2 + (1 << level)]
+            found.setdefault(level, {})[name] = bits
+            half = len(bits) // 2
+            found.setdefault(level - 1, {})[name] = bits[:half] ^ bits[half:]
+            at += 2 + (1 << level)
+        self.levels = {}
+        for level, bitmaps in found.items():
+            ids = np.array(sorted(bitmaps), dtype=np.int64)
+            self.levels[level] = ids, np.stack([bitmaps[i] for i in ids.tolist()])
+
+    def differ(self, a: np.ndarray, b: np.ndarray, level: int) -> np.ndarray:
+        """In how many bits the bitmaps of each pair differ."""
+        ids, bits = self.levels[level]
+        a, b = np.searchsorted(ids, a), np.searchsorted(ids, b)
+        return np.concatenate([np.bitwise_count(bits[a[i:i + 4096]] ^ bits[b[i:i + 4096]])
+                               .sum(axis=1, dtype=np.int64) for i in range(0, len(a), 4096)])
+
+
 def similar_pairs(words: np.ndarray, ids: np.ndarray, sizes: np.ndarray, positions: np.ndarray,
-                  bitmaps: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+                  bitmaps: np.ndarray, wide: WideBitmaps,
+                  percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of sets with a shared word that pass all filters."""
     order = np.lexsort((ids, sizes, words))
     words, ids, sizes, positions, bitmaps = (
@@ -110,6 +167,7 @@ def similar_pairs(words: np.ndarray, ids: np.ndarray, sizes: np.ndarray, positio
     new = np.append(True, (words[1:] != words[:-1]) | (ids[1:] != ids[:-1]))
     words, ids, sizes, positions, bitmaps = (
         x[new] for x in (words, ids, sizes, positions, bitmaps))
+    level = doublings(sizes)
     begin = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
     lengths = np.diff(np.append(begin, len(words)))
     long = np.repeat(lengths > LONGEST_SEARCH, lengths)
@@ -127,7 +185,13 @@ def similar_pairs(words: np.ndarray, ids: np.ndarray, sizes: np.ndarray, positio
         shared = -(-percent * both // (100 + percent))
         most = np.minimum(sizes[at] - positions[at], sizes[other] - positions[other])
         apart = np.bitwise_count(bitmaps[at] ^ bitmaps[other])
-        passed = (most >= shared) & (apart <= both - 2 * shared)
+        passed = np.flatnonzero((most >= shared) & (apart <= both - 2 * shared))
+        levels = np.minimum(level[at[passed]], level[other[passed]])
+        for n in np.unique(levels[levels > 0]).tolist():
+            own = passed[levels == n]
+            far = wide.differ(ids[at[own]], ids[other[own]], n) > (both - 2 * shared)[own]
+            levels[levels == n] = np.where(far, -1, n)
+        passed = passed[levels >= 0]
         a.append(ids[at[passed]])
         b.append(ids[other[passed]])
     return np.concatenate(a), np.concatenate(b)
@@ -195,15 +259,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         if not sets:
             return None
         words, *columns = prefixes(ids, sets, percent)
-        return dealt(words, columns, buckets)
+        rows = dealt(words, columns, buckets)
+        wide = wide_bitmaps(ids, sets, words, columns[0], rows["bucket"].to_pylist(), buckets)
+        return rows.append_column("wide", pa.array(wide, pa.binary()))
 
     def meet(table: pa.Table) -> pa.Table:
         kinds = {"keys": np.uint64, "c0": np.int64, "c1": np.int32, "c2": np.uint8, "c3": np.uint64}
         return spanning_edges(*similar_pairs(*(unpacked(table, c, k) for c, k in kinds.items()),
+                                             WideBitmaps(b"".join(table["wide"].to_pylist())),
                                              percent))
 
     dealt_words = map_batches(texts.select("text"), deal, "bucket long, keys binary, c0 binary, "
-                              "c1 binary, c2 binary, c3 binary")
+                              "c1 binary, c2 binary, c3 binary, wide binary")
     families = saved(connected_components(
         dealt_words.groupBy("bucket").applyInArrow(meet, "a long, b long")))
     needed = docs.sparkSession.sparkContext.broadcast(needed_sets(families))

@@ -32,13 +32,17 @@ def set_id(values: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(values)) + np.uint64(len(values))).view(np.int64))
 
 
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(keys) % np.uint64(buckets)).astype(np.int64)
+
+
 def dealt(keys: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
     """One row for each bucket of keys that isn't empty: `bucket`, `keys`, and the columns.
 
     The values are packed, so that a shuffle moves few rows, and every bucket gets all
     rows of its keys.
     """
-    bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
+    bucket = bucket_of(keys, buckets)
     order = np.argsort(bucket, kind="stable")
     numbers, first = np.unique(bucket[order], return_index=True)
     packed = [[part.tobytes() for part in np.split(c[order], first[1:])] if len(c) else []
