@@ -87,7 +87,7 @@ class StateTables:
     def start(cls, texts: list[np.ndarray]) -> StateTables:
         """States that each emit like one text, chosen to differ from one another."""
         tables = np.array([np.bincount(t, minlength=CLASSES) for t in texts], dtype=float)
-        tables = tables[:, 1:].reshape(len(texts), CLASSES - 1)
+        tables = tables.reshape(len(texts), CLASSES)[:, 1:]
         tables = tables[tables.sum(axis=1) >= min(50, tables.sum(axis=1).max(initial=0))]
         if not len(tables) or not tables.any():
             tables = np.ones((1, CLASSES - 1))
