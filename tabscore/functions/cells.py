@@ -15,13 +15,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing run of characters U+0000..U+0020.
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Java floating-point literal grammar (decimal, hexadecimal, NaN, Infinity).
 NUMBER_PATTERN = (
     r"^[+-]?(NaN|Infinity"
     r"|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?"
-    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?)$"
+    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?)\z"
 )
 
 

@@ -12,7 +12,7 @@ from tabscore.functions.cells import cell_number, parse_numeric as parse_cell
 from tabscore.operators import encoding as E
 from tabscore.operators.ranking import top_k_per_group
 from tabscore.operators.validation import fold_column, holdout_column
-from tabscore.session import work_dir, write_parquet
+from tabscore.session import run_dir, write_parquet
 from tabscore.sources.tables import CENSUS_ATTRIBUTES, census_rows
 
 # Feature columns and label of the income classifier, in table order.
@@ -75,7 +75,7 @@ def build_income_dictionary(spark: SparkSession, base: str, census: DataFrame |
     """Build and write the shared dictionary of `columns` (default: the income columns)."""
     census = census if census is not None else census_rows(spark, base)
     cols = columns or _dictionary_columns()
-    path = os.path.join(work_dir(spark, "dictionaries", base), name)
+    path = os.path.join(run_dir(spark, "dictionaries", base), name)
     return save_dictionary(E.category_dictionary(census, cols), path)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,26 +137,33 @@ def train_from_job_specs(spark: SparkSession, base: str) -> DataFrame:
     """Validate, train and save every job; one outcome row per job.
 
     Each valid job's model is written under its model.filename; rejected jobs
-    are written with their reason.
+    are written with their reason. A job that fails doesn't stop the others: when
+    all have run, an error names the failed ones.
     """
     out_dir = work_dir(spark, "jobs", base)
     results = []
     rejected = []
+    failed = []
     for job in load_jobs(spark, base):
         if job.reason is not None:
             results.append((job.job_id, job.job_name, "rejected", None, None, None, None))
             rejected.append((job.job_id, job.job_name, job.reason))
             continue
-        ts = training_set(spark, base, job)
-        w = train_sgd(ts.rows, len(ts.features), job.params,
-                      key=job_key(job.settings["data.filename"]))
-        name = os.path.basename(job.settings["model.filename"].rstrip("/"))
-        write_model(spark, model_record(name, ts, job.params, w, threshold=job.threshold),
-                    os.path.join(out_dir, "models", job.settings["model.filename"]))
-        results.append((job.job_id, job.job_name, "trained", job.model_type, job.label,
-                        job.features, ts.rows.count()))
+        try:
+            ts = training_set(spark, base, job)
+            w = train_sgd(ts.rows, len(ts.features), job.params,
+                          key=job_key(job.settings["data.filename"]))
+            name = os.path.basename(job.settings["model.filename"].rstrip("/"))
+            write_model(spark, model_record(name, ts, job.params, w, threshold=job.threshold),
+                        os.path.join(out_dir, "models", job.settings["model.filename"]))
+            results.append((job.job_id, job.job_name, "trained", job.model_type, job.label,
+                            job.features, ts.rows.count()))
+        except (ValueError, ArithmeticError, PySparkException) as error:
+            failed.append(f"{job.job_id} ({job.job_name}): {error}")
     spark.createDataFrame(rejected, "job_id bigint, job_name string, reason string") \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+    if failed:
+        raise RuntimeError("jobs failed, all others are saved: " + "; ".join(failed))
     return spark.createDataFrame(
         results, "job_id bigint, job_name string, status string, model_type string, "
                  "label string, features array<string>, rows_used bigint")

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabscore.session import read_table, work_dir
+from tabscore.session import read_table, run_dir, work_dir
 from tabscore.sources.models import MODEL_READ_COLUMNS, parse_model_files
 
 REGISTRY_COLUMNS = ["model_name", "model_id", "saved_at", "model_type", "num_features"]
@@ -27,7 +27,7 @@ def model_read(spark: SparkSession, base: str) -> DataFrame:
     judged = judged_models(spark, base)
     (judged.where(F.col("status") == "rejected")
            .select("model_id", "model_name", "saved_at", "reason")
-           .write.mode("overwrite").parquet(os.path.join(work_dir(spark, "model_read", base),
+           .write.mode("overwrite").parquet(os.path.join(run_dir(spark, "model_read", base),
                                                          "quarantine")))
     return judged.select(*MODEL_READ_COLUMNS)
 

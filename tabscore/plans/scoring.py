@@ -23,7 +23,7 @@ from tabscore.operators.scoring import (
 from tabscore.plans.documents import INCOME_MODEL, changes, current_docs, model_by_name
 from tabscore.plans.models import judged_models
 from tabscore.plans.traffic import utc_day
-from tabscore.session import read_table, work_dir
+from tabscore.session import read_table, run_dir
 from tabscore.sources.tables import DOC_COLUMNS
 
 # Current models applied by name.
@@ -194,7 +194,7 @@ def score_saved_model(spark: SparkSession, base: str) -> DataFrame:
     Scores and the quarantined requests (with their reason) are written as tables.
     """
     joined, specs, entries = classify_requests(spark, base)
-    out_dir = work_dir(spark, "score_saved_model", base)
+    out_dir = run_dir(spark, "score_saved_model", base)
     joined = joined.persist()
     try:
         (joined.where(F.col("reason").isNotNull())
@@ -247,7 +247,7 @@ def search_rerank(spark: SparkSession, base: str) -> DataFrame:
     ranked = top_k_per_group(cands, ["query_id", "model_name"],
                              [F.col("margin").desc(), F.col("doc_id")], TOP_PER_QUERY, "doc_id")
     out = ranked.select("query_id", "model_name", "rank", "doc_id", "margin")
-    path = os.path.join(work_dir(spark, "search_rerank", base), "ranked")
+    path = os.path.join(run_dir(spark, "search_rerank", base), "ranked")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -30,7 +30,7 @@ from tabscore.operators.training import (
 )
 from tabscore.operators.validation import cross_validate, fold_column, holdout_column
 from tabscore.plans.census import INCOME_FEATURES, INCOME_LABEL, save_dictionary
-from tabscore.session import work_dir
+from tabscore.session import run_dir, work_dir
 from tabscore.sources.models import read_model, write_model
 from tabscore.sources.tables import census_rows
 
@@ -108,7 +108,7 @@ def prepare_training(spark: SparkSession, source: str, data: DataFrame,
     """
     features = list(features)
     keys = list(keys)
-    base = work_dir(spark, f"training/{name}", source)
+    base = run_dir(spark, f"training/{name}", source)
     if dictionary is None:
         dictionary = build_dictionary(spark, data, [*features, label],
                                       os.path.join(base, "dictionary"))

@@ -1,13 +1,13 @@
-"""Session-level helpers: table paths, work folders and guarded broadcasts."""
+"""Session-level helpers: table paths and work folders."""
 
 from __future__ import annotations
 
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Work-folder setting of this library; falls back to the cluster's checkpoint folder.
 WORK_DIR_CONF = "tabscore.work.dir"
@@ -47,33 +47,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """Stable folder for the outputs of `job` on the input folder `source`.
+    """Lasting folder for what `job` keeps about the input folder `source`.
 
-    The folder lives under `tabscore.work.dir` when set, else under the shared
-    checkpoint folder. A digest of the input path keeps runs on different inputs
-    (and their streaming checkpoints) apart while reruns on the same input reuse
-    their folder, which is what makes reruns and stream restarts idempotent.
+    Stream checkpoints, keyed tables and saved models live here, so a later session
+    finds them and goes on. The folder lies under the setting `tabscore.work.dir`, else
+    under `spark.checkpoint.dir`, taken as configured; a digest of the input's URI keeps
+    inputs apart.
     """
     root = spark.conf.get(WORK_DIR_CONF, None)
     if not root:
-        root = os.path.join(checkpoint_dir(spark), "tabscore-work")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        root = os.path.join((configured or checkpoint_dir(spark)).removeprefix("file:"),
+                            "tabscore-work")
     parts = [root, job]
     if source is not None:
-        parts.append(hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12])
+        parts.append(hashlib.sha1(source.encode()).hexdigest()[:12])
     return os.path.join(*parts)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                      what: str = "table") -> DataFrame:
-    """Broadcast hint for `df` after checking that it holds at most `max_rows` rows.
-
-    Above the bound the plain DataFrame is returned, so the join falls back to a
-    shuffle join (with AQE skew handling) instead of exhausting executor memory.
-    """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    return df
+def run_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """New folder for the output of one run of `job`, so that no later run replaces it."""
+    return os.path.join(work_dir(spark, job, source), f"run-{uuid.uuid4().hex}")
 
 
 def write_parquet(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
