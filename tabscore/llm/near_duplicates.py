@@ -5,7 +5,8 @@ duplicates are what links connect. No link is missed:
 
 * Each set is split into ranges of the hash space, one more than the shingles in which
   two linked sets can differ. So linked sets agree on a whole range. Sets that agree on
-  one become candidates, and all they lead to form a family.
+  one become candidates, unless their bitmaps show that they differ in too many shingles.
+  Candidates, and all they lead to, form a family.
 * In a family, similar sets are put into groups. The matrix says which groups hold which
   shingle, i.e. it has each group's union. The overlap of a set with a union bounds its
   overlap with every member, so only groups that reach the threshold are opened.
@@ -30,6 +31,10 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Similar sets that share a column of the token-group matrix.
 GROUP_SETS = 32
+# Of up to this many sets with one key all pairs are candidates, of more just a chain.
+PAIRED_SETS = 32
+# A set's bitmap has a bit for each shingle or more, but this many at most.
+MOST_BITS = 1 << 14
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -71,8 +76,35 @@ def range_keys(values: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def parity_bitmap(values: np.ndarray) -> bytes:
+    """In each bit the parity of the hashes that fall on it."""
+    n = min(max(64, 1 << int(len(values) - 1).bit_length()), MOST_BITS)
+    counts = np.bincount((values & np.uint64(n - 1)).astype(np.int64), minlength=n)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_linked(n: int, a: bytes, m: int, b: bytes, percent: int) -> bool:
+    """Whether sets of n and m hashes with these bitmaps can be similar enough.
+
+    Two sets differ in as many hashes at least as their bitmaps differ in bits.
+    """
+    if min(n, m) * 100 < percent * max(n, m):
+        return False
+    x, y = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
+    while len(x) > len(y):
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    shared = -(-percent * (n + m) // (100 + percent))
+    return int(np.bitwise_count(x ^ y).sum()) <= n + m - 2 * shared
+
+
 def candidate_edges(texts: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """Edges that connect all sets which share a key: `a`, `b`."""
+    """Edges between sets that share a key: `a`, `b`, `sure`.
+
+    All pairs of a few sets with one key are given. More sets are connected by a chain,
+    whose edges are `sure`: they must be kept even if the two aren't similar.
+    """
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = {set_id(s): s for s in shingle_sets(batch.column(0), size) if len(s)}
         keys = [range_keys(s, percent) for s in sets.values()]
@@ -81,14 +113,43 @@ def candidate_edges(texts: DataFrame, size: int, percent: int, buckets: int) ->
 
     def meet(table: pa.Table) -> pa.Table:
         keys, ids = unpacked(table, "keys", np.uint64), unpacked(table, "c0", np.int64)
-        order = np.argsort(keys, kind="stable")
+        order = np.lexsort((ids, keys))
         keys, ids = keys[order], ids[order]
-        same = np.flatnonzero(keys[1:] == keys[:-1])
-        apart = same[ids[same] != ids[same + 1]]
-        return spanning_edges(ids[apart], ids[apart + 1])
+        new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+        keys, ids = keys[new], ids[new]
+        begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        lengths = np.diff(np.append(begin, len(keys)))
+        long = np.repeat(lengths > PAIRED_SETS, lengths)
+        at = np.flatnonzero(long[:-1] & (keys[1:] == keys[:-1]))
+        chains = spanning_edges(ids[at], ids[at + 1])
+        pairs, at = [np.zeros((0, 2), dtype=np.int64)], np.flatnonzero(~long)
+        for step in range(1, PAIRED_SETS):
+            at = at[at + step < len(keys)]
+            at = at[keys[at] == keys[at + step]]
+            pairs.append(np.sort(np.stack([ids[at], ids[at + step]], axis=1), axis=1))
+        pairs = np.unique(np.concatenate(pairs), axis=0)
+        return pa.table({"a": np.append(chains["a"].to_numpy(), pairs[:, 1]),
+                         "b": np.append(chains["b"].to_numpy(), pairs[:, 0]),
+                         "sure": np.arange(len(chains) + len(pairs)) < len(chains)})
 
     rows = map_batches(texts, deal, "bucket long, keys binary, c0 binary")
-    return rows.groupBy("bucket").applyInArrow(meet, "a long, b long")
+    edges = rows.groupBy("bucket").applyInArrow(meet, "a long, b long, sure boolean")
+    return edges.groupBy("a", "b").agg(F.bool_or("sure").alias("sure"))
+
+
+def likely_edges(edges: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The edges that are sure or whose sets may be linked by their bitmaps: `a`, `b`."""
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = zip(*(batch.column(c).to_pylist() for c in ("n", "bits", "m", "other", "sure")))
+        kept = [sure or may_be_linked(n, x, m, y, percent) for n, x, m, y, sure in rows]
+        return batch.filter(pa.array(kept, pa.bool_())).select(["a", "b"])
+
+    sets = texts.where("node is not null").groupBy("node").agg(
+        F.first("n").alias("n"), F.first("bits").alias("bits"))
+    pairs = edges.join(sets.withColumnRenamed("node", "a"), "a").join(
+        sets.toDF("b", "m", "other"), "b")
+    return map_batches(pairs.select("a", "b", "n", "bits", "m", "other", "sure"), keep,
+                       "a long, b long")
 
 
 class TokenGroups:
@@ -163,15 +224,16 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         sets = shingle_sets(batch.column(1), shingle_words)
         return pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())],
-            names=["key", "n", "node"])
+             pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+             pa.array([parity_bitmap(s) if len(s) else None for s in sets], pa.binary())],
+            names=["key", "n", "node", "bits"])
 
     kind = docs.schema[key].dataType.simpleString()
-    texts = saved(map_batches(docs.select(key, text), describe, f"key {kind}, n long, node long"))
+    texts = saved(map_batches(docs.select(key, text), describe, f"key {kind}, n long, node long, bits binary"))
     total = texts.agg(F.sum("n")).first()[0] or 0
     buckets = max(1, total // (2 * KEYS_AT_ONCE))
-    families = saved(connected_components(
-        candidate_edges(docs.select(text), shingle_words, percent, buckets)))
+    edges = candidate_edges(docs.select(text), shingle_words, percent, buckets)
+    families = saved(connected_components(likely_edges(edges, texts, percent)))
     needed = docs.sparkSession.sparkContext.broadcast(needed_sets(families))
 
     def fetch(batch: pa.RecordBatch) -> pa.RecordBatch:
