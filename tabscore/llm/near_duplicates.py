@@ -3,10 +3,10 @@
 Two texts are linked when their sets of word shingles are similar enough; groups of
 duplicates are what links connect. No link is missed:
 
-* Each set is split into ranges of the hash space, one more than the shingles in which
-  two linked sets can differ. So linked sets agree on a whole range. Sets that agree on
-  one become candidates, unless their bitmaps show that they differ in too many shingles.
-  Candidates, and all they lead to, form a family.
+* Shingles are ordered by rarity. A set can lack only so many shingles of one it is linked
+  with, so the two share one of their rarest. Sets that do become candidates, unless their
+  bitmaps show that they differ in too many shingles. Passages that many texts share are
+  common, so they bring no others together. Candidates, and all they lead to, form a family.
 * In a family, similar sets are put into groups. The matrix says which groups hold which
   shingle, i.e. it has each group's union. The overlap of a set with a union bounds its
   overlap with every member, so only groups that reach the threshold are opened.
@@ -14,6 +14,7 @@ duplicates are what links connect. No link is missed:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.llm.components import connected_components
-from tabscore.llm.hashing import distinct, mix, shingle_hashes, text_bytes, text_groups, word_hashes
+from tabscore.llm.hashing import distinct, shingle_hashes, text_bytes, text_groups, word_hashes
 from tabscore.llm.similar_sets import (KEYS_AT_ONCE, Sets, compare_families, dealt, is_needed,
                                        needed_sets, set_id, spanning_edges, unpacked)
 from tabscore.llm.tables import map_batches, saved
@@ -35,6 +36,9 @@ GROUP_SETS = 32
 PAIRED_SETS = 32
 # A set's bitmap has a bit for each shingle or more, but this many at most.
 MOST_BITS = 1 << 14
+# Shingles are counted in 2**COUNTER_BITS counters, which are added up in this many parts.
+COUNTER_BITS = 22
+COUNTER_PARTS = 64
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -46,34 +50,49 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def range_keys(values: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two linked sets share one.
+def shingle_levels(texts: DataFrame, size: int) -> np.ndarray:
+    """How common shingles are, on a log scale, by the top COUNTER_BITS bits of their hashes.
 
-    Sizes fall into classes such that linked sets are in one class or neighbouring ones.
-    A set gives keys for its own class and the next, each made of the class, the range's
-    number and the hashes in the range. Two linked sets agree on all ranges but those
-    they differ in. If so many ranges of a set are empty that it might agree with another
-    on empty ranges alone, it gives its smallest hashes as well: among the first ones
-    that a linked set may lack, and one more, there is one that both have.
+    Each task counts up to 255 in an array of fixed size, and the arrays are added up.
     """
-    n = len(values)
-    step = np.log(100 / percent)
-    size_class = int(np.floor(np.log(n) / step + 1e-9))
-    keys = [np.zeros(0, dtype=np.uint64)]
-    for level in (size_class, size_class + 1):
-        largest = np.exp(step * (level + 1))
-        differ = int((100 - percent) * 2 * largest / (100 + percent) + 1e-6)
-        if not differ:
-            continue
-        parts = differ + 2 + differ // 16
-        number = ((values >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        begin = np.flatnonzero(np.diff(number, prepend=number[:1] + np.uint64(1)))
-        salt = np.uint64(level << 32)
-        keys.append(mix(np.add.reduceat(mix(values), begin) + mix(number[begin] + salt)))
-        if parts - len(begin) >= parts - differ:
-            may_lack = n - -(-percent * n // 100)
-            keys.append(mix(values[:may_lack + 1] + salt))
-    return np.concatenate(keys)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, dtype=np.uint32)
+        for batch in batches:
+            for values in shingle_sets(batch.column(0), size):
+                np.add.at(counts, values >> np.uint64(64 - COUNTER_BITS), 1)
+        parts = np.split(np.minimum(counts, 255).astype(np.uint8), COUNTER_PARTS)
+        numbers = [i for i, part in enumerate(parts) if part.any()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(numbers, pa.int32()), pa.array([parts[i].tobytes() for i in numbers], pa.binary())],
+            names=["part", "counts"])
+
+    def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, part = np.zeros((1 << COUNTER_BITS) // COUNTER_PARTS, dtype=np.uint64), None
+        for batch in tables:
+            part = batch.column("part")[:1]
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_buffer(), dtype=np.uint8)
+        levels = (4 * np.log2(total + 1.0)).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([part, pa.array([levels.tobytes()], pa.binary())],
+                                         names=["part", "levels"])
+
+    counted = texts.mapInArrow(count, "part int, counts binary")
+    rows = counted.groupBy("part").applyInArrow(add, "part int, levels binary").toArrow()
+    out = np.zeros((COUNTER_PARTS, (1 << COUNTER_BITS) // COUNTER_PARTS), dtype=np.uint8)
+    for part, levels in zip(rows["part"].to_pylist(), rows["levels"].to_pylist()):
+        out[part] = np.frombuffer(levels, dtype=np.uint8)
+    return out.ravel()
+
+
+def rarest(values: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
+    """The rarest hashes of a set, as many as it takes for linked sets to share one.
+
+    The top bits are replaced by the hash's level, so that common ones come last.
+    """
+    may_lack = len(values) - -(-percent * len(values) // 100)
+    level = levels[values >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64)
+    ranked = (level << np.uint64(56)) | (values & np.uint64((1 << 56) - 1))
+    return np.partition(ranked, may_lack)[:may_lack + 1]
 
 
 def parity_bitmap(values: np.ndarray) -> bytes:
@@ -100,39 +119,49 @@ def may_be_linked(n: int, a: bytes, m: int, b: bytes, percent: int) -> bool:
 
 
 def candidate_edges(texts: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """Edges between sets that share a key: `a`, `b`, `sure`.
+    """Edges between sets that share one of their rarest shingles: `a`, `b`, `sure`.
 
-    All pairs of a few sets with one key are given. More sets are connected by a chain,
-    whose edges are `sure`: they must be kept even if the two aren't similar.
+    All pairs of a few sets with one shingle are given. More sets are connected by a chain
+    in the order of their sizes, whose edges are `sure`: they must be kept even if the two
+    aren't similar. In both, sets whose sizes differ too much are left apart.
     """
+    levels = texts.sparkSession.sparkContext.broadcast(shingle_levels(texts, size))
+
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = {set_id(s): s for s in shingle_sets(batch.column(0), size) if len(s)}
-        keys = [range_keys(s, percent) for s in sets.values()]
-        ids = np.repeat(np.array(list(sets), dtype=np.int64), list(map(len, keys)))
-        return dealt(np.concatenate([np.zeros(0, dtype=np.uint64), *keys]), [ids], buckets)
+        keys = [rarest(s, percent, levels.value) for s in sets.values()]
+        lengths = list(map(len, keys))
+        ids = np.repeat(np.array(list(sets), dtype=np.int64), lengths)
+        sizes = np.repeat(np.array(list(map(len, sets.values())), dtype=np.int32), lengths)
+        return dealt(np.concatenate([np.zeros(0, dtype=np.uint64), *keys]), [ids, sizes], buckets)
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, ids = unpacked(table, "keys", np.uint64), unpacked(table, "c0", np.int64)
-        order = np.lexsort((ids, keys))
-        keys, ids = keys[order], ids[order]
+        keys, ids, sizes = (unpacked(table, c, kind) for c, kind in
+                            (("keys", np.uint64), ("c0", np.int64), ("c1", np.int32)))
+        order = np.lexsort((ids, sizes, keys))
+        keys, ids, sizes = keys[order], ids[order], sizes[order].astype(np.int64)
         new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
-        keys, ids = keys[new], ids[new]
+        keys, ids, sizes = keys[new], ids[new], sizes[new]
+
+        def near(at: np.ndarray, step: int) -> np.ndarray:
+            at = at[at + step < len(keys)]
+            return at[(keys[at] == keys[at + step]) & (100 * sizes[at] >= percent * sizes[at + step])]
+
         begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         lengths = np.diff(np.append(begin, len(keys)))
         long = np.repeat(lengths > PAIRED_SETS, lengths)
-        at = np.flatnonzero(long[:-1] & (keys[1:] == keys[:-1]))
+        at = near(np.flatnonzero(long), 1)
         chains = spanning_edges(ids[at], ids[at + 1])
         pairs, at = [np.zeros((0, 2), dtype=np.int64)], np.flatnonzero(~long)
         for step in range(1, PAIRED_SETS):
-            at = at[at + step < len(keys)]
-            at = at[keys[at] == keys[at + step]]
+            at = near(at, step)
             pairs.append(np.sort(np.stack([ids[at], ids[at + step]], axis=1), axis=1))
         pairs = np.unique(np.concatenate(pairs), axis=0)
         return pa.table({"a": np.append(chains["a"].to_numpy(), pairs[:, 1]),
                          "b": np.append(chains["b"].to_numpy(), pairs[:, 0]),
                          "sure": np.arange(len(chains) + len(pairs)) < len(chains)})
 
-    rows = map_batches(texts, deal, "bucket long, keys binary, c0 binary")
+    rows = map_batches(texts, deal, "bucket long, keys binary, c0 binary, c1 binary")
     edges = rows.groupBy("bucket").applyInArrow(meet, "a long, b long, sure boolean")
     return edges.groupBy("a", "b").agg(F.bool_or("sure").alias("sure"))
 
@@ -231,7 +260,7 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     kind = docs.schema[key].dataType.simpleString()
     texts = saved(map_batches(docs.select(key, text), describe, f"key {kind}, n long, node long, bits binary"))
     total = texts.agg(F.sum("n")).first()[0] or 0
-    buckets = max(1, total // (2 * KEYS_AT_ONCE))
+    buckets = max(1, total * (100 - percent) // (100 * KEYS_AT_ONCE))
     edges = candidate_edges(docs.select(text), shingle_words, percent, buckets)
     families = saved(connected_components(likely_edges(edges, texts, percent)))
     needed = docs.sparkSession.sparkContext.broadcast(needed_sets(families))
