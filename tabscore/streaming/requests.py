@@ -1,17 +1,16 @@
 """Streaming jobs over the search-request log.
 
-The log is read as a stream in arrival order. Redeliveries repeat a whole row
-and arrive at most 10 minutes after the first copy, so request ids are
-remembered until the arrival-time watermark passes them by 10 minutes and then
-forgotten (bounded state). Hourly event-time windows accept a row while it
-arrives at most 2 hours after its window ends; the event-time watermark trails
-by 3 hours (window length plus lateness), so no accepted row is ever dropped as
-late, and windows are final once the watermark passes their end.
+The log is read as a stream of files, which may come in any order. Redeliveries repeat a
+whole row, so request ids are stored by the hour of arrival, and each batch is compared with
+those of its own hours. Hourly windows accept a row that arrives at most 2 hours after its
+window ends. Tallies are kept as partial results, one small table for each batch, which are
+added up when they are read; so no batch rewrites what others wrote.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +25,16 @@ from tabscore.plans.traffic import model_label
 from tabscore.session import work_dir
 from tabscore.streaming.sinks import (
     append_batch,
+    first_copies,
     latest_snapshot,
     read_appended,
-    replace_by_key,
     run_available,
     table_stream,
-    upsert_batch,
 )
 
-REDELIVERY_DELAY = "10 minutes"
 LATE_AFTER_SECONDS = 600
 WINDOW = "1 hour"
 WINDOW_LATENESS_HOURS = 2
-EVENT_WATERMARK = "3 hours"
 
 SCORE_SCHEMA = "request_id bigint, model_name string, doc_id bigint, margin double, prediction double"
 QUARANTINE_SCHEMA = "request_id bigint, model_name string, doc_id bigint, reason string"
@@ -50,11 +46,21 @@ def requests_stream(spark: SparkSession, base: str) -> DataFrame:
     return table_stream(spark, base, "score_requests")
 
 
-def distinct_requests_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Each request once: redeliveries within the watermark delay are dropped."""
-    return (requests_stream(spark, base)
-            .withWatermark("arrival_time", REDELIVERY_DELAY)
-            .dropDuplicatesWithinWatermark(["request_id"]))
+def distinct_requests(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """The requests of a batch that have not been delivered before, each once."""
+    return first_copies(batch, batch_id, os.path.join(out, "seen"), "request_id", "arrival_time")
+
+
+def _append_stream(stream: DataFrame, out: str, schema: str,
+                   derive: Callable[[DataFrame], DataFrame],
+                   accept: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+    """Append what `derive` makes of each batch's accepted new requests; read all of it."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = distinct_requests(accept(batch), batch_id, out)
+        append_batch(derive(new), os.path.join(out, "rows"), batch_id)
+
+    run_available(stream.writeStream.foreachBatch(process), os.path.join(out, "checkpoint"))
+    return read_appended(stream.sparkSession, os.path.join(out, "rows"), schema)
 
 
 def _snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -79,7 +85,8 @@ def _score_stream(spark: SparkSession, base: str, job: str, refresh_models: bool
     def process(batch: DataFrame, batch_id: int) -> None:
         judged = judged_models(spark, base) if refresh_models else fixed_models
         specs, entries = usable_specs(judged, CURRENT_COLUMNS) if refresh_models else fixed_specs
-        joined = classify(batch, docs, judged, CURRENT_COLUMNS).persist()
+        new = distinct_requests(batch, batch_id, out)
+        joined = classify(new, docs, judged, CURRENT_COLUMNS).persist()
         try:
             append_batch(joined.where(F.col("reason").isNotNull())
                          .select("request_id", "model_name", "doc_id", "reason"),
@@ -89,7 +96,7 @@ def _score_stream(spark: SparkSession, base: str, job: str, refresh_models: bool
         finally:
             joined.unpersist()
 
-    writer = distinct_requests_stream(spark, base).writeStream.foreachBatch(process)
+    writer = requests_stream(spark, base).writeStream.foreachBatch(process)
     run_available(writer, os.path.join(out, "checkpoint"))
     return read_appended(spark, os.path.join(out, "scores"), SCORE_SCHEMA)
 
@@ -112,59 +119,43 @@ def score_stream_model_refresh(spark: SparkSession, base: str) -> DataFrame:
 def stream_dedupe_requests(spark: SparkSession, base: str) -> DataFrame:
     """The request stream with redeliveries removed, each request kept once."""
     out = work_dir(spark, "stream_dedupe_requests", base)
-    writer = distinct_requests_stream(spark, base).writeStream.foreachBatch(
-        lambda b, i: append_batch(b, os.path.join(out, "rows"), i))
-    run_available(writer, os.path.join(out, "checkpoint"))
-    return read_appended(spark, os.path.join(out, "rows"), REQUEST_SCHEMA)
+    return _append_stream(requests_stream(spark, base), out, REQUEST_SCHEMA, lambda new: new)
 
 
 def stream_late_requests(spark: SparkSession, base: str) -> DataFrame:
     """Requests that reached the log more than ten minutes after they were made."""
-    out = work_dir(spark, "stream_late_requests", base)
     delay = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) / F.lit(1e6)
-    late = (distinct_requests_stream(spark, base)
-            .select("request_id", "event_time", "arrival_time", delay.alias("delay_seconds"))
-            .where(F.col("delay_seconds") > F.lit(float(LATE_AFTER_SECONDS))))
-    writer = late.writeStream.foreachBatch(
-        lambda b, i: append_batch(b, os.path.join(out, "rows"), i))
-    run_available(writer, os.path.join(out, "checkpoint"))
-    return read_appended(spark, os.path.join(out, "rows"),
-                         "request_id bigint, event_time timestamp, arrival_time timestamp, "
-                         "delay_seconds double")
 
+    def late(batch: DataFrame) -> DataFrame:
+        return batch.where(delay > F.lit(float(LATE_AFTER_SECONDS)))
 
-def _window_start():
-    return F.window("event_time", WINDOW).start
+    out = work_dir(spark, "stream_late_requests", base)
+    return _append_stream(
+        requests_stream(spark, base), out,
+        "request_id bigint, event_time timestamp, arrival_time timestamp, delay_seconds double",
+        lambda new: new.select("request_id", "event_time", "arrival_time",
+                               delay.alias("delay_seconds")), late)
 
 
-def _accepted_windows(stream: DataFrame) -> DataFrame:
-    """Rows arriving at most the lateness after their hour ends, each request once."""
+def _in_time(batch: DataFrame) -> DataFrame:
+    """Rows that arrive at most the lateness after their hour ends."""
     hour_end = F.timestamp_seconds(
         (F.floor(F.unix_seconds("event_time") / 3600) + 1 + WINDOW_LATENESS_HOURS) * 3600)
-    return (stream.where(F.col("arrival_time") <= hour_end)
-                  .withWatermark("event_time", EVENT_WATERMARK)
-                  .dropDuplicates(["request_id", "event_time"]))
-
-
-def _upsert_stream(spark: SparkSession, df: DataFrame, out: str, keys: list[str]) -> DataFrame:
-    table = os.path.join(out, "table")
-    writer = df.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: upsert_batch(spark, table, i, b, replace_by_key(keys)))
-    run_available(writer, os.path.join(out, "checkpoint"))
-    return latest_snapshot(spark, table)
+    return batch.where(F.col("arrival_time") <= hour_end)
 
 
 def stream_request_counts_by_window(spark: SparkSession, base: str) -> DataFrame:
     """Distinct requests per model and hourly event-time window."""
+    def count(new: DataFrame) -> DataFrame:
+        return new.groupBy(F.window("event_time", WINDOW).start.alias("window_start"),
+                           model_label(F.col("model_name")).alias("model_name")).agg(
+            F.count(F.lit(1)).alias("requests"))
+
     out = work_dir(spark, "stream_request_counts_by_window", base)
-    acc = _accepted_windows(requests_stream(spark, base))
-    agg = (acc.groupBy(F.window("event_time", WINDOW), model_label(F.col("model_name")).alias("model_name"))
-              .agg(F.count(F.lit(1)).alias("requests"))
-              .select(F.col("window.start").alias("window_start"), "model_name", "requests"))
-    res = _upsert_stream(spark, agg, out, ["window_start", "model_name"])
-    if res is None:
-        return spark.createDataFrame([], "window_start timestamp, model_name string, requests bigint")
-    return res
+    parts = _append_stream(requests_stream(spark, base), out,
+                           "window_start timestamp, model_name string, requests bigint",
+                           count, _in_time)
+    return parts.groupBy("window_start", "model_name").agg(F.sum("requests").alias("requests"))
 
 
 def stream_score_stats_by_window(spark: SparkSession, base: str) -> DataFrame:
@@ -174,9 +165,6 @@ def stream_score_stats_by_window(spark: SparkSession, base: str) -> DataFrame:
     judged = _snapshot(spark, judged_models(spark, base), os.path.join(out, "static", "models"))
     specs, entries = usable_specs(judged, docs.columns)
     names = [s.name for s in specs]
-    acc = _accepted_windows(requests_stream(spark, base)).where(F.col("model_name").isin(names))
-    joined = acc.join(docs, "doc_id")
-    scored = add_margins(joined, specs, entries)
     margin = F.lit(None).cast("double")
     positive = F.lit(None).cast("double")
     for i, s in enumerate(specs):
@@ -185,39 +173,43 @@ def stream_score_stats_by_window(spark: SparkSession, base: str) -> DataFrame:
         if s.model_type in CLASSIFIERS:
             pos = (prediction(s.model_type, F.col(f"__m{i}")) == F.lit(1.0)).cast("double")
             positive = F.when(hit, pos).otherwise(positive)
-    scored = scored.select("event_time", "model_name", margin.alias("margin"),
-                           positive.alias("positive"))
-    agg = (scored.groupBy(F.window("event_time", WINDOW), "model_name")
-                 .agg(F.count(F.lit(1)).alias("scored"), F.avg("margin").alias("mean_margin"),
-                      F.avg("positive").alias("positive_rate"))
-                 .select(F.col("window.start").alias("window_start"), "model_name", "scored",
-                         "mean_margin", "positive_rate"))
-    res = _upsert_stream(spark, agg, out, ["window_start", "model_name"])
-    if res is None:
-        return spark.createDataFrame([], "window_start timestamp, model_name string, scored bigint, "
-                                         "mean_margin double, positive_rate double")
-    return res
+
+    def tally(new: DataFrame) -> DataFrame:
+        scored = add_margins(new.join(docs, "doc_id"), specs, entries).select(
+            F.window("event_time", WINDOW).start.alias("window_start"), "model_name",
+            margin.alias("margin"), positive.alias("positive"))
+        return scored.groupBy("window_start", "model_name").agg(
+            F.count(F.lit(1)).alias("scored"), F.sum("margin").alias("margins"),
+            F.count("margin").alias("n_margins"), F.sum("positive").alias("positives"),
+            F.count("positive").alias("n_positives"))
+
+    parts = _append_stream(
+        requests_stream(spark, base), out,
+        "window_start timestamp, model_name string, scored bigint, margins double, "
+        "n_margins bigint, positives double, n_positives bigint",
+        tally, lambda batch: _in_time(batch).where(F.col("model_name").isin(names)))
+    return parts.groupBy("window_start", "model_name").agg(
+        F.sum("scored").alias("scored"),
+        F.try_divide(F.sum("margins"), F.sum("n_margins")).alias("mean_margin"),
+        F.try_divide(F.sum("positives"), F.sum("n_positives")).alias("positive_rate"))
 
 
 def stream_query_activity(spark: SparkSession, base: str) -> DataFrame:
     """Running tally per search query: distinct requests, distinct documents, time span.
 
-    Two resumable queries share the source: distinct requests (bounded
-    redelivery state) with their event-time range, and distinct (query, doc)
-    pairs. Both keep running totals per query and upsert them by key; the
-    tally is their join. State is keyed by request or pair, so a hot query
-    is spread over all partitions.
+    Each batch adds a row for every query and document that its new requests name. A hot
+    query is thus spread over its documents until the rows are added up.
     """
+    def tally(new: DataFrame) -> DataFrame:
+        return new.groupBy("query_id", "doc_id").agg(
+            F.count(F.lit(1)).alias("requests"), F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"))
+
     out = work_dir(spark, "stream_query_activity", base)
-    reqs = (distinct_requests_stream(spark, base).groupBy("query_id")
-            .agg(F.count(F.lit(1)).alias("requests"), F.min("event_time").alias("first_event"),
-                 F.max("event_time").alias("last_event")))
-    pairs = (requests_stream(spark, base).select("query_id", "doc_id")
-             .dropDuplicates(["query_id", "doc_id"]).groupBy("query_id")
-             .agg(F.count(F.lit(1)).alias("docs")))
-    a = _upsert_stream(spark, reqs, os.path.join(out, "requests"), ["query_id"])
-    b = _upsert_stream(spark, pairs, os.path.join(out, "docs"), ["query_id"])
-    if a is None or b is None:
-        return spark.createDataFrame([], "query_id string, requests bigint, docs bigint, "
-                                         "first_event timestamp, last_event timestamp")
-    return a.join(b, "query_id").select("query_id", "requests", "docs", "first_event", "last_event")
+    parts = _append_stream(requests_stream(spark, base), out,
+                           "query_id string, doc_id bigint, requests bigint, "
+                           "first_event timestamp, last_event timestamp", tally)
+    spans = (F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event"))
+    pairs = parts.groupBy("query_id", "doc_id").agg(F.sum("requests").alias("requests"), *spans)
+    return pairs.groupBy("query_id").agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("docs"), *spans)

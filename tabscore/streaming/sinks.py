@@ -8,6 +8,7 @@ checkpoint neither loses nor repeats rows.
 - `upsert_batch` keeps a keyed table as snapshots `v=<id>`: snapshot b is the
   merge of the newest snapshot before b with batch b, so replaying b rebuilds
   the same snapshot.
+- `first_copies` passes on only rows that no earlier batch had, in whatever order they come.
 """
 
 from __future__ import annotations
@@ -59,24 +60,49 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
 
 
-def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+def _stored(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
+    """The table in `table_dir`, or None if nothing has been written there yet."""
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return spark.read.parquet(table_dir).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return reader.parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
-def _snapshots(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_dir)
-    except AnalysisException:
-        return None
+def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    rows = _stored(spark, table_dir)
+    return spark.createDataFrame([], schema) if rows is None else rows.drop("batch_id")
+
+
+def first_copies(batch: DataFrame, batch_id: int, seen_dir: str, key: str, time: str) -> DataFrame:
+    """The rows of a batch whose `key` is new, each once; `seen_dir` remembers the keys.
+
+    Copies of a row share its `time`, so a batch is compared only with keys of the hours it
+    holds itself. Nothing is given up as too late, so rows may come in any order. A batch
+    that is repeated after a failure is compared with the batches before it alone.
+    """
+    spark = batch.sparkSession
+    hour = F.floor(F.unix_seconds(time) / 3600)
+    rows = batch.dropDuplicates([key]).withColumn("hour of copy", hour)
+    kind = batch.schema[key].dataType.simpleString()
+    seen = _stored(spark, seen_dir, f"seen {kind}, batch_id bigint, hour bigint")
+    if seen is not None:
+        first, last = batch.agg(F.min(hour), F.max(hour)).first()
+        seen = seen.where((F.col("batch_id") < batch_id) & (
+            F.col("hour").between(first, last) | F.col("hour").isNull()))
+        rows = rows.join(seen, F.col(key).eqNullSafe(F.col("seen"))
+                         & F.col("hour of copy").eqNullSafe(F.col("hour")), "left_anti")
+    rows.select(F.col(key).alias("seen"), F.col("hour of copy").alias("hour")).write.mode(
+        "overwrite").partitionBy("hour").parquet(os.path.join(seen_dir, f"batch_id={batch_id}"))
+    return rows.drop("hour of copy")
 
 
 def latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None
                     ) -> DataFrame | None:
     """Newest committed snapshot (older than `before` when given), or None."""
-    snaps = _snapshots(spark, table_dir)
+    snaps = _stored(spark, table_dir)
     if snaps is None:
         return None
     if before is not None:
@@ -95,12 +121,3 @@ def upsert_batch(spark: SparkSession, table_dir: str, batch_id: int, updates: Da
     prev = latest_snapshot(spark, table_dir, before=batch_id)
     merged = merge(prev, updates)
     merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"v={batch_id}"))
-
-
-def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge that replaces the rows of updated keys (update-mode aggregates carry totals)."""
-    def merge(prev: DataFrame | None, updates: DataFrame) -> DataFrame:
-        if prev is None:
-            return updates
-        return prev.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    return merge
