@@ -33,10 +33,18 @@ DEFAULT_PARAMS = {"numIterations": 3, "stepSize": 1.0, "minBatchFraction": 1.0}
 DEFAULT_REG = 0.01
 
 
+# An exact fit is refused if its last step still changed the weights by more than this share.
+LARGEST_LAST_STEP = 1e-6
+
+
 class NonFiniteWeights(ArithmeticError):
     """Training diverged: a weight became NaN or infinite."""
 
 
+class NotConverged(ArithmeticError):
+    """An exact fit was still moving when its iterations ended."""
+
+
 @dataclass(frozen=True)
 class TrainParams:
     model_type: str
@@ -238,7 +246,7 @@ def fit_logistic_exact(df: DataFrame, n_features: int, reg: float,
     Newton's method in standardised coordinates: each iteration is one pass that
     returns the gradient and Hessian ((d+1)(d+2)/2 + d + 1 sums); the step is
     solved on the driver. The objective is strictly convex, so this converges to
-    the unique minimiser in a handful of passes.
+    the unique minimiser in a handful of passes. `NotConverged` is raised if it hasn't.
     """
     data = df.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -276,6 +284,8 @@ def fit_logistic_exact(df: DataFrame, n_features: int, reg: float,
             if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(v))):
                 break
         scaled.unpersist()
+        if np.max(np.abs(step)) > LARGEST_LAST_STEP * max(1.0, np.max(np.abs(v))):
+            raise NotConverged(f"the weights still change after {max_iter} iterations")
     finally:
         data.unpersist()
     w = v[1:] / sd

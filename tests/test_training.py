@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabscore.operators.training import (TrainParams, fit_logistic_exact, fit_ridge_exact,
+from tabscore.operators.training import (NotConverged, TrainParams, fit_logistic_exact, fit_ridge_exact,
                                          train_sgd, train_sgd_folds)
 
 
@@ -112,6 +112,12 @@ def test_logistic_optimum_has_zero_gradient(spark, rows):
     assert np.max(np.abs(grad_w)) < 1e-8 and abs(grad_b) < 1e-8
 
 
+def test_unsettled_logistic_fit_is_refused(spark, rows):
+    x, y, _, keys = rows
+    with pytest.raises(NotConverged):
+        fit_logistic_exact(frame(spark, x, y, keys), x.shape[1], 0.005, max_iter=1)
+
+
 def test_unknown_parameter_is_rejected():
     with pytest.raises(ValueError):
         TrainParams.for_type("logistic-regression", {"regParam": 0.1})
