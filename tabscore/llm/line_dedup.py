@@ -4,7 +4,8 @@ This is an exact similarity join of the lines' word sets. Words are ordered by r
 that two similar sets must share one of their first few words (prefix filter). Of the
 lines that do, pairs are dropped whose lengths differ too much, whose shared word comes
 too late to be the first of enough (positional filter), or whose bitmaps differ in more
-bits than their sets may differ in words. The rest is compared exactly.
+bits than their sets may differ in words. The rest is compared exactly. Very common words
+bring lines together only along with a second word that they share.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ PERCENT = 80
 # Words with this share of all words are ordered by their number. All others are rarer,
 # and are ordered by hash. So at most 1 / SHARE words are sent to every task.
 SHARE = 2e-6
-# Lists of lines with one rare word up to this length are searched for pairs. The lines of
-# longer lists all become candidates of each other without that.
+# In lists of lines with one word up to this length all pairs are tried at once. In longer
+# ones each line is tried with those that no pair has connected yet.
 LONGEST_SEARCH = 2048
+# Words that occur more often than this make a key with each word that may follow them.
+MOST_ALONE = 100_000
 # A set's bitmap has about a bit for each word: 64, doubled up to this many times.
 MOST_DOUBLINGS = 8
 
@@ -88,19 +91,38 @@ def by_rarity(words: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.nd
     return (words >> np.uint64(8)) | (level << np.uint64(56))
 
 
-def prefixes(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, ...]:
-    """The first words of each set that decide on candidates: the words, and for each its
-    set, the set's size, the word's position, and the set's bitmap."""
+def prefixes(ids: np.ndarray, sets: list[np.ndarray], percent: int,
+             keep: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Keys of which similar sets share one: the keys, and for each its set, the set's size,
+    the position of the key's word, and the set's bitmap.
+
+    The first word that two similar sets share is among the first few of both. It is the
+    key, unless it is very common. Then the key is made of the first two words they share,
+    of which the second comes one place later at most. Sets that may be similar to others
+    by a single word keep that as a key too. `keep` is a filter of the first words to use.
+    """
     sizes = np.array(list(map(len, sets)), dtype=np.int64)
     lengths = sizes - -(-percent * sizes // 100) + 1
     words = np.concatenate([s[:n] for s, n in zip(sets, lengths)])
     first = np.cumsum(lengths) - lengths
     position = np.arange(len(words)) - np.repeat(first, lengths)
+    common = words >> np.uint64(56) > 1 + 4 * np.log2(MOST_ALONE)
+    used = np.ones(len(words), dtype=bool) if keep is None else is_needed(keep, mix(words))
+    alone = np.flatnonzero(used & (~common | np.repeat(lengths == sizes, lengths)))
+    common = np.flatnonzero(used & common)
+    follow = np.repeat(np.minimum(lengths + 1, sizes), lengths)[common] - position[common] - 1
+    pair = np.repeat(common, follow)
+    step = np.arange(len(pair)) - np.repeat(np.cumsum(follow) - follow, follow) + 1
+    every = np.concatenate(sets)
+    second = every[np.repeat(np.cumsum(sizes) - sizes, lengths)[pair] + position[pair] + step]
+    keys = np.append(words[alone], mix(words[pair] + mix(second)))
+    at = np.append(alone, pair)
     # Each bit is the parity of the words that fall on it.
-    bits = np.uint64(1) << (np.concatenate(sets) & np.uint64(63))
+    bits = np.uint64(1) << (every & np.uint64(63))
     bitmaps = np.bitwise_xor.reduceat(bits, np.cumsum(sizes) - sizes)
-    return (words, np.repeat(ids, lengths), np.repeat(sizes.astype(np.int32), lengths),
-            np.minimum(position, 255).astype(np.uint8), np.repeat(bitmaps, lengths))
+    owner = np.repeat(np.arange(len(sets)), lengths)[at]
+    return (keys, ids[owner], sizes[owner].astype(np.int32),
+            np.minimum(position[at], 255).astype(np.uint8), bitmaps[owner])
 
 
 def doublings(sizes: np.ndarray) -> np.ndarray:
@@ -132,7 +154,7 @@ def wide_bitmaps(ids: np.ndarray, sets: list[np.ndarray], words: np.ndarray,
 
 
 class WideBitmaps:
-    """Bitmaps by doublings. Each is also there folded once, to compare with smaller ones."""
+    """Bitmaps by doublings. Each is also there folded, to compare with smaller ones."""
 
     def __init__(self, packed: bytes):
         data, at = np.frombuffer(packed, dtype=np.uint64), 0
@@ -140,10 +162,10 @@ class WideBitmaps:
         while at < len(data):
             name, level = int(data[at].view(np.int64)), int(data[at + 1])
             bits = data[at + 2:at + 2 + (1 << level)]
-            found.setdefault(level, {})[name] = bits
-            half = len(bits) // 2
-            found.setdefault(level - 1, {})[name] = bits[:half] ^ bits[half:]
             at += 2 + (1 << level)
+            for n in range(level, 0, -1):
+                found.setdefault(n, {})[name] = bits
+                bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
         self.levels = {}
         for level, bitmaps in found.items():
             ids = np.array(sorted(bitmaps), dtype=np.int64)
@@ -158,9 +180,13 @@ class WideBitmaps:
 
 
 def similar_pairs(words: np.ndarray, ids: np.ndarray, sizes: np.ndarray, positions: np.ndarray,
-                  bitmaps: np.ndarray, wide: WideBitmaps,
-                  percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets with a shared word that pass all filters."""
+                  bitmaps: np.ndarray, wide: WideBitmaps, percent: int,
+                  wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets with a shared word that pass all filters.
+
+    Given a filter of wanted sets, these are all pairs with such a set. Without one, pairs in
+    long lists are left out if others connect their sets.
+    """
     order = np.lexsort((ids, sizes, words))
     words, ids, sizes, positions, bitmaps = (
         x[order] for x in (words, ids, sizes.astype(np.int64), positions.astype(np.int64), bitmaps))
@@ -170,17 +196,10 @@ def similar_pairs(words: np.ndarray, ids: np.ndarray, sizes: np.ndarray, positio
     level = doublings(sizes)
     begin = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
     lengths = np.diff(np.append(begin, len(words)))
-    long = np.repeat(lengths > LONGEST_SEARCH, lengths)
-    at = np.flatnonzero(long[1:] & (words[1:] == words[:-1])) if len(words) > 1 else begin[:0]
-    a, b = [ids[at]], [ids[at + 1]]
-    at = np.flatnonzero(~long)
-    for step in range(1, LONGEST_SEARCH):
-        at = at[at + step < len(words)]
-        other = at + step
-        near = (words[at] == words[other]) & (100 * sizes[at] >= percent * sizes[other])
-        at, other = at[near], other[near]
-        if not len(at):
-            break
+    open_sets = None if wanted is None else is_needed(wanted, ids)
+
+    def passing(at: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Which of these pairs, whose sizes are near enough, pass the other filters."""
         both = sizes[at] + sizes[other]
         shared = -(-percent * both // (100 + percent))
         most = np.minimum(sizes[at] - positions[at], sizes[other] - positions[other])
@@ -191,12 +210,70 @@ def similar_pairs(words: np.ndarray, ids: np.ndarray, sizes: np.ndarray, positio
             own = passed[levels == n]
             far = wide.differ(ids[at[own]], ids[other[own]], n) > (both - 2 * shared)[own]
             levels[levels == n] = np.where(far, -1, n)
-        passed = passed[levels >= 0]
-        a.append(ids[at[passed]])
-        b.append(ids[other[passed]])
+        return passed[levels >= 0]
+
+    a, b = [ids[:0]], [ids[:0]]
+
+    def match(i: int, others: np.ndarray, their_sizes: np.ndarray) -> np.ndarray:
+        """Add the pairs of i with others, in the order of their sizes; return their places."""
+        low = np.searchsorted(their_sizes, -(-percent * sizes[i] // 100))
+        high = np.searchsorted(their_sizes, 100 * sizes[i] // percent, side="right")
+        near = low + passing(np.full(high - low, i), others[low:high])
+        a.append(np.full(len(near), ids[i]))
+        b.append(ids[others[near]])
+        return near
+
+    long = lengths > LONGEST_SEARCH
+    for first, n in zip(begin[long].tolist(), lengths[long].tolist()):
+        left, left_sizes = np.arange(first, first + n), sizes[first:first + n]
+        if open_sets is not None:
+            for i in left[open_sets[left]].tolist():
+                match(i, left, left_sizes)
+            continue
+        while len(left):
+            reached, left, left_sizes = [int(left[0])], left[1:], left_sizes[1:]
+            while reached and len(left):
+                near = match(reached.pop(), left, left_sizes)
+                if len(near):
+                    reached += left[near].tolist()
+                    left, left_sizes = np.delete(left, near), np.delete(left_sizes, near)
+    at = np.flatnonzero(~np.repeat(long, lengths))
+    for step in range(1, LONGEST_SEARCH):
+        at = at[at + step < len(words)]
+        other = at + step
+        near = (words[at] == words[other]) & (100 * sizes[at] >= percent * sizes[other])
+        at, other = at[near], other[near]
+        if not len(at):
+            break
+        tried = slice(None) if open_sets is None else open_sets[at] | open_sets[other]
+        x, y = at[tried], other[tried]
+        passed = passing(x, y)
+        a.append(ids[x[passed]])
+        b.append(ids[y[passed]])
     return np.concatenate(a), np.concatenate(b)
 
 
+PREFIX_SCHEMA = ("bucket long, keys binary, c0 binary, c1 binary, c2 binary, c3 binary, "
+                 "wide binary")
+
+
+def deal_prefixes(ids: np.ndarray, sets: list[np.ndarray], percent: int, buckets: int,
+                  keep: np.ndarray | None = None) -> pa.RecordBatch:
+    """The keys of sets, and what the filters need, by bucket; see `prefixes`."""
+    words, *columns = prefixes(ids, sets, percent, keep)
+    rows = dealt(words, columns, buckets)
+    wide = wide_bitmaps(ids, sets, words, columns[0], rows["bucket"].to_pylist(), buckets)
+    return rows.append_column("wide", pa.array(wide, pa.binary()))
+
+
+def meet_prefixes(table: pa.Table, percent: int, wanted: np.ndarray | None = None) -> pa.Table:
+    """Edges that connect the candidates of a bucket, or all pairs with a wanted set."""
+    kinds = {"keys": np.uint64, "c0": np.int64, "c1": np.int32, "c2": np.uint8, "c3": np.uint64}
+    a, b = similar_pairs(*(unpacked(table, c, k) for c, k in kinds.items()),
+                         WideBitmaps(b"".join(table["wide"].to_pylist())), percent, wanted)
+    return spanning_edges(a, b) if wanted is None else pa.table({"a": a, "b": b})
+
+
 def later_matches(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """For each set that is similar to an earlier one, a link to the earliest such."""
     index = Sets(sets)
@@ -254,25 +331,22 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                        F.count("*").alias("n"))
     buckets = max(1, texts.agg(F.sum(F.length("text"))).first()[0] or 0) // (20 * KEYS_AT_ONCE) + 1
 
-    def deal(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        ids, sets = line_sets(batch.column(0))
-        if not sets:
-            return None
-        words, *columns = prefixes(ids, sets, percent)
-        rows = dealt(words, columns, buckets)
-        wide = wide_bitmaps(ids, sets, words, columns[0], rows["bucket"].to_pylist(), buckets)
-        return rows.append_column("wide", pa.array(wide, pa.binary()))
-
-    def meet(table: pa.Table) -> pa.Table:
-        kinds = {"keys": np.uint64, "c0": np.int64, "c1": np.int32, "c2": np.uint8, "c3": np.uint64}
-        return spanning_edges(*similar_pairs(*(unpacked(table, c, k) for c, k in kinds.items()),
-                                             WideBitmaps(b"".join(table["wide"].to_pylist())),
-                                             percent))
-
-    dealt_words = map_batches(texts.select("text"), deal, "bucket long, keys binary, c0 binary, "
-                              "c1 binary, c2 binary, c3 binary, wide binary")
-    families = saved(connected_components(
-        dealt_words.groupBy("bucket").applyInArrow(meet, "a long, b long")))
+    def candidates(members: np.ndarray | None = None,
+                   wanted: np.ndarray | None = None) -> DataFrame:
+        """Edges between candidates; all pairs of members with a wanted set, given filters."""
+        filters = docs.sparkSession.sparkContext.broadcast((members, wanted))
+
+        def deal(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+            ids, sets = line_sets(batch.column(0), filters.value[0])
+            return deal_prefixes(ids, sets, percent, buckets) if sets else None
+
+        def meet(table: pa.Table) -> pa.Table:
+            return meet_prefixes(table, percent, filters.value[1])
+
+        return map_batches(texts.select("text"), deal, PREFIX_SCHEMA).groupBy("bucket").applyInArrow(
+            meet, "a long, b long")
+
+    families = saved(connected_components(candidates()))
     needed = docs.sparkSession.sparkContext.broadcast(needed_sets(families))
 
     def fetch(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -283,9 +357,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     sets = map_batches(texts.select("text"), fetch, "node long, values binary")
     links = compare_families(
-        sets.join(firsts.select("node", "rank"), "node"), families,
+        sets.join(firsts.select("node", "rank"), "node"), families, percent,
         lambda ids, sets: later_matches(ids, sets, percent),
-        lambda members, links: members.join(links, F.col("node") == F.col("a"), "left_anti"))
+        lambda members, links: members.join(links, F.col("node") == F.col("a"), "left_anti"),
+        candidates)
     # A line that is the first of its kind stays unless it matches an earlier kind.
     matched = links.select(F.col("a").alias("node"), F.lit(True).alias("matched")).distinct()
     repeated = firsts.join(matched, "node", "left").where("n > 1 or matched")

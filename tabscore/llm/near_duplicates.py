@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabscore.llm.components import connected_components
 from tabscore.llm.hashing import distinct, shingle_hashes, text_bytes, text_groups, word_hashes
-from tabscore.llm.similar_sets import (KEYS_AT_ONCE, Sets, compare_families, dealt, is_needed,
+from tabscore.llm.similar_sets import (KEYS_AT_ONCE, Sets, compare_in_blocks, dealt, is_needed,
                                        needed_sets, set_id, spanning_edges, unpacked)
 from tabscore.llm.tables import map_batches, saved
 
@@ -275,7 +275,7 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                            pa.binary())], names=["node", "rank", "values"])
 
     sets = map_batches(docs.select(text), fetch, "node long, rank struct<id:long>, values binary")
-    links = compare_families(sets, families, partial(link_family, percent=percent), outside_main_part)
+    links = compare_in_blocks(sets, families, partial(link_family, percent=percent), outside_main_part)
     parts = connected_components(links)
     texts = texts.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     first = texts.where("part is not null").groupBy("part").agg(F.min("key").alias("first"))

@@ -10,6 +10,8 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from tabscore.llm import (byte_bpe, decontamination, hidden_markov, language_id, line_dedup,
                           near_duplicates, perplexity, secret_scan, toxicity, url_filter)
 from tabscore.llm.components import connected_components
+from tabscore.llm.hashing import mix
+from tabscore.llm.similar_sets import spanning_edges
 
 SCHEMA = "doc_id long, text string, lang string, spans int, rank string"
 ODD = [None, "", " \n\t ", "one", "Two words", "é ß 漢字 🎉", "x" * 3000, "a\x0bb\x0cc\r\nd\n",
@@ -107,6 +111,37 @@ def test_repeated_lines_match_all_pairs(docs, monkeypatch, longest):
         assert cleaned.columns == docs.columns
 
 
+@pytest.mark.parametrize("alone", [1, 100_000])
+def test_lines_with_a_common_word_are_filtered_in_lists_of_any_length(monkeypatch, alone):
+    monkeypatch.setattr(line_dedup, "LONGEST_SEARCH", 8)
+    monkeypatch.setattr(line_dedup, "MOST_ALONE", alone)
+    rng = random.Random(4)
+    # All words are common ones, and the first is in every set.
+    words = np.sort(mix(np.arange(300)) >> np.uint64(8)) | np.uint64(40 << 56)
+    chosen = [sorted({0, *rng.sample(range(1, 300), rng.choice([4, 9, 90]))}) for _ in range(150)]
+    chosen += [sorted({*c[:-1], rng.randrange(300)}) for c in chosen[:60] for _ in range(2)]
+    chosen = sorted(map(list, set(map(tuple, chosen))))
+    sets, ids = [words[c] for c in chosen], np.arange(len(chosen))
+    similar = {(i, j) for i in ids.tolist() for j in range(i) if 100 * len({*chosen[i]} & {*chosen[j]})
+               >= 80 * len({*chosen[i]} | {*chosen[j]})}
+    rows = line_dedup.deal_prefixes(ids, sets, 80, 1)
+    table = pa.Table.from_batches([rows])
+    edges = line_dedup.meet_prefixes(table, 80)
+    found = {(max(p), min(p)) for p in zip(edges["a"].to_pylist(), edges["b"].to_pylist())}
+    joined = spanning_edges(*np.array([*found, *similar]).T)
+    assert len(joined) == len(edges) < len(similar) + 10
+    every = np.full(1 << 21, 0xFFFFFFFF, dtype=np.uint32)
+    pairs = line_dedup.meet_prefixes(table, 80, every)
+    assert similar <= {(max(p), min(p)) for p in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())}
+
+
+def test_repeated_lines_of_large_families(docs, monkeypatch):
+    monkeypatch.setattr("tabscore.llm.similar_sets.BLOCK_SETS", 2)
+    monkeypatch.setattr("tabscore.llm.similar_sets.SHARED_SETS", 1)
+    found = line_dedup.repeated_lines(docs).collect()
+    assert {(r["doc_id"], n) for r in found for n in r["lines"]} == repeated(collected(docs))
+
+
 def test_tokens_match_tiktoken_and_decode_exactly(docs):
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={},
