@@ -5,7 +5,7 @@ duplicates are what links connect. No link is missed:
 
 * Shingles are ordered by rarity. A set can lack only so many shingles of one it is linked
   with, so the two share one of their rarest. Sets that do become candidates, unless their
-  bitmaps show that they differ in too many shingles. Passages that many texts share are
+  bitmaps show that they differ in too many shingles, however many share it. Passages that many texts share are
   common, so they bring no others together. Candidates, and all they lead to, form a family.
 * In a family, similar sets are put into groups. The matrix says which groups hold which
   shingle, i.e. it has each group's union. The overlap of a set with a union bounds its
@@ -23,21 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.llm.components import connected_components
-from tabscore.llm.hashing import distinct, shingle_hashes, text_bytes, text_groups, word_hashes
-from tabscore.llm.similar_sets import (KEYS_AT_ONCE, Sets, compare_in_blocks, dealt, is_needed,
-                                       needed_sets, set_id, spanning_edges, unpacked)
+from tabscore.llm.hashing import (distinct, mix, shingle_hashes, text_bytes, text_groups,
+                                  word_hashes)
+from tabscore.llm.line_dedup import PREFIX_SCHEMA, deal_prefixes, meet_prefixes
+from tabscore.llm.similar_sets import (KEYS_AT_ONCE, Sets, compare_families, dealt, is_needed,
+                                       needed_sets, set_id, unpacked)
 from tabscore.llm.tables import map_batches, saved
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 # Similar sets that share a column of the token-group matrix.
 GROUP_SETS = 32
-# Of up to this many sets with one key all pairs are candidates, of more just a chain.
+# Pairs of up to this many sets with one key are checked by a join. Of more sets the bitmaps
+# meet in one task, which gives only edges that connect the candidates.
 PAIRED_SETS = 32
 # A set's bitmap has a bit for each shingle or more, but this many at most.
 MOST_BITS = 1 << 14
-# Shingles are counted in 2**COUNTER_BITS counters, which are added up in this many parts.
+# Shingles are counted in 2**COUNTER_BITS counters or more, so that about COUNTER_LOAD fall on
+# each. They are added up in COUNTER_PARTS parts.
 COUNTER_BITS = 22
+COUNTER_LOAD = 64
 COUNTER_PARTS = 64
 
 
@@ -50,24 +55,32 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def shingle_levels(texts: DataFrame, size: int) -> np.ndarray:
-    """How common shingles are, on a log scale, by the top COUNTER_BITS bits of their hashes.
+def counter_bits(total: int) -> int:
+    """How many of a hash's top bits choose its counter, for `total` shingles."""
+    return max(COUNTER_BITS, (total // COUNTER_LOAD).bit_length())
+
+
+def shingle_levels(texts: DataFrame, size: int, bits: int) -> np.ndarray:
+    """How common shingles are, on a log scale, by the top `bits` bits of their hashes.
 
     Each task counts up to 255 in an array of fixed size, and the arrays are added up.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, dtype=np.uint32)
+        counts = np.zeros(1 << bits, dtype=np.uint8)
         for batch in batches:
-            for values in shingle_sets(batch.column(0), size):
-                np.add.at(counts, values >> np.uint64(64 - COUNTER_BITS), 1)
-        parts = np.split(np.minimum(counts, 255).astype(np.uint8), COUNTER_PARTS)
+            for a, b in text_groups(text_bytes(batch.column(0))[1]):
+                values = shingle_sets(batch.column(0).slice(a, b - a), size)
+                at, n = np.unique_counts(np.concatenate(values) >> np.uint64(64 - bits))
+                counts[at] = np.minimum(counts[at] + n, 255)
+        parts = np.split(counts, COUNTER_PARTS)
         numbers = [i for i, part in enumerate(parts) if part.any()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(numbers, pa.int32()), pa.array([parts[i].tobytes() for i in numbers], pa.binary())],
-            names=["part", "counts"])
+        for i in numbers:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([i], pa.int32()), pa.array([parts[i].tobytes()], pa.binary())],
+                names=["part", "counts"])
 
     def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, part = np.zeros((1 << COUNTER_BITS) // COUNTER_PARTS, dtype=np.uint64), None
+        total, part = np.zeros((1 << bits) // COUNTER_PARTS, dtype=np.uint64), None
         for batch in tables:
             part = batch.column("part")[:1]
             for counts in batch.column("counts"):
@@ -78,21 +91,22 @@ def shingle_levels(texts: DataFrame, size: int) -> np.ndarray:
 
     counted = texts.mapInArrow(count, "part int, counts binary")
     rows = counted.groupBy("part").applyInArrow(add, "part int, levels binary").toArrow()
-    out = np.zeros((COUNTER_PARTS, (1 << COUNTER_BITS) // COUNTER_PARTS), dtype=np.uint8)
+    out = np.zeros((COUNTER_PARTS, (1 << bits) // COUNTER_PARTS), dtype=np.uint8)
     for part, levels in zip(rows["part"].to_pylist(), rows["levels"].to_pylist()):
         out[part] = np.frombuffer(levels, dtype=np.uint8)
     return out.ravel()
 
 
-def rarest(values: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
-    """The rarest hashes of a set, as many as it takes for linked sets to share one.
+def by_level(values: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Replace the top bits of hashes by their levels, so that common ones come last."""
+    level = levels[values >> np.uint64(65 - len(levels).bit_length())].astype(np.uint64)
+    return (level << np.uint64(56)) | (values & np.uint64((1 << 56) - 1))
 
-    The top bits are replaced by the hash's level, so that common ones come last.
-    """
+
+def rarest(values: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
+    """The rarest hashes of a set, as many as it takes for linked sets to share one."""
     may_lack = len(values) - -(-percent * len(values) // 100)
-    level = levels[values >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64)
-    ranked = (level << np.uint64(56)) | (values & np.uint64((1 << 56) - 1))
-    return np.partition(ranked, may_lack)[:may_lack + 1]
+    return np.partition(by_level(values, levels), may_lack)[:may_lack + 1]
 
 
 def parity_bitmap(values: np.ndarray) -> bytes:
@@ -118,66 +132,43 @@ def may_be_linked(n: int, a: bytes, m: int, b: bytes, percent: int) -> bool:
     return int(np.bitwise_count(x ^ y).sum()) <= n + m - 2 * shared
 
 
-def candidate_edges(texts: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """Edges between sets that share one of their rarest shingles: `a`, `b`, `sure`.
+def sharing_pairs(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray,
+                  percent: int) -> pa.Table:
+    """Pairs of sets with a shared key whose sizes are near enough: `a`, `b`.
 
-    All pairs of a few sets with one shingle are given. More sets are connected by a chain
-    in the order of their sizes, whose edges are `sure`: they must be kept even if the two
-    aren't similar. In both, sets whose sizes differ too much are left apart.
+    A key of more than PAIRED_SETS sets gives one row instead, its mixed hash in `a` and
+    null in `b`.
     """
-    levels = texts.sparkSession.sparkContext.broadcast(shingle_levels(texts, size))
-
-    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = {set_id(s): s for s in shingle_sets(batch.column(0), size) if len(s)}
-        keys = [rarest(s, percent, levels.value) for s in sets.values()]
-        lengths = list(map(len, keys))
-        ids = np.repeat(np.array(list(sets), dtype=np.int64), lengths)
-        sizes = np.repeat(np.array(list(map(len, sets.values())), dtype=np.int32), lengths)
-        return dealt(np.concatenate([np.zeros(0, dtype=np.uint64), *keys]), [ids, sizes], buckets)
-
-    def meet(table: pa.Table) -> pa.Table:
-        keys, ids, sizes = (unpacked(table, c, kind) for c, kind in
-                            (("keys", np.uint64), ("c0", np.int64), ("c1", np.int32)))
-        order = np.lexsort((ids, sizes, keys))
-        keys, ids, sizes = keys[order], ids[order], sizes[order].astype(np.int64)
-        new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
-        keys, ids, sizes = keys[new], ids[new], sizes[new]
-
-        def near(at: np.ndarray, step: int) -> np.ndarray:
-            at = at[at + step < len(keys)]
-            return at[(keys[at] == keys[at + step]) & (100 * sizes[at] >= percent * sizes[at + step])]
-
-        begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        lengths = np.diff(np.append(begin, len(keys)))
-        long = np.repeat(lengths > PAIRED_SETS, lengths)
-        at = near(np.flatnonzero(long), 1)
-        chains = spanning_edges(ids[at], ids[at + 1])
-        pairs, at = [np.zeros((0, 2), dtype=np.int64)], np.flatnonzero(~long)
-        for step in range(1, PAIRED_SETS):
-            at = near(at, step)
-            pairs.append(np.sort(np.stack([ids[at], ids[at + step]], axis=1), axis=1))
-        pairs = np.unique(np.concatenate(pairs), axis=0)
-        return pa.table({"a": np.append(chains["a"].to_numpy(), pairs[:, 1]),
-                         "b": np.append(chains["b"].to_numpy(), pairs[:, 0]),
-                         "sure": np.arange(len(chains) + len(pairs)) < len(chains)})
-
-    rows = map_batches(texts, deal, "bucket long, keys binary, c0 binary, c1 binary")
-    edges = rows.groupBy("bucket").applyInArrow(meet, "a long, b long, sure boolean")
-    return edges.groupBy("a", "b").agg(F.bool_or("sure").alias("sure"))
+    order = np.lexsort((ids, sizes, keys))
+    keys, ids, sizes = keys[order], ids[order], sizes[order].astype(np.int64)
+    new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+    keys, ids, sizes = keys[new], ids[new], sizes[new]
+    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    lengths = np.diff(np.append(begin, len(keys)))
+    long = lengths > PAIRED_SETS
+    pairs, at = [np.zeros((0, 2), dtype=np.int64)], np.flatnonzero(~np.repeat(long, lengths))
+    for step in range(1, PAIRED_SETS):
+        at = at[at + step < len(keys)]
+        at = at[(keys[at] == keys[at + step]) & (100 * sizes[at] >= percent * sizes[at + step])]
+        pairs.append(np.sort(np.stack([ids[at], ids[at + step]], axis=1), axis=1))
+    pairs = np.unique(np.concatenate(pairs), axis=0)
+    shared = mix(keys[begin[long]]).view(np.int64)
+    return pa.table({"a": np.append(pairs[:, 1], shared),
+                     "b": pa.array([*pairs[:, 0].tolist(), *[None] * len(shared)], pa.int64())})
 
 
 def likely_edges(edges: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The edges that are sure or whose sets may be linked by their bitmaps: `a`, `b`."""
+    """The edges whose sets may be linked by their bitmaps: `a`, `b`."""
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = zip(*(batch.column(c).to_pylist() for c in ("n", "bits", "m", "other", "sure")))
-        kept = [sure or may_be_linked(n, x, m, y, percent) for n, x, m, y, sure in rows]
+        rows = zip(*(batch.column(c).to_pylist() for c in ("n", "bits", "m", "other")))
+        kept = [may_be_linked(n, x, m, y, percent) for n, x, m, y in rows]
         return batch.filter(pa.array(kept, pa.bool_())).select(["a", "b"])
 
     sets = texts.where("node is not null").groupBy("node").agg(
         F.first("n").alias("n"), F.first("bits").alias("bits"))
     pairs = edges.join(sets.withColumnRenamed("node", "a"), "a").join(
         sets.toDF("b", "m", "other"), "b")
-    return map_batches(pairs.select("a", "b", "n", "bits", "m", "other", "sure"), keep,
+    return map_batches(pairs.select("a", "b", "n", "bits", "m", "other"), keep,
                        "a long, b long")
 
 
@@ -261,9 +252,50 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = saved(map_batches(docs.select(key, text), describe, f"key {kind}, n long, node long, bits binary"))
     total = texts.agg(F.sum("n")).first()[0] or 0
     buckets = max(1, total * (100 - percent) // (100 * KEYS_AT_ONCE))
-    edges = candidate_edges(docs.select(text), shingle_words, percent, buckets)
-    families = saved(connected_components(likely_edges(edges, texts, percent)))
-    needed = docs.sparkSession.sparkContext.broadcast(needed_sets(families))
+    context = docs.sparkSession.sparkContext
+    levels = context.broadcast(shingle_levels(docs.select(text), shingle_words, counter_bits(total)))
+
+    def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = {set_id(s): s for s in shingle_sets(batch.column(0), shingle_words) if len(s)}
+        keys = [rarest(s, percent, levels.value) for s in sets.values()]
+        lengths = list(map(len, keys))
+        ids = np.repeat(np.array(list(sets), dtype=np.int64), lengths)
+        sizes = np.repeat(np.array(list(map(len, sets.values())), dtype=np.int32), lengths)
+        return dealt(np.concatenate([np.zeros(0, dtype=np.uint64), *keys]), [ids, sizes], buckets)
+
+    def meet(table: pa.Table) -> pa.Table:
+        return sharing_pairs(*(unpacked(table, c, kind) for c, kind in (
+            ("keys", np.uint64), ("c0", np.int64), ("c1", np.int32))), percent)
+
+    def filtered(keys: np.ndarray | None, members: np.ndarray | None = None,
+                 wanted: np.ndarray | None = None) -> DataFrame:
+        """Edges between candidates that share one of the keys; all pairs of members with a
+        wanted set, given filters."""
+        filters = context.broadcast((keys, members, wanted))
+
+        def deal_sets(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+            keys, members, _ = filters.value
+            sets = {set_id(s): s for s in shingle_sets(batch.column(0), shingle_words) if len(s)}
+            ids = np.array(list(sets), dtype=np.int64)
+            if members is not None:
+                ids = ids[is_needed(members, ids)]
+            ranked = [np.sort(by_level(sets[i], levels.value)) for i in ids.tolist()]
+            return deal_prefixes(ids, ranked, percent, buckets, keys) if ranked else None
+
+        def meet_sets(table: pa.Table) -> pa.Table:
+            return meet_prefixes(table, percent, filters.value[2])
+
+        return map_batches(docs.select(text), deal_sets, PREFIX_SCHEMA).groupBy(
+            "bucket").applyInArrow(meet_sets, "a long, b long")
+
+    rows = map_batches(docs.select(text), deal, "bucket long, keys binary, c0 binary, c1 binary")
+    found = saved(rows.groupBy("bucket").applyInArrow(meet, "a long, b long"))
+    edges = likely_edges(found.where("b is not null").distinct(), texts, percent)
+    shared = found.where("b is null").select(F.col("a").alias("node"))
+    if not shared.isEmpty():
+        edges = edges.unionByName(filtered(needed_sets(shared)))
+    families = saved(connected_components(edges))
+    needed = context.broadcast(needed_sets(families))
 
     def fetch(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = {set_id(s): s for s in shingle_sets(batch.column(0), shingle_words) if len(s)}
@@ -275,7 +307,8 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                            pa.binary())], names=["node", "rank", "values"])
 
     sets = map_batches(docs.select(text), fetch, "node long, rank struct<id:long>, values binary")
-    links = compare_in_blocks(sets, families, partial(link_family, percent=percent), outside_main_part)
+    links = compare_families(sets, families, percent, partial(link_family, percent=percent),
+                             outside_main_part, partial(filtered, None))
     parts = connected_components(links)
     texts = texts.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     first = texts.where("part is not null").groupBy("part").agg(F.min("key").alias("first"))

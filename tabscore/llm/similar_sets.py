@@ -188,52 +188,3 @@ def compare_families(sets: DataFrame, families: DataFrame, percent: int,
     values = large.select("node", "values")
     return links.unionByName(saved(similar_rows(
         pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b"), percent)))
-
-
-def compare_in_blocks(sets: DataFrame, families: DataFrame,
-                     compare: Callable[[np.ndarray, list[np.ndarray]], list[tuple[int, int]]],
-                     unsettled: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Exact links between the sets of each family: `a`, `b`.
-
-    `sets` has `node`, `rank` and `values` (packed hashes), one row or more for each
-    set; `families` has `node` and `component`. `compare` takes the ids and values of the sets of
-    one task, in the order of `rank`, and returns links.
-
-    A family of more than BLOCK_SETS sets is dealt out in blocks, which all get the same
-    SHARED_SETS or so too. That settles most sets of such a family. `unsettled` picks the
-    `node`s, from the family's members and the links so far, that may still have a link
-    that matters into another block. They are sent to all blocks, so that none is missed.
-    """
-    sizes = families.groupBy("component").agg(F.count("*").alias("size"))
-    families = families.join(sizes, "component").withColumn(
-        "blocks", F.ceil(F.col("size") / BLOCK_SETS).cast("int"))
-    one_each = sets.groupBy("node").agg(F.min("rank").alias("rank"),
-                                        F.first("values").alias("values"))
-    members = one_each.join(families, "node")
-
-    def run(table: pa.Table) -> pa.Table:
-        ranks = [[(x is not None, x) for x in r.values()] for r in table["rank"].to_pylist()]
-        order = sorted(range(len(ranks)), key=ranks.__getitem__)
-        values = table["values"].to_pylist()
-        links = compare(table["node"].to_numpy()[order],
-                        [np.frombuffer(values[i], dtype=np.uint64) for i in order])
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
-                         "b": pa.array([b for _, b in links], pa.int64())})
-
-    def linked(rows: DataFrame) -> DataFrame:
-        return saved(rows.groupBy("component", "block").applyInArrow(run, "a long, b long"))
-
-    if families.where("blocks > 1").isEmpty():
-        return linked(members.withColumn("block", F.lit(0)))
-    members = saved(members)
-    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    shared = F.pmod(F.xxhash64("node", F.lit("shared")), F.col("size")) < SHARED_SETS
-    links = linked(members.withColumn(
-        "block", F.explode(F.when(shared, everywhere).otherwise(own))))
-    large = members.where("blocks > 1")
-    rest = unsettled(large.select("node", "component"), links).select(
-        "node", F.lit(True).alias("open"))
-    again = large.join(rest, "node", "left").withColumn(
-        "block", F.explode(F.when(F.col("open"), everywhere).otherwise(own)))
-    return links.unionByName(linked(again))

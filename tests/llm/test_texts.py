@@ -82,6 +82,27 @@ def test_large_families_are_compared_in_blocks(docs, monkeypatch):
     assert sorted(near_duplicates.group_duplicates(docs).collect()) == sorted(whole)
 
 
+def test_a_passage_of_many_texts_makes_no_family(spark, monkeypatch):
+    # Each text is mostly its own, but all have the same rarest shingles.
+    monkeypatch.setattr(near_duplicates, "shingle_levels", lambda *_: np.zeros(1 << 22, dtype=np.uint8))
+    rng, families = random.Random(6), []
+    passage = " ".join(str(rng.random()) for _ in range(100))
+    rows = [(i, passage + "".join(f" {rng.random()}" for _ in range(100))) for i in range(200)]
+    rows += [(i + 200, text + " end") for i, text in rows[:50]]
+    compare = near_duplicates.compare_families
+    monkeypatch.setattr(near_duplicates, "compare_families",
+                        lambda *a: families.append(a[1]) or compare(*a))
+    found = near_duplicates.group_duplicates(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {
+        i: i % 200 for i in range(250)}
+    assert families[0].groupBy("component").count().agg(F.max("count")).first()[0] == 2
+
+
+def test_counters_grow_with_the_corpus():
+    assert near_duplicates.counter_bits(10**6) == 22
+    assert 5 * 10**9 / 2 ** near_duplicates.counter_bits(5 * 10**9) <= 64
+
+
 def repeated(texts: dict[int, str]) -> set[tuple[int, int]]:
     seen, out = [], set()
     for i, text in sorted(texts.items()):
