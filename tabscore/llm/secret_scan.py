@@ -36,12 +36,15 @@ class CharacterClass:
     entropy: float
 
 
-# The narrowest class that a candidate fits decides. Random strings of 20 characters
-# reach about 3.3 bits in hex and 4.1 in the wider classes; words stay below 3.6.
+# The narrowest class that a candidate fits decides. Of random strings of 20 characters, about
+# 19 in 20 reach their class's limit. Most long words stay below it, but a few compounds of
+# many different letters don't.
 CLASSES = (CharacterClass(r"[0-9]+", math.inf),
            CharacterClass(r"[0-9a-f]+|[0-9A-F]+", 3.0),
-           CharacterClass(r"[a-z]+|[A-Z]+|[A-Z]?[a-z]+", 3.95),
-           CharacterClass(r"[A-Za-z0-9+/_=-]+", 3.85))
+           CharacterClass(r"[a-z]+|[A-Z]+|[A-Z]?[a-z]+", 3.38),
+           CharacterClass(r"(?:[A-Z2-7]+|[a-z2-7]+)=*", 3.48),
+           CharacterClass(r"[a-z0-9]+|[A-Z0-9]+", 3.54),
+           CharacterClass(r"[A-Za-z0-9+/_=-]+", 3.78))
 
 # Harmless strings that look random: placeholders, UUIDs, paths, joined words.
 ALLOWED = (r"(?i).*(?:example|placeholder|changeme|dummy|xxxx)",

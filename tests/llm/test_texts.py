@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -207,6 +208,23 @@ def test_secrets():
         assert [any(a <= i < b for a, b in spans) for i in range(len(s))] == inside
 
 
+@pytest.mark.parametrize("alphabet, clean", [
+    ("0123456789abcdef", ["00000000000000001234", "deadbeefdeadbeefdead"]),
+    (string.ascii_lowercase, ["internationalization", "counterrevolutionaries", "keitstlichschenheiten",
+                              "Rechtsschutzversicherungen", "anticonstitutionnellement"]),
+    (string.ascii_uppercase + "234567", ["INTERNATIONALIZATION2", "SESSIONSTATISTICS2233"]),
+    (string.ascii_lowercase + string.digits, ["internationalization18", "statistics20192020199"]),
+    (string.ascii_letters + string.digits, ["getElementsByClassName2", "InternationalizationTest"])])
+def test_random_strings_of_every_alphabet_are_found(alphabet, clean):
+    # The strings are made up for the test.
+    scanner, rng = secret_scan.SecretScanner(), random.Random(7)
+    for length, share in ((20, 0.9), (40, 0.98)):
+        found = sum(bool(scanner.scan("".join(rng.choices(alphabet, k=length)))) for _ in range(1000))
+        assert found >= share * 1000
+    # This compound has as many different letters as a random string.
+    assert {w for w in clean if scanner.random_strings(w)} <= {"Rechtsschutzversicherungen"}
+
+
 def test_word_scores_match_counts_and_beat_them(docs):
     training = docs.where("doc_id % 5 != 1")
     found = {r["doc_id"]: r for r in hidden_markov.score_texts(docs, training).collect()}
