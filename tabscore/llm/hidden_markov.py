@@ -180,8 +180,12 @@ def train_states(docs: DataFrame, text: str) -> StateTables:
         return pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["classes"])
 
     texts = saved(map_batches(docs.select(text), classes, "classes binary"))
-    seeds = texts.orderBy(F.xxhash64("classes")).limit(SEED_TEXTS).collect()
-    tables = StateTables.start([np.frombuffer(r[0], dtype=np.uint16) for r in seeds])
+    # The states start from different texts, however many copies there are.
+    hashed = texts.withColumn("hash", F.xxhash64("classes"))
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(SEED_TEXTS)
+    seeds = hashed.join(F.broadcast(chosen), "hash").groupBy("hash").agg(
+        F.first("classes").alias("classes")).orderBy("hash").collect()
+    tables = StateTables.start([np.frombuffer(r["classes"], dtype=np.uint16) for r in seeds])
     columns = [f"s{i}" for i in range(STATES)]
 
     for _ in range(PASSES):

@@ -239,6 +239,14 @@ def test_word_scores_match_counts_and_beat_them(docs):
         assert found[i]["score"] < 0
 
 
+def test_states_start_from_different_texts(spark, monkeypatch):
+    start, seeds = hidden_markov.StateTables.start, []
+    monkeypatch.setattr(hidden_markov.StateTables, "start", lambda s: seeds.extend(s) or start(s))
+    rows = [(f"w{i} x{i * 7} y",) for i in range(20) for _ in range(600 if i < 3 else 1)]
+    hidden_markov.train_states(spark.createDataFrame(rows, "text string"), "text")
+    assert len(seeds) == len({s.tobytes() for s in seeds}) > 10
+
+
 def test_quality_counts(docs):
     for r in perplexity.judge_quality(docs).collect():
         text = collected(docs.where(F.col("doc_id") == r["doc_id"]))[r["doc_id"]] if (
