@@ -70,6 +70,17 @@ def run_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     return os.path.join(work_dir(spark, job, source), f"run-{uuid.uuid4().hex}")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Write `df` to a new table in the session's shared checkpoint folder and read it.
+
+    This cuts the lineage: later steps, and tasks repeated after the loss of an
+    executor, read the table instead of computing it again.
+    """
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write `df` to `path` (replacing it) and return the written table."""
     out = df.coalesce(partitions) if partitions else df
