@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tabscore.llm import byte_bpe, decontamination, line_dedup, near_duplicates, toxicity
 from tabscore.llm.queries import VOCABULARY
-from tabscore.llm.tables import saved
-from tabscore.session import read_table
+from tabscore.session import read_table, saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
