@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.llm import (byte_bpe, decontamination, hidden_markov, language_id, line_dedup,
-                          near_duplicates, perplexity, secret_scan, toxicity)
+                          near_duplicates, perplexity, resampling, secret_scan, source_audit,
+                          token_count, toxicity)
 from tabscore.session import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def remainder(key: str, parts: int) -> Column:
@@ -98,3 +100,25 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every document's bytes and tokens, and mark those over a context of 4,096 tokens.
+
+    The vocabulary is read from the folder that TOKENIZER_DIR names.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES), "rb") as model:
+        docs = read_table(spark, folder, "documents").select("doc_id", "text")
+        counted = token_count.count_tokens(docs, model.read())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the terms of every source with those of its language and its other sources."""
+    return source_audit.audit_sources(read_table(spark, folder, "documents"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a twentieth of the documents, those most like the benchmark's texts."""
+    return resampling.resample(read_table(spark, folder, "documents"),
+                               read_table(spark, folder, "benchmark"))
