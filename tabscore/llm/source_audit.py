@@ -1,8 +1,8 @@
 """Compares the sources of each language by the terms that their documents use.
 
 Texts are not split into terms one by one. Each text is cut at white space and its chunks
-are counted; a chunk that occurs anywhere in the corpus is then split into terms once, and
-its counts in every source follow by a join.
+are counted. All counts of a chunk meet in one row, where it is split into terms once for
+the whole corpus; the terms then take over its counts in every source.
 """
 
 from __future__ import annotations
@@ -31,44 +31,55 @@ CELLS = 1 << 20
 
 
 def count_chunks(docs: DataFrame) -> DataFrame:
-    """Occurrences of each chunk in each source, the documents that have it, and two of them."""
+    """One row for each chunk of the corpus, with its occurrences in each group.
+
+    `counts` lists, for each group that has the chunk, its occurrences there, the documents
+    that have it, and the first and last of these.
+    """
+    names = ["n", "docs", "first", "last"]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [Counter(text.as_py().split()) for text in batch.column("text")]
-            chunks = pa.array(chain.from_iterable(found), pa.binary()).cast(pa.string())
-            counts = pa.array(chain.from_iterable(f.values() for f in found), pa.int64())
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            pairs = pa.StructArray.from_arrays([chunks, counts], names=["chunk", "n"])
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("lang", "source", "id")),
-                 pa.ListArray.from_arrays(ends, pairs)],
-                names=["lang", "source", "id", "chunks"])
-
-    counted = docs.select("lang", "source", F.monotonically_increasing_id().alias("id"),
+            row = np.repeat(np.arange(len(found)), list(map(len, found)))
+            table = pa.table({
+                "chunk": pa.array(chain.from_iterable(found), pa.binary()),
+                "n": pa.array(chain.from_iterable(f.values() for f in found), pa.int64()),
+                "group": batch.column("group").take(row), "id": batch.column("id").take(row)})
+            sums = table.group_by(["chunk", "group"]).aggregate(
+                [("n", "sum"), ("id", "count"), ("id", "min"), ("id", "max")])
+            sums = sums.rename_columns(["chunk", "group", *names])
+            lists = sums.group_by("chunk").aggregate([(c, "list") for c in ("group", *names)])
+            lists = lists.rename_columns(["chunk", "group", *names])
+            yield from lists.set_column(
+                0, "chunk", lists["chunk"].cast(pa.string())).to_batches()
+
+    counted = docs.select("group", F.monotonically_increasing_id().alias("id"),
                           F.col("text").cast("binary").alias("text")).mapInArrow(
-        count, "lang string, source string, id long, chunks array<struct<chunk:string,n:long>>")
-    return counted.select("lang", "source", "id", F.inline("chunks")).groupBy(
-        "chunk", "lang", "source").agg(F.sum("n").alias("n"), F.count("*").alias("docs"),
-                                       F.min("id").alias("first"), F.max("id").alias("last"))
+        count, "chunk string, group array<int>, n array<long>, docs array<long>, "
+               "first array<long>, last array<long>")
+    # Dealt out by chunk alone, so that both groupings below need no other shuffle.
+    return counted.repartition("chunk").select(
+        "chunk", F.inline(F.arrays_zip("group", *names))).groupBy("chunk", "group").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"),
+        F.max("last").alias("last")).groupBy("chunk").agg(
+        F.collect_list(F.struct("group", *names)).alias("counts"))
 
 
 def count_terms(chunks: DataFrame) -> DataFrame:
-    """Occurrences of each term in each source, and its documents, exact up to LEAST_DOCUMENTS."""
+    """Occurrences of each term in each group, and its documents, exact up to LEAST_DOCUMENTS."""
     small = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
-    terms = chunks.select("chunk").distinct().select(
-        "chunk", F.regexp_extract_all(small, F.lit(TERM), 0).alias("terms"))
+    split = chunks.select(F.regexp_extract_all(small, F.lit(TERM), 0).alias("terms"), "counts")
     # A chunk of one or two documents names them all. Of two, the second adds no occurrences.
     named = F.expr("""case
         when docs = 1 then array(named_struct('n', n, 'id', first))
         when docs = 2 then array(named_struct('n', n, 'id', first),
                                  named_struct('n', 0L, 'id', last))
         else array(named_struct('n', n, 'id', cast(null as long))) end""")
-    found = chunks.join(terms.where(F.size("terms") > 0), "chunk").select(
-        "lang", "source", F.explode("terms").alias("term"), "docs", named.alias("named"))
-    return found.select("lang", "source", "term", "docs", F.inline("named")).groupBy(
-        "lang", "source", "term").agg(
-        F.sum("n").alias("n"),
-        F.greatest(F.count_distinct("id"), F.max("docs")).alias("docs"))
+    found = split.select(F.explode("terms").alias("term"), "counts").select(
+        "term", F.inline("counts")).select("group", "term", "docs", F.inline(named))
+    return found.groupBy("group", "term").agg(
+        F.sum("n").alias("n"), F.greatest(F.count_distinct("id"), F.max("docs")).alias("docs"))
 
 
 def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -77,66 +88,65 @@ def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
     return 1 + whole * 10_000 + left * 10_000 // total
 
 
-def compare_terms(terms: DataFrame, totals: dict[str, dict[str, int]]) -> DataFrame:
-    """Terms that a source uses more than its language, and partial sums for pairs of sources.
+def compare_terms(terms: DataFrame, totals: dict[str, dict[int, int]]) -> DataFrame:
+    """Terms that a group uses more than its language, and partial sums for pairs of groups.
 
-    `totals` holds, for each language and source, the occurrences of kept terms plus the
+    `totals` holds, for each language and group, the occurrences of kept terms plus the
     number of these terms.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {lang: np.zeros((len(s), len(s)), dtype=np.int64) for lang, s in totals.items()}
-        places = {lang: {s: i for i, s in enumerate(sources)} for lang, sources in totals.items()}
+        places = {group: i for groups in totals.values() for i, group in enumerate(groups)}
 
-        def rows(part: str, lang: str, sources: list[str], items: list[str],
+        def rows(group: np.ndarray, other: np.ndarray | None, terms: list[str] | None,
                  values: np.ndarray) -> pa.RecordBatch:
-            n = len(items)
+            n = len(group)
             return pa.RecordBatch.from_arrays(
-                [pa.array([part] * n, pa.string()), pa.array([lang] * n, pa.string()),
-                 pa.array(sources, pa.string()), pa.array(items, pa.string()),
-                 pa.array(values, pa.int64())], names=["part", "lang", "source", "item", "value"])
+                [pa.array(group, pa.int32()),
+                 pa.nulls(n, pa.int32()) if other is None else pa.array(other, pa.int32()),
+                 pa.nulls(n, pa.string()) if terms is None else pa.array(terms, pa.string()),
+                 pa.array(values, pa.int64())], names=["group", "other", "term", "value"])
 
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), dtype=object)
             for lang in set(langs):
-                sources = list(totals[lang])
-                total = np.array([totals[lang][s] for s in sources], dtype=np.int64)
+                groups = np.array(list(totals[lang]))
+                total = np.array(list(totals[lang].values()), dtype=np.int64)
                 own = batch.filter(pa.array(langs == lang))
-                for start in range(0, own.num_rows, max(1, CELLS // len(sources))):
-                    block = own.slice(start, max(1, CELLS // len(sources)))
-                    names = block.column("term").to_pylist()
-                    lists = block.column("counts")
-                    sizes = lists.value_lengths().to_numpy()
-                    row = np.repeat(np.arange(len(names)), sizes)
-                    column = [places[lang][s] for s in lists.flatten().field("source").to_pylist()]
-                    counts = np.zeros((len(names), len(sources)), dtype=np.int64)
+                for start in range(0, own.num_rows, max(1, CELLS // len(groups))):
+                    block = own.slice(start, max(1, CELLS // len(groups)))
+                    names, lists = block.column("term").to_pylist(), block.column("counts")
+                    row = np.repeat(np.arange(len(names)), lists.value_lengths().to_numpy())
+                    column = [places[g] for g in lists.flatten().field("group").to_pylist()]
+                    counts = np.zeros((len(names), len(groups)), dtype=np.int64)
                     counts[row, column] = lists.flatten().field("n").to_numpy()
                     p = shares(counts + 1, total)
-                    for i in range(len(sources)):
+                    for i in range(len(groups)):
                         q = p[:, i:i + 1]
                         sums[lang][:, i] += ((p - q) ** 2 // q).sum(axis=0)
-                    # The language has the occurrences of all sources, but each term only once.
+                    # The language has the occurrences of all groups, but each term only once.
                     whole = counts.sum(axis=1, keepdims=True)
                     kinds = block.column("kinds").to_numpy()[:, None]
-                    q = shares(whole + 1, total.sum() - (len(sources) - 1) * kinds)
+                    q = shares(whole + 1, total.sum() - (len(groups) - 1) * kinds)
                     at, of = np.nonzero((counts > 0) & (p > q))
-                    yield rows("term", lang, [sources[i] for i in of], [names[i] for i in at],
+                    yield rows(groups[of], None, [names[i] for i in at],
                                ((p - q) ** 2 // q)[at, of])
         for lang, found in sums.items():
-            sources, n = list(totals[lang]), len(totals[lang])
+            groups = np.array(list(totals[lang]))
             if found.any():
-                yield rows("pair", lang, [s for s in sources for _ in range(n)], sources * n,
+                yield rows(np.repeat(groups, len(groups)), np.tile(groups, len(groups)), None,
                            found.ravel())
 
-    return terms.mapInArrow(
-        compare, "part string, lang string, source string, item string, value long")
+    return terms.mapInArrow(compare, "group int, other int, term string, value long")
 
 
 def audit_sources(docs: DataFrame) -> DataFrame:
     """How far each source's use of terms is from that of its language and of other sources.
 
-    A term's share in a group is p = 1 + floor(10**9 * (n + 1) / (N + V)), with n occurrences
-    there, N of all kept terms there, and V kept terms in the language. The distance from
-    share q to share p is floor((p - q)**2 / q). Columns: lang, source, part, item, value, rank.
+    A group is a source within a language. A term's share in a group or language is
+    p = 1 + floor(10**9 * (n + 1) / (N + V)), with n occurrences there, N of all kept terms
+    there, and V kept terms in the language. The distance from share q to share p is
+    floor((p - q)**2 / q). Columns: lang, source, part, item, value, rank.
 
     - part `pair`: item is another source of the language, value the distance from its shares,
       summed over all kept terms.
@@ -147,34 +157,36 @@ def audit_sources(docs: DataFrame) -> DataFrame:
     repeated rows too. A source without terms still has its pairs, and an empty table gives
     an empty result. Other columns are not read.
     """
+    spark = docs.sparkSession
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    groups = docs.select("lang", "source").distinct()
-    counts = count_terms(saved(count_chunks(docs)))
-    kept = saved(counts.groupBy("lang", "term").agg(
-        F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
+    # One row for each source of a language; the result has one for each pair of them.
+    found = docs.select("lang", "source").distinct().collect()
+    groups = spark.createDataFrame([(i, *r) for i, r in enumerate(found)],
+                                   "group int, lang string, source string")
+    small = F.broadcast(groups)
+    counts = count_terms(count_chunks(docs.join(small, ["lang", "source"])))
+    kept = saved(counts.join(small, "group").groupBy("lang", "term").agg(
+        F.sum("docs").alias("docs"), F.collect_list(F.struct("group", "n")).alias("counts"))
         .where(F.col("docs") >= LEAST_DOCUMENTS))
     kinds = kept.groupBy("lang").agg(F.count("*").alias("kinds"))
-    used = kept.select("lang", F.inline("counts")).groupBy("lang", "source").agg(
-        F.sum("n").alias("n"))
-    # One row for each source of a language; the result has one for each pair of them.
-    groups = saved(groups.join(used, ["lang", "source"], "left").join(kinds, "lang", "left").select(
-        "lang", "source", F.coalesce(F.col("n"), F.lit(0)).alias("n"),
-        F.coalesce("kinds", F.lit(0)).alias("kinds")))
-    totals: dict[str, dict[str, int]] = {}
-    for r in groups.collect():
-        totals.setdefault(r["lang"], {})[r["source"]] = r["n"] + r["kinds"]
+    used = dict(kept.select(F.inline("counts")).groupBy("group").agg(F.sum("n")).collect())
+    terms_in = dict(kinds.collect())
+    totals: dict[str, dict[int, int]] = {}
+    for i, (lang, _) in enumerate(found):
+        totals.setdefault(lang, {})[i] = used.get(i, 0) + terms_in.get(lang, 0)
 
     terms = kept.join(F.broadcast(kinds), "lang").select("lang", "term", "counts", "kinds")
-    found = saved(compare_terms(terms, totals))
-    sums = found.where("part = 'pair'").groupBy("lang", "source", "item").agg(
+    compared = saved(compare_terms(terms, totals))
+    sums = compared.where("term is null").groupBy("group", "other").agg(
         F.sum("value").alias("value"))
-    others = groups.select("lang", F.col("source").alias("item"))
-    pairs = groups.select("lang", "source").join(others, "lang").where("source != item").join(
-        sums, ["lang", "source", "item"], "left").select(
+    others = groups.select(F.col("group").alias("other"), "lang", F.col("source").alias("item"))
+    pairs = groups.join(others, "lang").where("group != other").join(
+        sums, ["group", "other"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item",
         F.coalesce("value", F.lit(0)).alias("value"))
     place = F.row_number().over(Window.partitionBy("lang", "source").orderBy(
         F.desc("value"), "item"))
-    listed = found.where("part = 'term'").select("lang", "source", "part", "item", "value")
+    listed = compared.where("term is not null").join(small, "group").select(
+        "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
     return pairs.withColumn("rank", place).unionByName(
         listed.withColumn("rank", place).where(F.col("rank") <= LISTED_TERMS))
