@@ -22,8 +22,9 @@ from sentencepiece import SentencePieceProcessor
 
 from tabscore.session import saved
 
-# Pre-tokens sent to every task: at most so many, each of at most so many characters.
-FREQUENT = 100_000
+# A pre-token with at least this part of all occurrences is sent to every task, unless it is
+# too long. There can't be more than FREQUENT of them.
+FREQUENT = 500_000
 FREQUENT_LENGTH = 32
 # Distinct pre-tokens counted in a task before they are passed on.
 COUNTED_TOGETHER = 500_000
@@ -103,9 +104,9 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text",
     distinct = filled.mapInArrow(frequencies, "part string, n long").groupBy("part").agg(
         F.sum("n").alias("n"))
     known = saved(distinct.mapInArrow(sizes, "part string, n long, tokens long"))
-    top = known.where(F.length("part") <= FREQUENT_LENGTH).orderBy(F.desc("n"), "part")
-    frequent = spark.sparkContext.broadcast(
-        {r["part"]: r["tokens"] for r in top.limit(FREQUENT).collect()})
+    total = known.agg(F.sum("n")).first()[0] or 0
+    top = known.where((F.col("n") >= total / FREQUENT) & (F.length("part") <= FREQUENT_LENGTH))
+    frequent = spark.sparkContext.broadcast(dict(top.select("part", "tokens").collect()))
 
     rest = T.ArrayType(T.StructType().add("part", T.StringType()).add("n", T.LongType()))
     others = [c for c in docs.columns if c.lower() not in (text.lower(), n_bytes, n_tokens)]
