@@ -5,11 +5,10 @@ All token cells of all selected columns, the label included, share one
 dictionary that numbers the distinct tokens 1..N in code-point order; 0.0 is
 reserved for tokens a dictionary lacks.
 
-The distinct tokens are found by a distributed aggregate; at most
-`CATEGORY_LIMIT` of them are accepted (the stored model carries the whole map,
-so a column with more values is an identifier, not a category). Lookups use a
-map literal inside generated code when the dictionary is small, and a
-broadcast equi-join per token column otherwise.
+The distinct tokens are found and numbered in Spark, however many there are.
+Lookups use a map literal inside generated code when the dictionary is small,
+and an equi-join per token column otherwise, which Spark broadcasts if the
+dictionary's size allows.
 """
 
 from __future__ import annotations
@@ -17,26 +16,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.cells import NUMBER_PATTERN, cell_token, strip_control
-from tabscore.session import BROADCAST_ROW_LIMIT
-
-# Largest dictionary accepted; a column with more distinct tokens is an ID, not a category.
-CATEGORY_LIMIT = 100_000
+from tabscore.operators.numbering import number_rows
+from tabscore.session import saved
 
 # Largest dictionary applied as a map literal (map lookups scan their keys).
 MAP_LOOKUP_LIMIT = 512
 
 
-class TooManyCategories(ValueError):
-    """The selected columns hold more distinct tokens than a dictionary may."""
-
-
 @dataclass
 class Dictionary:
-    """A category dictionary: the table, and its entries when they were collected."""
+    """A category dictionary: the table, and its entries if there are few."""
     table: DataFrame
     entries: Mapping[str, float] | None = None
 
@@ -97,36 +90,35 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return token_cells(df, columns).groupBy("token").agg(F.count(F.lit(1)).alias("cells"))
 
 
-def number_tokens(spark: SparkSession, tokens: DataFrame,
-                  limit: int = CATEGORY_LIMIT) -> Dictionary:
+def number_tokens(tokens: DataFrame) -> Dictionary:
     """Codes 1.0..N for the distinct tokens of `tokens`, ascending by code point.
 
-    The distinct tokens are aggregated in parallel and at most limit + 1 of them
-    reach the driver, where the bounded list is sorted and numbered (Python's
-    string order is code-point order, as is Spark's binary string order).
+    A list short enough for a map literal is numbered on the driver (Python's string
+    order is code-point order, as is Spark's binary string order), a longer one over
+    range partitions.
     """
-    found = tokens.select("token").distinct().limit(limit + 1).collect()
-    if len(found) > limit:
-        raise TooManyCategories(f"more than {limit} distinct tokens")
-    ordered = sorted(r["token"] for r in found)
-    entries = {t: float(i) for i, t in enumerate(ordered, start=1)}
-    table = spark.createDataFrame(list(entries.items()), "token string, code double")
+    found = saved(tokens.select("token").distinct())
+    few = found.limit(MAP_LOOKUP_LIMIT + 1).collect()
+    if len(few) > MAP_LOOKUP_LIMIT:
+        numbered = number_rows(found, "token", name="code")
+        return Dictionary(numbered.select("token", F.col("code").cast("double").alias("code")))
+    entries = {t: float(i) for i, t in enumerate(sorted(r["token"] for r in few), start=1)}
+    table = tokens.sparkSession.createDataFrame(list(entries.items()), "token string, code double")
     return Dictionary(table, entries)
 
 
-def category_dictionary(df: DataFrame, columns: Sequence[str],
-                        limit: int = CATEGORY_LIMIT) -> Dictionary:
+def category_dictionary(df: DataFrame, columns: Sequence[str]) -> Dictionary:
     """The shared dictionary (token, code) of the token cells of `columns`."""
-    return number_tokens(df.sparkSession, token_cells(df, columns), limit)
+    return number_tokens(token_cells(df, columns))
 
 
-def lookup_codes(df: DataFrame, tokens: Mapping[str, Column], dictionary: Dictionary | DataFrame,
-                 broadcast: bool | None = None) -> DataFrame:
+def lookup_codes(df: DataFrame, tokens: Mapping[str, Column],
+                 dictionary: Dictionary | DataFrame) -> DataFrame:
     """Add one code column per entry of `tokens` (name -> token expression).
 
     A missing or null token gives a null code. Small collected dictionaries are
     applied as a map literal; otherwise each lookup is a left equi-join with the
-    dictionary table, broadcast when its checked size allows.
+    dictionary table.
     """
     if isinstance(dictionary, DataFrame):
         dictionary = Dictionary(dictionary)
@@ -135,19 +127,15 @@ def lookup_codes(df: DataFrame, tokens: Mapping[str, Column], dictionary: Dictio
         return df.select("*", *[F.try_element_at(as_map, tok).alias(name)
                                 for name, tok in tokens.items()])
     table = dictionary.table
-    if broadcast is None:
-        broadcast = table.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     out = df.select("*", *[tok.alias(f"__tok_{name}") for name, tok in tokens.items()])
     for name in tokens:
         side = table.select(F.col("token").alias(f"__dt_{name}"), F.col("code").alias(name))
-        if broadcast:
-            side = F.broadcast(side)
         out = out.join(side, F.col(f"__tok_{name}") == F.col(f"__dt_{name}"), "left")
     return out.drop(*[f"__tok_{n}" for n in tokens], *[f"__dt_{n}" for n in tokens])
 
 
 def encode_cells(df: DataFrame, columns: Sequence[str], dictionary: Dictionary | DataFrame,
-                 broadcast: bool | None = None, prefix: str = "__x_") -> DataFrame:
+                 prefix: str = "__x_") -> DataFrame:
     """Add `<prefix><column>` doubles: the cell's number, else its code, else 0.0.
 
     Each cell is stripped and pattern-checked once (separate projections keep
@@ -161,18 +149,18 @@ def encode_cells(df: DataFrame, columns: Sequence[str], dictionary: Dictionary |
     out = out.select("*", *[F.when(F.col(s[c]).rlike(NUMBER_PATTERN),
                                    F.col(s[c]).try_cast("double")).alias(n[c]) for c in columns])
     out = lookup_codes(out, {k[c]: F.when(F.col(n[c]).isNull(), F.col(s[c])) for c in columns},
-                       dictionary, broadcast)
+                       dictionary)
     out = out.select("*", *[F.coalesce(F.col(n[c]), F.col(k[c]), F.lit(0.0)).alias(f"{prefix}{c}")
                             for c in columns])
     return out.drop(*s.values(), *n.values(), *k.values())
 
 
 def labeled_vectors(df: DataFrame, features: Sequence[str], label: str,
-                    dictionary: Dictionary | DataFrame, keys: Sequence[str] = ("record_id",),
-                    broadcast: bool | None = None) -> DataFrame:
+                    dictionary: Dictionary | DataFrame,
+                    keys: Sequence[str] = ("record_id",)) -> DataFrame:
     """keys, label double, features array<double>, encoded with `dictionary`."""
     cols = [*features, label]
-    enc = encode_cells(df.select(*keys, *cols), cols, dictionary, broadcast)
+    enc = encode_cells(df.select(*keys, *cols), cols, dictionary)
     return enc.select(*keys, F.col(f"__x_{label}").alias("label"),
                       F.array(*[F.col(f"__x_{c}") for c in features]).alias("features"))
 
@@ -189,12 +177,3 @@ def finite(c: Column) -> Column:
 
 def all_finite(arr: Column) -> Column:
     return F.forall(arr, lambda x: finite(x))
-
-
-def encode_array(items: Column, dictionary_map: Column) -> Column:
-    """Encode an array of raw cells with a (small) dictionary map: number, else code, else 0.0."""
-    def one(x: Column) -> Column:
-        s = F.coalesce(strip_control(x), F.lit(""))
-        num = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-        return F.coalesce(num, F.try_element_at(dictionary_map, s), F.lit(0.0))
-    return F.transform(items, one)

@@ -6,10 +6,13 @@ its value; a string cell is stripped of edge control characters (null becomes
 category dictionary, and 0.0 when the dictionary lacks it. A null double is
 the token ''.
 
-Several models are applied in one pass: their dictionaries are pivoted into
-one table (token -> code per model) that is joined once per string column,
-broadcast when its checked size allows. Margins are unrolled sums of literals
-times columns, so scoring stays inside generated code.
+There are two ways to score:
+
+- `add_margins` applies a few chosen models to every row. Their weights become
+  literals, so scoring stays inside generated code.
+- `score_with` gives each row the model that it names. Weights and dictionaries
+  are tables that are joined, so any number of models can be in use, and the
+  plan grows with the number of input columns only.
 """
 
 from __future__ import annotations
@@ -22,13 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabscore.functions.cells import NUMBER_PATTERN, strip_control
-from tabscore.operators.encoding import MAP_LOOKUP_LIMIT, map_literal
-from tabscore.operators.training import CLASSIFIERS
+from tabscore.operators.encoding import MAP_LOOKUP_LIMIT, finite, map_literal
 from tabscore.session import BROADCAST_ROW_LIMIT
 
-# Largest number of models applied in one pass.
-MODEL_LIMIT = 1_000
-
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -41,13 +40,9 @@ class ModelSpec:
     feature_names: tuple[str, ...] | None
     categories: Mapping[str, float] | None = field(default=None, compare=False, hash=False)
 
-    @property
-    def usable(self) -> bool:
-        return self.feature_names is not None and self.model_type is not None
-
 
 def collect_specs(models: DataFrame) -> list[ModelSpec]:
-    """ModelSpecs of the parsed model rows in `models` (checked to be few).
+    """ModelSpecs of the parsed model rows in `models`, which the caller chose by name.
 
     A dictionary of at most MAP_LOOKUP_LIMIT entries travels with its spec and
     is applied as a map literal; larger ones stay in Spark and are joined.
@@ -55,9 +50,7 @@ def collect_specs(models: DataFrame) -> list[ModelSpec]:
     rows = models.select(
         "model_name", "model_id", "model_type", "intercept", "weights", "feature_names",
         F.when(F.size("categories") <= MAP_LOOKUP_LIMIT, F.col("categories")).alias("small_map")
-    ).limit(MODEL_LIMIT + 1).collect()
-    if len(rows) > MODEL_LIMIT:
-        raise ValueError(f"more than {MODEL_LIMIT} models in one pass")
+    ).collect()
     return [ModelSpec(r["model_name"], int(r["model_id"]), r["model_type"], float(r["intercept"]),
                       tuple(float(w) for w in r["weights"]),
                       tuple(r["feature_names"]) if r["feature_names"] is not None else None,
@@ -80,11 +73,6 @@ def _num_tok(df: DataFrame, column: str) -> tuple[Column, Column]:
     return c.cast("double"), F.when(c.isNull(), F.lit(""))
 
 
-def bindable(spec: ModelSpec, columns: Sequence[str]) -> bool:
-    """A model can score a table when it has a type and all its features are columns."""
-    return spec.usable and all(f in columns for f in spec.feature_names)
-
-
 def add_margins(df: DataFrame, specs: Sequence[ModelSpec], entries: DataFrame,
                 prefix: str = "__m") -> DataFrame:
     """Add `<prefix><i>` (margin of specs[i]) and `<prefix>x<i>_<j>` (encoded inputs)."""
@@ -153,10 +141,6 @@ def prediction(model_type: str | Column, margin: Column) -> Column:
              .when(model_type == "svm", svm).otherwise(margin))
 
 
-def internal_columns(df: DataFrame, prefix: str = "__m") -> list[str]:
-    return [c for c in df.columns if c.startswith(prefix)]
-
-
 def score_one(df: DataFrame, spec: ModelSpec, entries: DataFrame) -> DataFrame:
     """Add margin, probability and prediction of one model."""
     out = add_margins(df, [spec], entries)
@@ -171,19 +155,70 @@ def features_array(spec_index: int, n: int, prefix: str = "__m") -> Column:
     return F.array(*[F.col(f"{prefix}x{spec_index}_{j}") for j in range(n)])
 
 
-def score_by_name(df: DataFrame, specs: Sequence[ModelSpec], entries: DataFrame,
-                  key: str = "model_name") -> DataFrame:
-    """Add margin and prediction with the model each row names in `key`."""
-    out = add_margins(df, specs, entries)
-    margin = F.lit(None).cast("double")
-    mtype = F.lit(None).cast("string")
-    for i, s in enumerate(specs):
-        hit = F.col(key) == F.lit(s.name if key == "model_name" else s.model_id)
-        margin = F.when(hit, F.col(f"__m{i}")).otherwise(margin)
-        mtype = F.when(hit, F.lit(s.model_type)).otherwise(mtype)
-    return (out.withColumn("margin", margin).withColumn("__type", mtype)
-               .withColumn("prediction", prediction(F.col("__type"), F.col("margin"))))
+@dataclass(frozen=True)
+class BoundModels:
+    """Models that can score one kind of table, as tables of their own.
+
+    `weights` has a row for each model: model_id, model_name, model_type, intercept,
+    label_name, the code of an empty cell, and `per_column`, one weight for each of
+    `columns`, null where the model doesn't use it.
+    """
+    columns: list[str]
+    weights: DataFrame
+    entries: DataFrame
 
 
-def is_classifier(model_type: str | None) -> bool:
-    return model_type in CLASSIFIERS
+def bind_models(models: DataFrame, columns: Sequence[str]) -> BoundModels:
+    """The parsed `models` that have a type and whose features are all among `columns`.
+
+    A feature named twice counts with the sum of its weights.
+    """
+    features = F.col("feature_names")
+    usable = models.where(F.col("model_type").isNotNull() & features.isNotNull()
+                          & F.forall(features, lambda f: f.isin(*columns)))
+    used = {r[0] for r in usable.select(F.explode(features)).distinct().collect()}
+    named = F.arrays_zip(features.alias("name"), F.col("weights").alias("weight"))
+
+    def weight(column: str) -> Column:
+        own = F.filter(named, lambda p: p["name"] == column)
+        return F.when(F.size(own) > 0,
+                      F.aggregate(own, F.lit(0.0), lambda total, p: total + p["weight"]))
+
+    chosen = [c for c in columns if c in used]
+    weights = usable.select(
+        "model_id", "model_name", "model_type", "intercept", "label_name",
+        F.try_element_at("categories", F.lit("")).alias("empty_code"),
+        F.array(*map(weight, chosen)).cast("array<double>").alias("per_column"))
+    return BoundModels(chosen, weights, dictionary_entries(usable))
+
+
+def score_with(df: DataFrame, models: BoundModels, key: str = "model_name") -> DataFrame:
+    """Score each row with the model whose `key` it carries; rows without one are left out.
+
+    Adds model_id (if `key` isn't), model_type, label_name, margin, prediction, `complete`
+    (all used inputs are finite) and `unseen` (an input is a token that the dictionary lacks).
+    """
+    cells = [_num_tok(df, c) for c in models.columns]
+    typed = df.select(F.struct("*").alias("row"), F.col(key).alias("wanted"),
+                      *[number.alias(f"n{i}") for i, (number, _) in enumerate(cells)],
+                      *[token.alias(f"t{i}") for i, (_, token) in enumerate(cells)])
+    out = typed.join(models.weights.select(F.col(key).alias("named"), F.struct("*").alias("model")),
+                     F.col("wanted") == F.col("named"))
+    total, complete, unseen = F.col("model.intercept"), F.lit(True), F.lit(False)
+    for i, c in enumerate(models.columns):
+        code = F.col("model.empty_code")
+        if isinstance(df.schema[c].dataType, T.StringType):
+            side = models.entries.select(F.col("model_id").alias(f"m{i}"),
+                                         F.col("token").alias(f"k{i}"), F.col("code").alias(f"c{i}"))
+            out = out.join(side, (F.col("model.model_id") == F.col(f"m{i}"))
+                           & (F.col(f"t{i}") == F.col(f"k{i}")), "left")
+            code = F.col(f"c{i}")
+        weight, number = F.col("model.per_column")[i], F.col(f"n{i}")
+        x = F.coalesce(number, code, F.lit(0.0))
+        total = total + F.coalesce(weight * x, F.lit(0.0))
+        complete = complete & (weight.isNull() | finite(x))
+        unseen = unseen | (weight.isNotNull() & number.isNull() & code.isNull())
+    added = [F.col(f"model.{c}") for c in ("model_id", "model_type", "label_name") if c != key]
+    scored = out.select("row.*", *added, total.alias("margin"), complete.alias("complete"),
+                        unseen.alias("unseen"))
+    return scored.withColumn("prediction", prediction(F.col("model_type"), F.col("margin")))

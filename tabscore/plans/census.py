@@ -66,8 +66,9 @@ def category_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def save_dictionary(dictionary: E.Dictionary, path: str) -> E.Dictionary:
-    """Write a dictionary as a one-file table and continue from the written copy."""
-    return E.Dictionary(write_parquet(dictionary.table, path, partitions=1), dictionary.entries)
+    """Write a dictionary, a small one as one file, and continue from the written copy."""
+    parts = None if dictionary.entries is None else 1
+    return E.Dictionary(write_parquet(dictionary.table, path, parts), dictionary.entries)
 
 
 def build_income_dictionary(spark: SparkSession, base: str, census: DataFrame | None = None,

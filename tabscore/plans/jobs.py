@@ -155,7 +155,7 @@ def train_from_job_specs(spark: SparkSession, base: str) -> DataFrame:
                           key=job_key(job.settings["data.filename"]))
             name = os.path.basename(job.settings["model.filename"].rstrip("/"))
             write_model(spark, model_record(name, ts, job.params, w, threshold=job.threshold),
-                        os.path.join(out_dir, "models", job.settings["model.filename"]))
+                        ts.dictionary.table, os.path.join(out_dir, "models", job.settings["model.filename"]))
             results.append((job.job_id, job.job_name, "trained", job.model_type, job.label,
                             job.features, ts.rows.count()))
         except (ValueError, ArithmeticError, PySparkException) as error:

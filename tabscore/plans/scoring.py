@@ -11,14 +11,14 @@ from tabscore.functions.cells import strip_control
 from tabscore.operators.documents import CURRENT_COLUMNS, version_intervals
 from tabscore.operators.ranking import top_k_per_group
 from tabscore.operators.scoring import (
-    ModelSpec,
+    BoundModels,
     add_margins,
-    bindable,
+    bind_models,
     collect_specs,
     dictionary_entries,
     prediction,
-    score_by_name,
     score_one,
+    score_with,
 )
 from tabscore.plans.documents import INCOME_MODEL, changes, current_docs, model_by_name
 from tabscore.plans.models import judged_models
@@ -100,23 +100,18 @@ def rank_by_score(spark: SparkSession, base: str) -> DataFrame:
                                            "doc_id", "margin")))
 
 
-def usable_specs(judged: DataFrame, columns: list[str]) -> tuple[list[ModelSpec], DataFrame]:
-    """Current models with a type and feature names that are all columns of the table."""
-    cur = judged.where(F.col("current"))
-    specs = [s for s in collect_specs(cur) if bindable(s, columns)]
-    return specs, dictionary_entries(cur)
+def current_bound(judged: DataFrame, columns: list[str]) -> BoundModels:
+    """Current models with a type and feature names that are all among `columns`."""
+    return bind_models(judged.where(F.col("current")), columns)
 
 
 def score_all_models(spark: SparkSession, base: str) -> DataFrame:
     """Every current document under every usable current model."""
-    docs = current_docs(spark, base)
-    specs, entries = usable_specs(judged_models(spark, base), docs.columns)
-    out = add_margins(docs, specs, entries)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(s.name).alias("model_name"), F.col(f"__m{i}").alias("margin"),
-                 prediction(s.model_type, F.col(f"__m{i}")).alias("prediction"))
-        for i, s in enumerate(specs)])).alias("r")
-    return out.select("doc_id", rows).select("doc_id", "r.*")
+    models = current_bound(judged_models(spark, base), CURRENT_COLUMNS)
+    docs = current_docs(spark, base, models.columns)
+    # The result itself has a row for each pair.
+    pairs = docs.crossJoin(models.weights.select("model_name"))
+    return score_with(pairs, models).select("doc_id", "model_name", "margin", "prediction")
 
 
 def canary_comparison(spark: SparkSession, base: str) -> DataFrame:
@@ -173,18 +168,17 @@ def classify(reqs: DataFrame, docs: DataFrame, judged: DataFrame,
     return joined.withColumn("reason", reason)
 
 
-def classify_requests(spark: SparkSession, base: str
-                      ) -> tuple[DataFrame, list[ModelSpec], DataFrame]:
+def classify_requests(spark: SparkSession, base: str) -> tuple[DataFrame, BoundModels]:
     """Logged requests classified against the current models and documents."""
     judged = judged_models(spark, base)
-    specs, entries = usable_specs(judged, CURRENT_COLUMNS)
-    docs = current_docs(spark, base, sorted({f for s in specs for f in s.feature_names}))
+    models = current_bound(judged, CURRENT_COLUMNS)
+    docs = current_docs(spark, base, models.columns)
     return (classify(read_table(spark, base, "score_requests"), docs, judged, CURRENT_COLUMNS),
-            specs, entries)
+            models)
 
 
-def score_requests_table(joined: DataFrame, specs: list[ModelSpec], entries: DataFrame) -> DataFrame:
-    scored = score_by_name(joined.where(F.col("reason").isNull()), specs, entries)
+def score_requests_table(joined: DataFrame, models: BoundModels) -> DataFrame:
+    scored = score_with(joined.where(F.col("reason").isNull()), models)
     return scored.select("request_id", "model_name", "doc_id", "margin", "prediction")
 
 
@@ -193,14 +187,14 @@ def score_saved_model(spark: SparkSession, base: str) -> DataFrame:
 
     Scores and the quarantined requests (with their reason) are written as tables.
     """
-    joined, specs, entries = classify_requests(spark, base)
+    joined, models = classify_requests(spark, base)
     out_dir = run_dir(spark, "score_saved_model", base)
     joined = joined.persist()
     try:
         (joined.where(F.col("reason").isNotNull())
                .select("request_id", "model_name", "doc_id", "reason")
                .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine")))
-        score_requests_table(joined, specs, entries).write.mode("overwrite") \
+        score_requests_table(joined, models).write.mode("overwrite") \
             .parquet(os.path.join(out_dir, "scores"))
     finally:
         joined.unpersist()
@@ -216,33 +210,24 @@ def unseen_token_rate_by_model_day(spark: SparkSession, base: str) -> DataFrame:
     was not trained on. The grouped counts are combined map-side, so a model
     named by most requests does not load one task.
     """
-    joined, specs, entries = classify_requests(spark, base)
-    out = add_margins(joined.where(F.col("reason").isNull()), specs, entries, prefix="__u")
-    used = sorted({f for s in specs for f in s.feature_names})
-    slot = {c: k for k, c in enumerate(used)}
-    unseen = F.lit(False)
-    for i, spec in enumerate(specs):
-        miss = F.lit(False)
-        for f in sorted(set(spec.feature_names)):
-            k = slot[f]
-            miss = miss | (F.col(f"__utok{k}").isNotNull() & F.col(f"__uc{k}_{i}").isNull())
-        unseen = F.when(F.col("model_name") == F.lit(spec.name), miss).otherwise(unseen)
-    counts = (out.groupBy(utc_day(F.col("event_time")).alias("day"), "model_name")
-                 .agg(F.count(F.lit(1)).alias("scored"), F.count_if(unseen).alias("with_unseen")))
+    joined, models = classify_requests(spark, base)
+    scored = score_with(joined.where(F.col("reason").isNull()), models)
+    counts = (scored.groupBy(utc_day(F.col("event_time")).alias("day"), "model_name")
+                    .agg(F.count(F.lit(1)).alias("scored"), F.count_if("unseen").alias("with_unseen")))
     return counts.select("day", "model_name", "scored", "with_unseen",
                          (F.col("with_unseen") / F.col("scored")).alias("unseen_share"))
 
 
 def unscorable_requests(spark: SparkSession, base: str) -> DataFrame:
     """Requests that cannot be scored, with the first reason that applies."""
-    joined, _, _ = classify_requests(spark, base)
+    joined, _ = classify_requests(spark, base)
     return joined.where(F.col("reason").isNotNull()).select("request_id", "model_name", "doc_id", "reason")
 
 
 def search_rerank(spark: SparkSession, base: str) -> DataFrame:
     """Each query's candidates ranked by the margin of the model named; the best ten kept."""
-    joined, specs, entries = classify_requests(spark, base)
-    scored = score_by_name(joined.where(F.col("reason").isNull()), specs, entries)
+    joined, models = classify_requests(spark, base)
+    scored = score_with(joined.where(F.col("reason").isNull()), models)
     cands = scored.select("query_id", "model_name", "doc_id", "margin").distinct()
     ranked = top_k_per_group(cands, ["query_id", "model_name"],
                              [F.col("margin").desc(), F.col("doc_id")], TOP_PER_QUERY, "doc_id")
@@ -278,9 +263,6 @@ def point_in_time_scoring(spark: SparkSession, base: str) -> DataFrame:
     with_model = with_doc.join(models, (with_doc.model_name == models.model_name)
                                & _in_interval(with_doc.event_time, models.valid_from, models.valid_to)) \
         .drop(models.model_name)
-    acc = judged.where(F.col("status") == "accepted")
-    specs = [s for s in collect_specs(acc) if bindable(s, DOC_COLUMNS)]
-    ids = [s.model_id for s in specs]
-    usable = with_model.where(F.col("model_id").isin(ids))
-    scored = score_by_name(usable, specs, dictionary_entries(acc), key="model_id")
+    accepted = judged.where(F.col("status") == "accepted")
+    scored = score_with(with_model, bind_models(accepted, DOC_COLUMNS), key="model_id")
     return scored.select("request_id", "doc_version", "model_id", "margin", "prediction")

@@ -87,7 +87,7 @@ def encode_vectors(data: DataFrame, features: Sequence[str], label: str,
     """keys, label, features and `__label_num` (the label cell read as a number)."""
     cols = [*features, label]
     enc = E.encode_cells(data.select(*keys, *cols, *[c for c in carry if c not in cols]),
-                         cols, dictionary, broadcast=True)
+                         cols, dictionary)
     return enc.select(*keys, F.col(f"__x_{label}").alias("label"),
                       F.array(*[F.col(f"__x_{c}") for c in features]).alias("features"),
                       cell_number(label).alias("__label_num"),
@@ -148,12 +148,11 @@ def weights_frame(spark: SparkSession, features: Sequence[str], weights: Sequenc
 
 def model_record(name: str, ts: TrainingSet, params: TrainParams, weights: Sequence[float],
                  intercept: float = 0.0, threshold: float = 0.5) -> dict:
-    """The stored-model fields of a trained model; the dictionary is bounded by its limit."""
-    categories = dict(ts.dictionary.entries or {})
+    """The stored-model fields of a trained model, without its dictionary."""
     classifier = params.model_type in ("logistic-regression", "svm")
     return {
         "modelName": name, "numFeatures": len(weights), "intercept": float(intercept),
-        "weights": [float(w) for w in weights], "categoriesMap": categories,
+        "weights": [float(w) for w in weights],
         "binThreshold": float(threshold), "numClasses": 2 if classifier else 0,
         "modelType": params.model_type, "featureNames": list(ts.features),
         "labelName": ts.label,
@@ -169,7 +168,7 @@ def _train_and_save(spark: SparkSession, base: str, ts: TrainingSet, params: Tra
     key = F.col(ts.keys[0]) if len(ts.keys) == 1 else F.concat_ws(":", *ts.keys)
     w = train_sgd(ts.rows, len(ts.features), params, key=key)
     path = model_path(spark, base, name)
-    write_model(spark, model_record(name, ts, params, w), path)
+    write_model(spark, model_record(name, ts, params, w), ts.dictionary.table, path)
     return w, path
 
 

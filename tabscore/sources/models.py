@@ -103,17 +103,19 @@ MODEL_READ_COLUMNS = ["model_id", "model_name", "saved_at", "status", "model_typ
                       "feature_names", "current"]
 
 
-def model_to_row(spark: SparkSession, model: dict) -> DataFrame:
-    """One-row DataFrame in the stored model layout from a dict of its fields."""
-    return spark.createDataFrame([tuple(model.get(f.name) for f in MODEL_SCHEMA.fields)],
-                                 MODEL_SCHEMA)
+def write_model(spark: SparkSession, model: dict, dictionary: DataFrame, path: str) -> None:
+    """Write one JSON object holding the model to `path`, replacing any old file.
 
-
-def write_model(spark: SparkSession, model: dict, path: str) -> None:
-    """Write one JSON object holding the model to `path`, replacing any old file."""
+    `dictionary` has the columns token and code. It becomes the object's categoriesMap
+    inside Spark; since a model is one object, one task writes all of it.
+    """
     if not model.get("weights"):
         raise ValueError("an untrained model is not written")
-    model_to_row(spark, model).coalesce(1).write.mode("overwrite").json(path)
+    others = [f for f in MODEL_SCHEMA.fields if f.name != "categoriesMap"]
+    row = spark.createDataFrame([tuple(model.get(f.name) for f in others)], T.StructType(others))
+    entries = F.array_sort(F.collect_list(F.struct("token", "code")))
+    whole = row.crossJoin(dictionary.agg(F.map_from_entries(entries).alias("categoriesMap")))
+    whole.select(*MODEL_SCHEMA.names).coalesce(1).write.mode("overwrite").json(path)
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.operators.documents import CURRENT_COLUMNS
-from tabscore.operators.scoring import add_margins, prediction
+from tabscore.operators.scoring import score_with
 from tabscore.operators.training import CLASSIFIERS
 from tabscore.plans.documents import current_docs
 from tabscore.plans.models import judged_models
-from tabscore.plans.scoring import classify, score_requests_table, usable_specs
+from tabscore.plans.scoring import classify, current_bound, score_requests_table
 from tabscore.plans.traffic import model_label
 from tabscore.session import work_dir
 from tabscore.streaming.sinks import (
@@ -76,22 +76,22 @@ def _score_stream(spark: SparkSession, base: str, job: str, refresh_models: bool
     out = work_dir(spark, job, base)
     fixed_models = None if refresh_models else _snapshot(
         spark, judged_models(spark, base), os.path.join(out, "static", "models"))
-    fixed_specs = None if refresh_models else usable_specs(fixed_models, CURRENT_COLUMNS)
+    fixed_bound = None if refresh_models else current_bound(fixed_models, CURRENT_COLUMNS)
     # With fixed models the document snapshot keeps only the features they use;
     # refreshed models may name any document attribute, so it keeps them all.
-    used = None if refresh_models else sorted({f for s in fixed_specs[0] for f in s.feature_names})
+    used = None if refresh_models else fixed_bound.columns
     docs = _snapshot(spark, current_docs(spark, base, used), os.path.join(out, "static", "docs"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         judged = judged_models(spark, base) if refresh_models else fixed_models
-        specs, entries = usable_specs(judged, CURRENT_COLUMNS) if refresh_models else fixed_specs
+        models = current_bound(judged, CURRENT_COLUMNS) if refresh_models else fixed_bound
         new = distinct_requests(batch, batch_id, out)
         joined = classify(new, docs, judged, CURRENT_COLUMNS).persist()
         try:
             append_batch(joined.where(F.col("reason").isNotNull())
                          .select("request_id", "model_name", "doc_id", "reason"),
                          os.path.join(out, "quarantine"), batch_id)
-            append_batch(score_requests_table(joined, specs, entries),
+            append_batch(score_requests_table(joined, models),
                          os.path.join(out, "scores"), batch_id)
         finally:
             joined.unpersist()
@@ -163,21 +163,16 @@ def stream_score_stats_by_window(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "stream_score_stats_by_window", base)
     docs = _snapshot(spark, current_docs(spark, base), os.path.join(out, "static", "docs"))
     judged = _snapshot(spark, judged_models(spark, base), os.path.join(out, "static", "models"))
-    specs, entries = usable_specs(judged, docs.columns)
-    names = [s.name for s in specs]
-    margin = F.lit(None).cast("double")
-    positive = F.lit(None).cast("double")
-    for i, s in enumerate(specs):
-        hit = F.col("model_name") == F.lit(s.name)
-        margin = F.when(hit, F.col(f"__m{i}")).otherwise(margin)
-        if s.model_type in CLASSIFIERS:
-            pos = (prediction(s.model_type, F.col(f"__m{i}")) == F.lit(1.0)).cast("double")
-            positive = F.when(hit, pos).otherwise(positive)
+    models = current_bound(judged, CURRENT_COLUMNS)
+    # An inner join with few rows; requests of other models are not worth storing.
+    names = models.weights.select("model_name")
 
     def tally(new: DataFrame) -> DataFrame:
-        scored = add_margins(new.join(docs, "doc_id"), specs, entries).select(
+        positive = F.when(F.col("model_type").isin(*CLASSIFIERS),
+                          (F.col("prediction") == 1.0).cast("double"))
+        scored = score_with(new.join(docs, "doc_id"), models).select(
             F.window("event_time", WINDOW).start.alias("window_start"), "model_name",
-            margin.alias("margin"), positive.alias("positive"))
+            "margin", positive.alias("positive"))
         return scored.groupBy("window_start", "model_name").agg(
             F.count(F.lit(1)).alias("scored"), F.sum("margin").alias("margins"),
             F.count("margin").alias("n_margins"), F.sum("positive").alias("positives"),
@@ -187,7 +182,7 @@ def stream_score_stats_by_window(spark: SparkSession, base: str) -> DataFrame:
         requests_stream(spark, base), out,
         "window_start timestamp, model_name string, scored bigint, margins double, "
         "n_margins bigint, positives double, n_positives bigint",
-        tally, lambda batch: _in_time(batch).where(F.col("model_name").isin(names)))
+        tally, lambda batch: _in_time(batch).join(names, "model_name", "left_semi"))
     return parts.groupBy("window_start", "model_name").agg(
         F.sum("scored").alias("scored"),
         F.try_divide(F.sum("margins"), F.sum("n_margins")).alias("mean_margin"),
