@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from tabscore.functions.cells import NUMBER_PATTERN, strip_control
 from tabscore.operators.encoding import MAP_LOOKUP_LIMIT, finite, map_literal
+from tabscore.operators.training import MODEL_TYPES
 from tabscore.session import BROADCAST_ROW_LIMIT
 
 
@@ -192,6 +193,22 @@ def bind_models(models: DataFrame, columns: Sequence[str]) -> BoundModels:
     return BoundModels(chosen, weights, dictionary_entries(usable))
 
 
+def name_columns(models: DataFrame, model_type: str, columns: Sequence[str]) -> DataFrame:
+    """Parsed models with the type and the feature names, in order of the weights, given here.
+
+    The type may have the prefix 'spark.'. An error if a model has another number of weights.
+    """
+    kind = model_type.removeprefix("spark.")
+    if kind not in MODEL_TYPES:
+        raise ValueError(f"unknown model type {model_type!r}")
+    other = models.where(F.size("weights") != len(columns)).select("model_name", "weights").first()
+    if other:
+        raise ValueError(f"{len(columns)} columns for the {len(other['weights'])} weights of "
+                         f"{other['model_name']!r}")
+    return models.withColumns({"model_type": F.lit(kind),
+                               "feature_names": F.array(*map(F.lit, columns))})
+
+
 def score_with(df: DataFrame, models: BoundModels, key: str = "model_name") -> DataFrame:
     """Score each row with the model whose `key` it carries; rows without one are left out.
 

@@ -6,6 +6,9 @@ come back to the driver. Mini-batches select rows with a hash of the row key,
 so a step's batch does not depend on partitioning. Cross-validation trains all
 folds in the same passes: fold i's gradient sums only rows with fold != i.
 
+Full-batch least-squares steps need no pass of their own: all of them follow from
+the sums of x x' and y x, which one pass adds up for each fold.
+
 Exact fits (ridge optimum, penalised logistic optimum) use the same pattern:
 one pass returns a Gram matrix or a Newton system of size (d+1)^2, solved on
 the driver with numpy.
@@ -14,7 +17,7 @@ the driver with numpy.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +35,9 @@ DEFAULT_PARAMS = {"numIterations": 3, "stepSize": 1.0, "minBatchFraction": 1.0}
 # Default L2 penalty of the penalised trainers.
 DEFAULT_REG = 0.01
 
+# Models of more features are trained a step at a time, since their products are too many
+# sums for one aggregate.
+PRODUCT_FEATURES = 30
 
 # An exact fit is refused if its last step still changed the weights by more than this share.
 LARGEST_LAST_STEP = 1e-6
@@ -96,6 +102,70 @@ def residual(model_type: str, margin: Column, label: Column) -> Column:
     raise ValueError(f"unknown model type {model_type!r}")
 
 
+@dataclass(frozen=True)
+class Products:
+    """Row count and sums of x x', y x and y y over some rows."""
+    n: int
+    xx: np.ndarray
+    xy: np.ndarray
+    yy: float
+
+
+def sum_products(df: DataFrame, n_features: int, fold: Column) -> dict[int, Products]:
+    """The products of `features` and `label`, for each fold that has rows, in one pass."""
+    x, y = F.col("features"), F.col("label")
+    pairs = [(i, j) for i in range(n_features) for j in range(i, n_features)]
+    rows = df.groupBy(fold.alias("fold")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(y * y).alias("yy"),
+        *[F.sum(y * x[j]).alias(f"y{j}") for j in range(n_features)],
+        *[F.sum(x[i] * x[j]).alias(f"x{i}_{j}") for i, j in pairs]).collect()
+    out = {}
+    for r in rows:
+        xx = np.zeros((n_features, n_features))
+        for i, j in pairs:
+            xx[i, j] = xx[j, i] = r[f"x{i}_{j}"]
+        xy = np.array([r[f"y{j}"] for j in range(n_features)])
+        out[r["fold"]] = Products(r["n"], xx, xy, r["yy"])
+    return out
+
+
+def add_products(parts: Iterable[Products]) -> Products:
+    parts = list(parts)
+    return Products(sum(p.n for p in parts), sum(p.xx for p in parts), sum(p.xy for p in parts),
+                    sum(p.yy for p in parts))
+
+
+def descend(data: Products, params: TrainParams) -> list[float]:
+    """The weights after all full-batch steps of a linear or ridge regression."""
+    w = np.zeros(len(data.xy))
+    for t in range(1, params.iterations + 1):
+        eta = params.step / math.sqrt(t)
+        w = w * (1.0 - eta * params.reg) - eta * (data.xx @ w - data.xy) / data.n
+        _check(w)
+    return [float(v) for v in w]
+
+
+def cross_validated_error(folds: dict[int, Products], params: TrainParams) -> float:
+    """Mean over the folds of the mean squared error of a model trained on the other folds.
+
+    Infinite if a training diverges.
+    """
+    errors = []
+    for fold, test in folds.items():
+        others = [p for i, p in folds.items() if i != fold]
+        try:
+            w = np.array(descend(add_products(others), params) if others else [0.0] * len(test.xy))
+        except NonFiniteWeights:
+            return math.inf
+        errors.append((w @ test.xx @ w - 2.0 * w @ test.xy + test.yy) / test.n)
+    return float(np.mean(errors))
+
+
+def _from_products(n_features: int, params: TrainParams) -> bool:
+    return (params.model_type not in CLASSIFIERS and params.batch_fraction >= 1.0
+            and n_features <= PRODUCT_FEATURES)
+
+
 def _check(weights: Sequence[float]) -> None:
     if not all(math.isfinite(w) for w in weights):
         raise NonFiniteWeights(f"non-finite weights {list(weights)}")
@@ -109,6 +179,9 @@ def train_sgd(df: DataFrame, n_features: int, params: TrainParams,
     rows with u(42 + t, key) < fraction; w <- w (1 - eta reg) - eta mean(r x).
     An empty batch leaves w unchanged. `df` holds `label` and `features`.
     """
+    if _from_products(n_features, params):
+        found = sum_products(df, n_features, F.lit(0))
+        return descend(found[0], params) if found else [0.0] * n_features
     data = df.select("label", "features", *([key.alias("__key")] if key is not None else []))
     if persist:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
@@ -151,6 +224,10 @@ def train_sgd_folds(df: DataFrame, n_features: int, params: TrainParams,
     """
     if params.batch_fraction < 1.0 and key is None:
         raise ValueError("mini-batches need a row key")
+    if _from_products(n_features, params):
+        found = sum_products(df, n_features, F.col(fold_col))
+        others = [[p for f, p in found.items() if f != i] for i in range(folds)]
+        return [descend(add_products(o), params) if o else [0.0] * n_features for o in others]
     extra = [key.alias("__key")] if key is not None else []
     data = df.select("label", "features", fold_col, *extra).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -16,6 +16,7 @@ from tabscore.operators.scoring import (
     bind_models,
     collect_specs,
     dictionary_entries,
+    name_columns,
     prediction,
     score_one,
     score_with,
@@ -31,6 +32,11 @@ SVM_MODEL = "income-svm"
 HOURS_MODEL = "hours-ridge"
 CANARY_MODEL = "income-lr-canary"
 
+# A stored model without feature names and type, and what its owner says they are.
+LEGACY_MODEL = "legacy-clf"
+LEGACY_TYPE = "spark.logistic-regression"
+LEGACY_COLUMNS = ["age", "workclass", "education_num", "marital_status", "sex", "hours_per_week"]
+
 # Ranking depths: overall, per country, per search query.
 TOP_ALL = 20
 TOP_PER_COUNTRY = 5
@@ -201,6 +207,18 @@ def score_saved_model(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "scores"))
 
 
+def score_unnamed_model(spark: SparkSession, base: str) -> DataFrame:
+    """Score the requests that name the legacy model, which stores no feature names or type."""
+    judged = judged_models(spark, base)
+    legacy = judged.where(F.col("current") & (F.col("model_name") == LEGACY_MODEL))
+    models = bind_models(name_columns(legacy, LEGACY_TYPE, LEGACY_COLUMNS), DOC_COLUMNS)
+    requests = distinct_requests(read_table(spark, base, "score_requests").where(
+        F.col("model_name") == LEGACY_MODEL)).select("request_id", "doc_id", "model_name")
+    docs = current_docs(spark, base, LEGACY_COLUMNS)
+    return score_with(requests.join(docs, "doc_id"), models).select(
+        "request_id", "doc_id", "margin", "prediction")
+
+
 def unseen_token_rate_by_model_day(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC event day and model: scored requests, those whose document has a
     feature token the model's dictionary lacks, and their share (a drift alarm).

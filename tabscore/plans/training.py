@@ -20,24 +20,36 @@ from pyspark.sql import functions as F
 from tabscore.functions.cells import cell_number, strip_control
 from tabscore.operators import encoding as E
 from tabscore.operators import metrics as M
+from tabscore.operators.scoring import bind_models, score_with
 from tabscore.operators.training import (
+    CLASSIFIERS,
     TrainParams,
+    add_products,
+    cross_validated_error,
+    descend,
     dot,
     fit_logistic_exact,
     fit_ridge_exact,
     predict_column,
+    sum_products,
     train_sgd,
 )
 from tabscore.operators.validation import cross_validate, fold_column, holdout_column
 from tabscore.plans.census import INCOME_FEATURES, INCOME_LABEL, save_dictionary
+from tabscore.plans.models import current_models
 from tabscore.session import run_dir, work_dir
 from tabscore.sources.models import read_model, write_model
-from tabscore.sources.tables import census_rows
+from tabscore.sources.tables import CENSUS_ATTRIBUTES, census_rows
 
 # Features and label of the weekly-hours regression, in table order.
 HOURS_FEATURES = ["age", "education_num", "sex", "marital_status"]
 HOURS_LABEL = "hours_per_week"
 
+# Settings tried for the weekly-hours ridge regression. Ties go to the first in this order.
+TUNED_PARAMS = [TrainParams("ridge-regression", iterations, step, reg=reg)
+                for iterations in (10, 50) for step in (0.0001, 0.0002, 0.0005)
+                for reg in (0.01, 1.0)]
+
 # Training settings of the named census models.
 INCOME_LR = TrainParams("logistic-regression", iterations=3, step=1.0)
 INCOME_SVM = TrainParams("svm", iterations=3, step=1.0, reg=0.01)
@@ -163,13 +175,19 @@ def model_path(spark: SparkSession, base: str, name: str) -> str:
     return os.path.join(work_dir(spark, "models", base), name)
 
 
+def save_model(spark: SparkSession, base: str, ts: TrainingSet, params: TrainParams,
+               weights: Sequence[float], name: str) -> str:
+    """Write the model file `name` with its dictionary; returns its path."""
+    path = model_path(spark, base, name)
+    write_model(spark, model_record(name, ts, params, weights), ts.dictionary.table, path)
+    return path
+
+
 def _train_and_save(spark: SparkSession, base: str, ts: TrainingSet, params: TrainParams,
                     name: str) -> tuple[list[float], str]:
     key = F.col(ts.keys[0]) if len(ts.keys) == 1 else F.concat_ws(":", *ts.keys)
     w = train_sgd(ts.rows, len(ts.features), params, key=key)
-    path = model_path(spark, base, name)
-    write_model(spark, model_record(name, ts, params, w), ts.dictionary.table, path)
-    return w, path
+    return w, save_model(spark, base, ts, params, w, name)
 
 
 def train_logistic(spark: SparkSession, base: str) -> DataFrame:
@@ -200,6 +218,26 @@ def train_ridge(spark: SparkSession, base: str) -> DataFrame:
     return weights_frame(spark, ts.features, w)
 
 
+def tune_ridge_params(spark: SparkSession, base: str) -> DataFrame:
+    """Mean squared test error of twelve ridge settings over five folds, and the best one.
+
+    One pass over the data sums the products from which all twelve trainings of all folds
+    follow. The best setting's model, trained on all rows, is saved as hours-ridge-tuned.
+    """
+    ts = hours_set(spark, base)
+    folds = sum_products(ts.rows, len(ts.features), fold_column(F.col("record_id"), 5))
+    if not folds:
+        raise ValueError("no training rows")
+    errors = [cross_validated_error(folds, params) for params in TUNED_PARAMS]
+    best = errors.index(min(errors))
+    weights = descend(add_products(folds.values()), TUNED_PARAMS[best])
+    save_model(spark, base, ts, TUNED_PARAMS[best], weights, "hours-ridge-tuned")
+    return spark.createDataFrame(
+        [(p.iterations, p.step, p.reg, e, i == best)
+         for i, (p, e) in enumerate(zip(TUNED_PARAMS, errors))],
+        "iterations int, step_size double, reg_param double, mean_mse double, chosen boolean")
+
+
 def train_minibatch(spark: SparkSession, base: str) -> DataFrame:
     """Income classifier with 8 steps, each over a hashed tenth of the rows."""
     ts = income_set(spark, base)
@@ -265,15 +303,21 @@ def classification_metrics(spark: SparkSession, base: str) -> DataFrame:
     return M.classification_metrics(income_pairs(spark, base))
 
 
-def simple_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Train the income model and evaluate it on its own training rows."""
-    pairs = income_pairs(spark, base)
+def validated(ts: TrainingSet, w: Sequence[float], params: TrainParams) -> DataFrame:
+    """Row counts and quality of a classifier on its own training rows."""
+    pairs = _score_pairs(ts.rows, w, params.model_type)
     one = pairs.agg(F.count(F.lit(1)).alias("train_size"),
                     *M.confusion_aggs(F.col("label"), F.col("prediction")))
     return M.with_rates(one).select(F.col("train_size"), F.col("train_size").alias("test_size"),
                                     "tp", "tn", "fp", "fn", "precision", "recall", "f1")
 
 
+def simple_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Train the income model and evaluate it on its own training rows."""
+    ts = income_set(spark, base)
+    return validated(ts, train_sgd(ts.rows, len(ts.features), INCOME_LR), INCOME_LR)
+
+
 def cross_validation(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Five-fold cross-validation of the income model: train and test metrics per fold."""
     ts = income_set(spark, base)
@@ -386,3 +430,45 @@ def metrics_by_slice(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), *M.confusion_aggs(F.col("label"), F.col("prediction")))
     return M.with_rates(agg).select("slice_column", "slice_value", "n", "tp", "fp", "fn", "tn",
                                     "precision", "recall", "f1")
+
+
+def validate_stored_models(spark: SparkSession, base: str) -> DataFrame:
+    """Judge every current stored model on the census records, all in one pass.
+
+    A model needs a type, and feature and label names that are census columns. Current
+    models without these are written, with the reason, to the table `not_validated`.
+    """
+    current = current_models(spark, base)
+    census = census_rows(spark, base)
+    known = F.col("label_name").isin(*CENSUS_ATTRIBUTES)
+    reason = (F.when(F.col("model_type").isNull(), "no model type")
+               .when(F.col("feature_names").isNull(), "no feature names")
+               .when(F.exists("feature_names", lambda f: ~f.isin(*CENSUS_ATTRIBUTES)),
+                     "unknown feature")
+               .when(F.col("label_name").isNull(), "no label name").when(~known, "unknown label"))
+    current.select("model_id", "model_name", reason.alias("reason")).where(
+        F.col("reason").isNotNull()).write.parquet(
+        os.path.join(run_dir(spark, "validate_stored_models", base), "not_validated"))
+    models = bind_models(current.where(known), CENSUS_ATTRIBUTES)
+
+    # Every record is judged by every model, and added up where it is read.
+    scored = score_with(census.crossJoin(models.weights.select("model_name")), models)
+    label = F.coalesce(*[F.when(F.col("label_name") == c, cell_number(c))
+                         for c in CENSUS_ATTRIBUTES])
+    classifier = F.col("model_type").isin(*CLASSIFIERS)
+    usable = F.col("complete") & E.finite(F.col("label")) & (
+        ~classifier | F.col("label").isin(0.0, 1.0))
+    pairs = scored.select("model_name", "model_type", "complete", "prediction",
+                          label.alias("label")).withColumn("usable", F.coalesce(usable, F.lit(False)))
+    # Conditions inside the sums: as a filter, Spark would plan this for minutes.
+    sums = pairs.groupBy("model_name").agg(
+        *M.confusion_aggs(F.col("label"), F.col("prediction"), when=F.col("usable")),
+        *M.regression_aggs(F.col("label"), F.col("prediction"), when=F.col("usable")))
+    judged = models.weights.select("model_name", "model_id", "model_type").join(
+        M.finish_regression(M.with_rates(sums)), "model_name", "left")
+    counts, rates = ("tp", "tn", "fp", "fn"), ("precision", "recall", "f1")
+    return judged.select(
+        "model_name", "model_id", "model_type", F.coalesce("n", F.lit(0)).alias("n"),
+        *[F.when(classifier, F.coalesce(c, F.lit(0))).alias(c) for c in counts],
+        *[F.when(classifier, F.coalesce(c, F.lit(0.0))).alias(c) for c in rates],
+        *[F.when(~classifier, F.col(c)).alias(c) for c in ("mse", "rmse", "mae", "rse")])
