@@ -9,7 +9,7 @@ and is never treated as an empty model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,7 +50,15 @@ def parse_model_files(files: DataFrame) -> DataFrame:
     body = F.col("body")
     parsed = F.from_json(body, MODEL_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
     df = files.withColumn("m", parsed).withColumn("__is_obj", F.json_object_keys(body).isNotNull())
-    m = F.col("m")
+    # A second value after the object becomes a second element here, and other text an error.
+    df = df.withColumn("__all", F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
+    m, only = F.col("m"), F.variant_get(F.col("__all"), "$[0]", "variant")
+
+    def kind(name: str) -> Column:
+        """The field's type as written in the file; VOID if it is absent or null."""
+        return F.coalesce(F.schema_of_variant(F.variant_get(only, f"$.{name}", "variant")),
+                          F.lit("VOID"))
+
     reasons = [
         (~F.col("__is_obj"), "not a JSON object"),
         (m.isNull(), "unparsable body"),
@@ -66,8 +74,14 @@ def parse_model_files(files: DataFrame) -> DataFrame:
         (m["modelType"].isNotNull() & ~m["modelType"].isin(*MODEL_TYPES), "unknown modelType"),
         (m["featureNames"].isNotNull() & (F.size(m["featureNames"]) != m["numFeatures"]),
          "featureNames differs from numFeatures"),
-        (_has_key(body, "modelType") & m["modelType"].isNull()
-         & F.get_json_object(body, "$.modelType").isNotNull(), "modelType is not text"),
+        # The reader above takes numbers for text, and stops at the end of the first object.
+        (only.isNull() | F.variant_get(F.col("__all"), "$[1]", "variant").isNotNull()
+         | ~F.rtrim(F.regexp_replace(body, r"\s", " ")).endswith("}"), "more than one JSON object"),
+        (kind("modelName") != "STRING", "modelName is not text"),
+        (~kind("modelType").isin("STRING", "VOID"), "modelType is not text"),
+        (~kind("labelName").isin("STRING", "VOID"), "labelName is not text"),
+        (~kind("featureNames").isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID"),
+         "featureNames is not a list of text"),
     ]
     reason = F.lit(None).cast("string")
     for cond, text in reversed(reasons):

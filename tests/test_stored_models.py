@@ -61,6 +61,29 @@ def test_1500_models_score_their_own_rows(spark):
                    for i in range(1500)}
 
 
+@pytest.mark.parametrize("text, reason", [
+    (body(1), None),
+    (" " + body(1) + "\n", None),
+    (body(1, featureNames=None, modelType=None, labelName=None), None),
+    (body(1) + body(2), "more than one JSON object"),
+    (body(1) + "," + body(2), "more than one JSON object"),
+    (body(1) + " and more", "more than one JSON object"),
+    (body(1) + " ]", "more than one JSON object"),
+    (body(1, featureNames='["size", "kind"]'), "featureNames is not a list of text"),
+    (body(1, featureNames=[1, 2]), "featureNames is not a list of text"),
+    (body(1, modelName=7), "modelName is not text"),
+    (body(1, modelType=7), "unknown modelType"),
+    (body(1, weights=[1.0]), "numFeatures differs from weights"),
+    (body(1, weights=[1.0, float("nan")]), "not a JSON object"),
+    ("", "not a JSON object"), ("[1]", "not a JSON object"), ("{}", "missing modelName"),
+])
+def test_model_files_are_judged_by_their_text(spark, text, reason):
+    files = spark.createDataFrame([(1, "m", text)], "model_id long, model_name string, body string")
+    row = parse_model_files(files.withColumn("saved_at", F.current_timestamp())).first()
+    assert row["reason"] == reason
+    assert row["current"] == (reason is None) and (row["weights"] is None) == (reason is not None)
+
+
 def number(cell: str) -> float | None:
     if re.fullmatch(r"[+-]?(NaN|Infinity)", cell):
         return float(cell)
