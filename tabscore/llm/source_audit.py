@@ -26,44 +26,63 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 3
 # Terms listed for each source.
 LISTED_TERMS = 200
+# Bytes of text whose chunks a task counts at once; a longer text is counted by itself.
+SLICE_BYTES = 1 << 24
 # Terms times sources compared at once.
 CELLS = 1 << 20
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about SLICE_BYTES of text."""
+    ends = np.cumsum([len(text.as_py()) for text in batch.column("text")])
+    parts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=0, append=-1))
+    for start, end in zip([0, *parts], parts):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def count_chunks(docs: DataFrame) -> DataFrame:
     """One row for each chunk of the corpus, with its occurrences in each group.
 
     `counts` lists, for each group that has the chunk, its occurrences there, the documents
     that have it, and the first and last of these.
     """
-    names = ["n", "docs", "first", "last"]
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             found = [Counter(text.as_py().split()) for text in batch.column("text")]
             row = np.repeat(np.arange(len(found)), list(map(len, found)))
             table = pa.table({
                 "chunk": pa.array(chain.from_iterable(found), pa.binary()),
                 "n": pa.array(chain.from_iterable(f.values() for f in found), pa.int64()),
                 "group": batch.column("group").take(row), "id": batch.column("id").take(row)})
+            del found
             sums = table.group_by(["chunk", "group"]).aggregate(
-                [("n", "sum"), ("id", "count"), ("id", "min"), ("id", "max")])
-            sums = sums.rename_columns(["chunk", "group", *names])
-            lists = sums.group_by("chunk").aggregate([(c, "list") for c in ("group", *names)])
-            lists = lists.rename_columns(["chunk", "group", *names])
-            yield from lists.set_column(
-                0, "chunk", lists["chunk"].cast(pa.string())).to_batches()
+                [("n", "sum"), ("id", "count"), ("id", "min"), ("id", "max")]).sort_by("chunk")
+            if not sums.num_rows:
+                continue
+            # Five numbers for each group, one after the other: far smaller than five lists.
+            group, n, ids, first, last = (sums[c].to_numpy() for c in (
+                "group", "n_sum", "id_count", "id_min", "id_max"))
+            numbers = np.column_stack([group, n, ids, first, last - first]).astype(np.int64)
+            runs = sums["chunk"].combine_chunks().dictionary_encode()
+            starts = np.flatnonzero(np.diff(runs.indices.to_numpy(), prepend=-1))
+            lists = pa.ListArray.from_arrays(
+                np.append(starts, len(numbers)).astype(np.int32) * 5, numbers.ravel())
+            yield pa.RecordBatch.from_arrays(
+                [runs.dictionary.cast(pa.string()), lists], names=["chunk", "numbers"])
 
     counted = docs.select("group", F.monotonically_increasing_id().alias("id"),
                           F.col("text").cast("binary").alias("text")).mapInArrow(
-        count, "chunk string, group array<int>, n array<long>, docs array<long>, "
-               "first array<long>, last array<long>")
+        count, "chunk string, numbers array<long>")
+    entries = F.expr("""transform(sequence(0, size(numbers) - 5, 5), i -> named_struct(
+        'group', int(numbers[i]), 'n', numbers[i + 1], 'docs', numbers[i + 2],
+        'first', numbers[i + 3], 'last', numbers[i + 3] + numbers[i + 4]))""")
     # Dealt out by chunk alone, so that both groupings below need no other shuffle.
-    return counted.repartition("chunk").select(
-        "chunk", F.inline(F.arrays_zip("group", *names))).groupBy("chunk", "group").agg(
+    return counted.repartition("chunk").select("chunk", F.inline(entries)).groupBy(
+        "chunk", "group").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"),
         F.max("last").alias("last")).groupBy("chunk").agg(
-        F.collect_list(F.struct("group", *names)).alias("counts"))
+        F.collect_list(F.struct("group", "n", "docs", "first", "last")).alias("counts"))
 
 
 def count_terms(chunks: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from tabscore.llm import source_audit
 from tabscore.llm.source_audit import TERM, audit_sources
 
 ODD = [None, "", " \n\t ", "123 45", "É x É x", "Foo-foo FOO", "x" * 3000, "漢字 a\x0bb"]
@@ -41,7 +42,8 @@ def expected(rows) -> list[tuple]:
     return sorted(out)
 
 
-def test_matches_direct_computation(spark):
+def test_matches_direct_computation(spark, monkeypatch):
+    monkeypatch.setattr(source_audit, "SLICE_BYTES", 700)
     rng = random.Random(3)
     words = ["".join(rng.choices("aBcé", k=rng.randint(1, 4))) for _ in range(150)]
     ends = ["", "", ",", "!", "-x", "."]
