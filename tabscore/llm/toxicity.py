@@ -8,7 +8,9 @@ between the two scores, so the names themselves get no weight.
 
 from __future__ import annotations
 
+import math
 import re
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,11 +82,12 @@ def word_lengths(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Sorted feature hashes with their weights, and the intercept."""
+    """Sorted feature hashes with their weights, the intercept, and the texts it swapped."""
 
     features: np.ndarray
     weights: np.ndarray
     intercept: float
+    swapped: int = 0
 
     def columns(self, found: np.ndarray) -> np.ndarray:
         """Positions of those hashes that the model weighs."""
@@ -129,12 +132,18 @@ def fit(rows: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray, n
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                   label: str = "toxic") -> ToxicityModel:
+                   label: str = "toxic",
+                   terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit the classifier to a sample of at most SAMPLE_ROWS labelled texts.
 
     The sample is fixed by the keys' hashes. Rows without label are left out; of
-    repeated labels of a key the highest counts. With no labelled text, or labels of
-    one kind only, the model gives every text the (smoothed) share of toxic labels.
+    repeated labels of a key the highest counts. If nothing can be learned, because no text
+    has a label, all labels are alike, or no word occurs in three texts, every text scores
+    next to 0 and a warning says why, so that no corpus is dropped for want of labels.
+
+    `terms` are the names to swap, in all languages of the texts: names in one line can
+    stand for each other. The model's `swapped` is the number of labelled texts with such a
+    name; at 0 the penalty has no effect, and a warning says so.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     known = known.dropna().groupBy("key").agg(F.max("label").alias("label"))
@@ -157,6 +166,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     totals = labelled.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
     n, toxic = totals["n"], totals["toxic"] or 0
+    unknown = ToxicityModel(np.array([], dtype=np.uint64), np.array([]), -math.inf)
+    if not 0 < toxic < n:
+        warnings.warn(f"no text is taken for toxic: {toxic} of {n} labelled texts are", stacklevel=2)
+        return unknown
     share = (toxic + 0.5) / (n + 1)
     seen = map_batches(labelled, count, "feature long, n long, toxic long").groupBy("feature").agg(
         F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("n >= 3")
@@ -165,21 +178,26 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     surprise = (F.col("toxic") - expected) ** 2 / (expected * (1 - share))
     chosen = seen.orderBy(surprise.desc(), "feature").limit(FEATURES).select("feature").collect()
     features = np.sort(np.array([r["feature"] for r in chosen], dtype=np.int64).view(np.uint64))
-    model = ToxicityModel(features, np.zeros(len(features)), float(np.log(share / (1 - share))))
-    if not len(features) or not 0 < toxic < n:
-        return model
+    if not len(features):
+        warnings.warn("no text is taken for toxic: labelled texts share no words", stacklevel=2)
+        return unknown
+    model = ToxicityModel(features, np.zeros(len(features)), 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def featurize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        swapped = pa.array([swap_identities(t or "") for t in batch.column(1).to_pylist()],
+        swapped = pa.array([swap_identities(t or "", terms) for t in batch.column(1).to_pylist()],
                            pa.string())
         made = [pa.array([shared.value.columns(x) for x in text_features(c)],
                          pa.list_(pa.int64())) for c in (batch.column(1), swapped)]
-        return pa.RecordBatch.from_arrays([batch.column(0), *made],
-                                          names=["label", "found", "swapped"])
+        changed = pa.array((a or "") != b for a, b in zip(batch.column(1).to_pylist(), swapped.to_pylist()))
+        return pa.RecordBatch.from_arrays([batch.column(0), *made, changed],
+                                          names=["label", "found", "swapped", "changed"])
 
     rows = map_batches(labelled, featurize,
-                       "label int, found array<long>, swapped array<long>").toArrow()
+                       "label int, found array<long>, swapped array<long>, changed boolean").toArrow()
+    model.swapped = sum(rows["changed"].to_pylist())
+    if not model.swapped:
+        warnings.warn("no labelled text has an identity term, so none could be swapped", stacklevel=2)
     found, swapped = ([np.asarray(x.values) for x in rows[c].combine_chunks()]
                       for c in ("found", "swapped"))
     model.weights, model.intercept = fit(
