@@ -144,18 +144,48 @@ def _in_time(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("arrival_time") <= hour_end)
 
 
+def close_windows(parts: DataFrame, closed_dir: str) -> DataFrame:
+    """Add up partial counts by window, and publish each window in `closed_dir` once it closes.
+
+    A window is closed when a request has arrived that is later than any that the window
+    takes. If a file read afterwards still holds requests that had arrived in time, the
+    changed counts are published again with the next revision number. Returns the counts of
+    all windows, open ones included.
+    """
+    totals = parts.groupBy("window_start", "model_name").agg(F.sum("requests").alias("requests"))
+    key = ["window_start", "model_name"]
+    published = read_appended(
+        parts.sparkSession, closed_dir,
+        "window_start timestamp, model_name string, requests bigint, revision int")
+    published = published.groupBy(key).agg(
+        F.max_by("requests", "revision").alias("before"), F.max("revision").alias("last"))
+    arrived = parts.agg(F.max("arrived")).first()[0]
+    end = F.col("window_start") + F.expr(f"interval {1 + WINDOW_LATENESS_HOURS} hours")
+    due = totals.where(end < F.lit(arrived)).join(published, key, "left").where(
+        ~F.col("requests").eqNullSafe(F.col("before"))).select(
+        *key, "requests", (F.coalesce("last", F.lit(0)) + 1).alias("revision"))
+    if not due.isEmpty():
+        # One file, so that a window is never published in part.
+        due.coalesce(1).write.mode("append").parquet(closed_dir)
+    return totals
+
+
 def stream_request_counts_by_window(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct requests per model and hourly event-time window."""
+    """Distinct requests per model and hourly event-time window.
+
+    Windows are closed when all files at hand are read, so these may come in any order.
+    """
     def count(new: DataFrame) -> DataFrame:
         return new.groupBy(F.window("event_time", WINDOW).start.alias("window_start"),
                            model_label(F.col("model_name")).alias("model_name")).agg(
-            F.count(F.lit(1)).alias("requests"))
+            F.count(F.lit(1)).alias("requests"), F.max("arrival_time").alias("arrived"))
 
     out = work_dir(spark, "stream_request_counts_by_window", base)
-    parts = _append_stream(requests_stream(spark, base), out,
-                           "window_start timestamp, model_name string, requests bigint",
-                           count, _in_time)
-    return parts.groupBy("window_start", "model_name").agg(F.sum("requests").alias("requests"))
+    parts = _append_stream(
+        requests_stream(spark, base), out,
+        "window_start timestamp, model_name string, requests bigint, arrived timestamp",
+        count, _in_time)
+    return close_windows(parts, os.path.join(out, "closed"))
 
 
 def stream_score_stats_by_window(spark: SparkSession, base: str) -> DataFrame:
