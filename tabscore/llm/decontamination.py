@@ -6,6 +6,8 @@ MinHash of a long document. So each item is sketched by its smallest shingle has
 documents are searched for any of them. How many are kept depends on the item's size: one
 more than the shingles it may lack. A document that holds enough of the item thus holds
 one of the sketch for certain, whatever its length, and no match is lost.
+
+In scripts that put no spaces between words, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ SHINGLE_WORDS = 5
 LEAST_SHARE = 0.8
 # Shingles of benchmark items that are sent to every task at once.
 SHINGLES_AT_ONCE = 2_000_000
+# South-East Asian scripts without spaces, Japanese kana and Chinese characters.
+UNSPACED = (r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+            r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}]")
 
 
 @dataclass
@@ -63,19 +68,20 @@ class ItemIndex:
 
 
 def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", item: str = "item_id",
-               text: str = "text", share: float = LEAST_SHARE) -> DataFrame:
+               text: str = "text", share: float = LEAST_SHARE, least_words: int = 1) -> DataFrame:
     """All pairs of a document and an item it holds: `key`, `item`, `share`.
 
-    `share` is the part of the item's distinct shingles that the document has. Items
-    with fewer than SHINGLE_WORDS words, null ones included, are too short to tell and
-    are never found. Repeated documents and items give repeated pairs. The items are
-    searched in blocks of about SHINGLES_AT_ONCE shingles, so that memory stays bounded
-    however large the benchmark is.
+    `share` is the part of the item's distinct shingles that the document has. An item
+    with fewer than SHINGLE_WORDS words is found where all of them follow each other. Items
+    with fewer than `least_words`, and null and empty ones, are never found. Repeated
+    documents and items give repeated pairs, and an empty table on either side gives none.
+    The items are searched in blocks of about SHINGLES_AT_ONCE shingles, so that memory
+    stays bounded however large the benchmark is.
     """
     spark = docs.sparkSession
-    words = F.size(F.split(F.trim(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"))
-    items = items.select(F.col(item).alias("item"), F.col(text).alias("text")).where(
-        words >= SHINGLE_WORDS)
+    spaced = F.regexp_replace(text, UNSPACED, " $0 ").alias("text")
+    words = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    items = items.select(F.col(item).alias("item"), spaced).where(words >= max(1, least_words))
     size = items.agg(F.sum(words)).first()[0] or 0
     blocks = max(1, -(-size // SHINGLES_AT_ONCE))
     key_type, item_type = (f.schema[c].dataType.simpleString()
@@ -91,19 +97,22 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", item: str
                 for a, b in zip(first, first[1:])]
         if not sets:
             continue
+        widths = np.unique(np.minimum(np.diff(first), SHINGLE_WORDS)).tolist()
         shared = spark.sparkContext.broadcast(
             ItemIndex.build(own["item"].to_pylist(), sets, share))
 
-        def search(batch: pa.RecordBatch, shared: object = shared) -> pa.RecordBatch:
+        def search(batch: pa.RecordBatch, shared: object = shared,
+                   widths: list[int] = widths) -> pa.RecordBatch:
             index, rows, items, shares = shared.value, [], [], []
             offsets = text_bytes(batch.column(1))[1]
             for a, b in text_groups(offsets):
                 hashes, first = word_hashes(batch.column(1).slice(a, b - a))
                 for i in range(b - a):
-                    own = shingle_hashes(hashes[first[i]:first[i + 1]], SHINGLE_WORDS)
-                    if first[i + 1] - first[i] < SHINGLE_WORDS:
+                    own = hashes[first[i]:first[i + 1]]
+                    own = [shingle_hashes(own, n) for n in widths if n <= len(own)]
+                    if not own:
                         continue
-                    for number, held in index.search(distinct(own), share):
+                    for number, held in index.search(distinct(np.concatenate(own)), share):
                         rows.append(a + i)
                         items.append(index.names[number])
                         shares.append(held)
@@ -113,7 +122,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", item: str
                 names=["key", "item", "share"])
 
         own_type = own["item"].type
-        found.append(map_batches(docs.select(key, text), search, schema))
+        found.append(map_batches(docs.select(key, spaced), search, schema))
     if not found:
         found = [spark.createDataFrame([], schema)]
     result = found[0]
@@ -125,6 +134,10 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", item: str
 def remove_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id",
                         item: str = "item_id", text: str = "text",
                         share: float = LEAST_SHARE) -> DataFrame:
-    """The rows of `docs` in which no benchmark item is found. Rows with a null key stay."""
-    found = find_items(docs, items, key, item, text, share).select(key).distinct()
+    """The rows of `docs` in which no benchmark item is found. Rows with a null key stay.
+
+    Items with fewer than SHINGLE_WORDS words, such as the answer "yes", remove nothing:
+    clean documents hold them too.
+    """
+    found = find_items(docs, items, key, item, text, share, SHINGLE_WORDS).select(key).distinct()
     return docs.join(found, key, "left_anti").select(*docs.columns)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import string
 from collections import Counter
 
@@ -179,14 +180,34 @@ def test_tokens_match_tiktoken_and_decode_exactly(docs):
 
 def test_benchmark_items_match_shingle_containment(spark, docs):
     own = collected(docs)
-    items = {n: " ".join(own[n].split()[:60]) for n in range(0, 60, 3)} | {900: None, 901: "too short"}
-    shingles = lambda t: {tuple(w[a:a + 5]) for w in [words_of(t)] for a in range(len(w) - 4)}
-    expected = {(i, n) for i, t in own.items() for n, x in items.items() if x and shingles(x)
-                and len(shingles(x) & shingles(t)) >= 0.8 * len(shingles(x))}
+    items = {n: " ".join(own[n].split()[:60]) for n in range(0, 60, 3)} | {
+        n: " ".join(own[n - 1000].split()[3:n % 5 + 4]) for n in range(1000, 1020)} | {
+        900: None, 901: "too short", 902: "ONE", 903: " ", 904: "什么是分布式计算的基本单位"}
+    more = {5000: "Frage:什么是分布式计算的基本单位?", 5001: "什么是", 5002: "基本单位什么是分布式"}
+    own |= more
+
+    def shingles(text: str, size: int) -> set[tuple]:
+        words = words_of(re.sub("[一-龥]", r" \g<0> ", text))
+        return {tuple(words[a:a + size]) for a in range(len(words) - size + 1)}
+
+    expected = set()
+    for number, item in items.items():
+        size = next((n for n in range(5, 0, -1) if shingles(item or "", n)), None)
+        if size:
+            wanted = shingles(item, size)
+            expected |= {(i, number) for i, t in own.items()
+                         if len(wanted & shingles(t, size)) >= 0.8 * len(wanted)}
+    assert (5000, 904) in expected and any(n == 902 for _, n in expected)
     table = spark.createDataFrame(list(items.items()), "item_id int, text string")
-    found = decontamination.find_items(docs, table)
+    texts = docs.select("doc_id", "text").union(
+        spark.createDataFrame(list(more.items()), "doc_id long, text string"))
+    found = decontamination.find_items(texts, table)
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
-    assert decontamination.find_items(docs, table.limit(0)).count() == 0
+    assert decontamination.find_items(texts, table.limit(0)).count() == 0
+    # One-word items don't remove the documents that have the word.
+    kept = decontamination.remove_contaminated(texts, table.where("item_id in (902, 904)"))
+    assert {r["doc_id"] for r in kept.collect()} == set(own) - {
+        i for i, n in expected if n == 904}
 
 
 def test_secrets():
