@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,3 +33,33 @@ def number_rows(df: DataFrame, *order: str | Column, name: str) -> DataFrame:
     # One row for each partition, which Spark's own tracking of tasks bounds.
     return placed.join(F.broadcast(before), "part").select(
         "row.*", (F.col("before") + F.col("inside")).alias(name))
+
+
+def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str],
+                   totals: Mapping[str, str]) -> DataFrame:
+    """Add for each column in `totals` its sum over the group's rows up to this one.
+
+    Groups may be of any size: they are cut into range partitions, each of which adds up its
+    own rows, and only one row for each group and partition is added up in one place. Nulls
+    count as 0. Rows that are equal in `order` follow each other in any order.
+    """
+    placed = saved(df.repartitionByRange(*groups, *order).select(
+        F.struct("*").alias("row"), F.spark_partition_id().alias("part")))
+    inside = [F.sum(f"row.{c}").alias(f"sum{i}") for i, c in enumerate(totals)]
+    keys = [F.col(f"row.{g}").alias(f"group{i}") for i, g in enumerate(groups)]
+    names = [f"group{i}" for i in range(len(groups))]
+    earlier = Window.partitionBy(*names).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy(*keys, "part").agg(*inside).select(
+        *names, F.col("part").alias("at"),
+        *[F.coalesce(F.sum(f"sum{i}").over(earlier), F.lit(0)).alias(f"before{i}")
+          for i in range(len(totals))])
+    own = Window.partitionBy("part", *[f"row.{g}" for g in groups]).orderBy(
+        *[f"row.{c}" for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    summed = placed.select("row", "part", *[F.coalesce(F.sum(f"row.{c}").over(own), F.lit(0)).alias(f"own{i}")
+                                            for i, c in enumerate(totals)])
+    same = F.col("part") == F.col("at")
+    for i, g in enumerate(groups):
+        same = same & F.col(f"row.{g}").eqNullSafe(F.col(f"group{i}"))
+    return summed.join(before, same).select(
+        "row.*", *[(F.col(f"own{i}") + F.col(f"before{i}")).alias(name)
+                   for i, name in enumerate(totals.values())])

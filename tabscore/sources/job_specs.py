@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.cells import strip_control
@@ -32,6 +32,23 @@ def parse_settings(specs: DataFrame) -> DataFrame:
     return specs.select("job_id", "job_name", "submitted_at").join(settings, "job_id", "left")
 
 
+def setting_pairs(text: Column | str, between: str = "\n", sign: str = "=") -> Column:
+    """The settings in a text, in order, as an array of (key, value), without a shuffle.
+
+    The rules are those of `parse_settings`; a null text gives null.
+    """
+    lines = F.filter(F.transform(F.split(text, between), strip_control),
+                     lambda line: ~line.startswith("#") & line.contains(sign))
+    return F.transform(lines, lambda line: F.struct(
+        strip_control(F.substring_index(line, sign, 1)).alias("key"),
+        strip_control(F.substr(line, F.instr(line, sign) + F.lit(1))).alias("value")))
+
+
+def last_value(pairs: Column | str, key: str) -> Column:
+    """The last value that `setting_pairs` has for `key`, or null."""
+    return F.try_element_at(F.filter(pairs, lambda p: p["key"] == key), F.lit(-1))["value"]
+
+
 def collect_jobs(specs: DataFrame) -> list[tuple[int, str, dict[str, str]]]:
     """(job_id, job_name, settings) of every job, ordered by job_id (checked to be few)."""
     parsed = parse_settings(specs)

@@ -117,11 +117,11 @@ MODEL_READ_COLUMNS = ["model_id", "model_name", "saved_at", "status", "model_typ
                       "feature_names", "current"]
 
 
-def write_model(spark: SparkSession, model: dict, dictionary: DataFrame, path: str) -> None:
-    """Write one JSON object holding the model to `path`, replacing any old file.
+def model_object(spark: SparkSession, model: dict, dictionary: DataFrame) -> DataFrame:
+    """One row with the fields of a stored model.
 
-    `dictionary` has the columns token and code. It becomes the object's categoriesMap
-    inside Spark; since a model is one object, one task writes all of it.
+    `dictionary` has the columns token and code. It becomes the field categoriesMap inside
+    Spark; since a model is one object, one task makes all of it.
     """
     if not model.get("weights"):
         raise ValueError("an untrained model is not written")
@@ -129,7 +129,27 @@ def write_model(spark: SparkSession, model: dict, dictionary: DataFrame, path: s
     row = spark.createDataFrame([tuple(model.get(f.name) for f in others)], T.StructType(others))
     entries = F.array_sort(F.collect_list(F.struct("token", "code")))
     whole = row.crossJoin(dictionary.agg(F.map_from_entries(entries).alias("categoriesMap")))
-    whole.select(*MODEL_SCHEMA.names).coalesce(1).write.mode("overwrite").json(path)
+    return whole.select(*MODEL_SCHEMA.names).coalesce(1)
+
+
+def write_model(spark: SparkSession, model: dict, dictionary: DataFrame, path: str) -> None:
+    """Write one JSON object holding the model to `path`, replacing any old file."""
+    model_object(spark, model, dictionary).write.mode("overwrite").json(path)
+
+
+def publish_model(spark: SparkSession, model: dict, dictionary: DataFrame, model_id: int,
+                  table: str) -> None:
+    """Add the model to the table of stored models at `table`, as the newest save of its name.
+
+    The table is laid out like the model files that `parse_model_files` judges. One task
+    writes the new row into one file, which Spark moves into place when it is complete, so
+    readers see the whole model or none of it. Older rows stay as they are.
+    """
+    body = model_object(spark, model, dictionary).select(F.to_json(F.struct("*")).alias("body"))
+    body.select(F.lit(model_id).cast("long").alias("model_id"),
+                F.lit(model["modelName"]).alias("model_name"),
+                F.current_timestamp().alias("saved_at"), F.lit(table).alias("path"), "body",
+                ).write.mode("append").parquet(table)
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:
