@@ -1,16 +1,16 @@
 """Quality rules: repetition and symbols, and perplexity under an n-gram model.
 
-A modified Kneser-Ney model of the characters of each language is estimated from
-n-gram counts over all texts. Its tables are sorted arrays of n-gram codes, searched by
-bisection. Texts whose perplexity lies outside their language's band, below (text made
-of repetition) or above (text that isn't language), are rejected.
+A modified Kneser-Ney model of the characters of each language is estimated in Spark from
+n-gram counts over all texts. Its n-grams are sorted arrays of hashes, searched by bisection.
+Texts whose perplexity lies outside their language's band, below (text made of repetition)
+or above (text that isn't language), are rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,14 @@ from tabscore.llm.tables import map_batches
 from tabscore.session import saved
 
 ORDER = 4
-BITS = 5
+# An n-gram's hash has this many bits for each character.
+BITS = 16
+# A model names the n-grams that make up at least this share of their language's, so it has a
+# million of each order at most, however large the corpus. The others' share of the
+# probability goes to the next shorter n-grams.
+LEAST_SHARE = 1e-6
+# Characters whose probabilities are looked up at a time.
+CHARACTERS_AT_ONCE = 1 << 20
 # The band reaches this many interquartile ranges beyond the quartiles.
 BAND_WIDTH = 3.0
 # Short texts vary more: for n words the band is wider by this over the root of n.
@@ -33,16 +40,16 @@ SHORTEST = 10
 MOST_REPEATED = 20
 SYMBOLS = b"#*$%&|<>"
 
-# 32 symbols: space and controls, a-z in either case, digits, sentence marks, other
-# marks, and the first and later bytes of characters beyond ASCII. They bound a
-# language's table to 32**4 n-grams.
-_CODES = np.full(256, 29, dtype=np.uint32)
-_CODES[:33] = 0
-_CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
-_CODES[48:58] = 27
-_CODES[list(b".,;:!?'\"-()")] = 28
-_CODES[128:192] = 31
-_CODES[192:] = 30
+# Characters as the model sees them. Letters stand for themselves, but for A-Z, which are a-z.
+# Of the rest of ASCII it only tells spaces and controls, digits, sentence marks and other marks.
+_CHARACTERS = np.arange(1 << BITS, dtype=np.uint64)
+_CHARACTERS[:33] = 32
+_CHARACTERS[33:48] = _CHARACTERS[58:65] = _CHARACTERS[91:97] = _CHARACTERS[123:128] = ord("#")
+_CHARACTERS[list(b".,;:!?'\"-()")] = ord(".")
+_CHARACTERS[48:58] = ord("0")
+_CHARACTERS[65:91] = np.arange(97, 123)
+# Those beyond U+FFFF share the code points for private use.
+_PRIVATE_USE, _PRIVATE = 0xE000, 6400
 
 _CONTINUES = np.zeros(256, dtype=bool)
 _CONTINUES[128:192] = True
@@ -52,107 +59,124 @@ _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(SYMBOLS)] = True
 
 
-def text_codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte the code of the n-gram that ends there; texts begin after spaces."""
-    lengths = np.diff(offsets)
-    before = ORDER - 1
-    padded = np.zeros(len(data) + before * len(lengths), dtype=np.uint32)
-    at = np.arange(len(data)) + np.repeat(before * np.arange(1, len(lengths) + 1), lengths)
-    padded[at] = _CODES[data]
-    codes = padded[at]
+def ngram_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each character the hash of the n-gram that ends there, and where each text begins.
+
+    Texts begin after spaces.
+    """
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
+    points = np.where(points >> BITS, _PRIVATE_USE + points % _PRIVATE, points)
+    bounds = np.concatenate([[0], np.cumsum(~_CONTINUES[data])])[offsets]
+    lengths, before = np.diff(bounds), ORDER - 1
+    padded = np.full(len(points) + before * len(lengths), 32, dtype=np.uint64)
+    at = np.arange(len(points)) + np.repeat(before * np.arange(1, len(lengths) + 1), lengths)
+    padded[at] = _CHARACTERS[points]
+    hashes = padded[at]
     for i in range(1, ORDER):
-        codes |= padded[at - i] << np.uint32(BITS * i)
-    return codes
+        hashes |= padded[at - i] << np.uint64(BITS * i)
+    return hashes, bounds
 
 
 @dataclass
 class NgramTable:
-    """Sorted n-gram codes with a value each."""
+    """Sorted hashes of n-grams with a value each."""
 
-    codes: np.ndarray
+    hashes: np.ndarray
     values: np.ndarray
 
-    def find(self, codes: np.ndarray, missing: float) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.codes, codes), max(len(self.codes) - 1, 0))
-        return np.where(self.codes[at] == codes, self.values[at], missing)
+    def find(self, hashes: np.ndarray, missing: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), missing)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.values[at], missing)
 
 
-@dataclass
 class KneserNeyModel:
     """`seen[n]` has the discounted share of each (n+1)-gram after its context, and
-    `left[n]` the share of each context that the discounts leave to shorter ones."""
-
-    seen: list[NgramTable]
-    left: list[NgramTable]
-
-    @classmethod
-    def estimate(cls, codes: np.ndarray, counts: np.ndarray) -> KneserNeyModel:
-        """Estimate from the counts of all n-grams of the highest order."""
-        seen, left = [], []
-        for order in range(ORDER, 0, -1):
-            least = [np.sum(counts == i) for i in range(1, 5)]
-            y = least[0] / max(least[0] + 2 * least[1], 1)
-            discounts = np.array([0.0] + [
-                np.clip(i - (i + 1) * y * least[i] / least[i - 1], 0.1, i - 0.1)
-                if least[i - 1] else 0.5 for i in range(1, 4)])
-            taken = discounts[np.minimum(counts, 3)]
-            contexts, at = np.unique(codes >> np.uint32(BITS), return_inverse=True)
-            total = np.bincount(at, counts)
-            seen.insert(0, NgramTable(codes, (counts - taken) / total[at]))
-            left.insert(0, NgramTable(contexts, np.bincount(at, taken) / total))
-            # Shorter n-grams count by how many different symbols stand before them.
-            codes, counts = np.unique_counts(codes & np.uint32((1 << BITS * (order - 1)) - 1))
-        return cls(seen, left)
-
-    def log2_probability(self, codes: np.ndarray) -> np.ndarray:
-        """log2 of the probability of each n-gram's last symbol after the others."""
-        p = np.full(len(codes), 2.0 ** -BITS)
-        for order, (seen, left) in enumerate(zip(self.seen, self.left), 1):
-            own = codes & np.uint32((1 << BITS * order) - 1)
-            p = seen.find(own, 0.0) + left.find(own >> np.uint32(BITS), 1.0) * p
-        return np.log2(p)
+    `left[n]` the share of each context that is left to shorter n-grams."""
+
+    def __init__(self, orders: np.ndarray, hashes: np.ndarray, shares: np.ndarray):
+        self.seen, self.left = [], []
+        for order in range(1, ORDER + 1):
+            own = np.flatnonzero(orders == order)
+            own = own[np.argsort(hashes[own])]
+            contexts, at = np.unique(hashes[own] >> np.uint64(BITS), return_inverse=True)
+            self.seen.append(NgramTable(hashes[own], shares[own]))
+            self.left.append(NgramTable(contexts, 1.0 - np.bincount(at, shares[own], len(contexts))))
+
+    def log2_probability(self, hashes: np.ndarray) -> np.ndarray:
+        """log2 of the probability of each n-gram's last character after the others."""
+        out = np.empty(len(hashes))
+        for i in range(0, len(hashes), CHARACTERS_AT_ONCE):
+            different, at = np.unique(hashes[i:i + CHARACTERS_AT_ONCE], return_inverse=True)
+            p = np.full(len(different), 2.0 ** -BITS)
+            for order, (seen, left) in enumerate(zip(self.seen, self.left), 1):
+                own = different & np.uint64((1 << BITS * order) - 1)
+                p = seen.find(own, 0.0) + left.find(own >> np.uint64(BITS), 1.0) * p
+            out[i:i + CHARACTERS_AT_ONCE] = np.log2(p)[at]
+        return out
 
 
 def count_ngrams(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """Occurrences of each n-gram in each language: `lang`, `code`, `n`."""
+    """Occurrences of each n-gram of the highest order in each language: `lang`, `ngram`, `n`."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch.column(1).unique().to_pylist():
                 own = batch.filter(pc.equal(batch.column(1), name)).column(0)
                 data, offsets = text_bytes(own)
-                found = [np.sort(text_codes(data[offsets[a]:offsets[b]],
-                                            offsets[a:b + 1] - offsets[a]))
-                         for a, b in text_groups(offsets)]
-                codes, n = np.unique_counts(np.sort(np.concatenate(found)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(codes), pa.string()),
-                     pa.array(codes.astype(np.int32)), pa.array(n.astype(np.int64))],
-                    names=["lang", "code", "n"])
+                for a, b in text_groups(offsets):
+                    hashes, _ = ngram_hashes(data[offsets[a]:offsets[b]],
+                                             offsets[a:b + 1] - offsets[a])
+                    hashes, n = np.unique_counts(hashes)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(hashes), pa.string()),
+                         pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64))],
+                        names=["lang", "ngram", "n"])
 
     rows = docs.select(F.col(text), F.coalesce(F.col(lang), F.lit(""))).where(F.length(text) > 0)
-    return rows.mapInArrow(count, "lang string, code int, n long").groupBy("lang", "code").agg(
+    return rows.mapInArrow(count, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(
         F.sum("n").alias("n"))
 
 
-def learn_models(docs: DataFrame, text: str = "text",
-                 lang: str = "lang") -> dict[str, KneserNeyModel]:
-    """A model for each language, from all its texts; null stands for one language, ``""``."""
-    def estimate(table: pa.Table) -> pa.Table:
-        table = table.sort_by("code")
-        model = KneserNeyModel.estimate(table["code"].to_numpy().astype(np.uint32),
-                                        table["n"].to_numpy())
-        parts = [(t.codes.tobytes(), t.values.astype(np.float32).tobytes())
-                 for t in [*model.seen, *model.left]]
-        return pa.table({"lang": table["lang"][:1], "parts": pa.array(
-            [[x for part in parts for x in part]], pa.list_(pa.binary()))})
-
-    rows = count_ngrams(docs, text, lang).groupBy("lang").applyInArrow(
-        estimate, "lang string, parts array<binary>").collect()
+def discounted_shares(counts: DataFrame, least_share: float) -> DataFrame:
+    """The discounted share of each frequent n-gram after its context: `lang`, `ngram`, `share`.
+
+    The three discounts, for n-grams counted once, twice and more often, follow from how many
+    n-grams of the language are counted one to four times.
+    """
+    sizes = counts.groupBy("lang").agg(
+        F.sum("n").alias("all"), *[F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)])
+    y = F.col("n1") / F.greatest(F.col("n1") + 2 * F.col("n2"), F.lit(1))
+    discounts = [F.when(F.col(f"n{i}") == 0, 0.5).otherwise(F.greatest(F.lit(0.1), F.least(
+        F.lit(i - 0.1), i - (i + 1) * y * F.col(f"n{i + 1}") / F.col(f"n{i}")))) for i in (1, 2, 3)]
+    context = F.shiftrightunsigned("ngram", BITS).alias("context")
+    totals = counts.groupBy("lang", context).agg(F.sum("n").alias("total"))
+    # One row for each language.
+    kept = counts.join(F.broadcast(sizes.select("lang", "all", F.array(*discounts).alias("d"))), "lang")
+    kept = kept.where(F.col("n") >= least_share * F.col("all")).select("*", context)
+    taken = F.element_at("d", F.least("n", F.lit(3)).cast("int"))
+    return kept.join(totals, ["lang", "context"]).select(
+        "lang", "ngram", ((F.col("n") - taken) / F.col("total")).alias("share"))
+
+
+def learn_models(docs: DataFrame, text: str = "text", lang: str = "lang",
+                 least_share: float = LEAST_SHARE) -> dict[str, KneserNeyModel]:
+    """A model for each language, from all its texts; null stands for one language, ``""``.
+
+    Models are kept in memory, so `lang` should hold languages, of which there are few.
+    """
+    counts, orders = saved(count_ngrams(docs, text, lang)), []
+    for order in range(ORDER, 0, -1):
+        orders.append(discounted_shares(counts, least_share).withColumn("order", F.lit(order)))
+        # Shorter n-grams count by how many different characters stand before them.
+        shorter = F.col("ngram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))
+        counts = counts.groupBy("lang", shorter.alias("ngram")).agg(F.count("*").alias("n"))
+    found = reduce(DataFrame.unionByName, orders).toArrow()
     models = {}
-    for row in rows:
-        tables = [NgramTable(np.frombuffer(a, dtype=np.uint32), np.frombuffer(b, dtype=np.float32))
-                  for a, b in zip(row["parts"][::2], row["parts"][1::2])]
-        models[row["lang"]] = KneserNeyModel(tables[:ORDER], tables[ORDER:])
+    for name in found["lang"].unique().to_pylist():
+        own = found.filter(pc.equal(found["lang"], name))
+        models[name] = KneserNeyModel(own["order"].to_numpy(), own["ngram"].to_numpy().view(np.uint64),
+                                      own["share"].to_numpy())
     return models
 
 
@@ -187,9 +211,10 @@ def duplicate_lines(text: str) -> int:
 
 def measure_texts(docs: DataFrame, models: dict[str, KneserNeyModel], key: str = "doc_id",
                   text: str = "text", lang: str = "lang") -> DataFrame:
-    """Counts of every text and its `bits`, the log2 of its perplexity per byte.
+    """Counts of every text and its `bits`, the log2 of its perplexity per character.
 
-    `bits` is null for null and empty texts. Every row gives one row.
+    `bits` is null for null and empty texts, and for languages without a model. Every row
+    gives one row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
@@ -204,12 +229,14 @@ def measure_texts(docs: DataFrame, models: dict[str, KneserNeyModel], key: str =
             per_text = [np.diff(np.concatenate([[0], np.cumsum(x)])[bounds])
                         for x in (~_SPACE[part] & ~_CONTINUES[part], _SYMBOL[part])]
             bits = np.full(b - a, np.nan)
-            codes = text_codes(part, bounds)
-            for name in set(langs[a:b]):
-                for i in np.flatnonzero(langs[a:b] == name):
-                    if bounds[i] < bounds[i + 1]:
-                        bits[i] = -_all_probabilities(shared, name)[
-                            codes[bounds[i]:bounds[i + 1]]].mean(dtype=np.float64)
+            hashes, begins = ngram_hashes(part, bounds)
+            sizes = np.diff(begins)
+            for name in set(langs[a:b]) & shared.value.keys():
+                own = (langs[a:b] == name) & (sizes > 0)
+                if own.any():
+                    logs = shared.value[name].log2_probability(hashes[np.repeat(own, sizes)])
+                    first_of = np.cumsum(sizes[own]) - sizes[own]
+                    bits[own] = -np.add.reduceat(logs, first_of) / sizes[own]
             words = hash_words(part, starts, lower=False)
             for column, values in zip(columns, (np.diff(first), *per_text,
                                                 repeated_words(words, first), bits)):
@@ -228,19 +255,12 @@ def measure_texts(docs: DataFrame, models: dict[str, KneserNeyModel], key: str =
                        "n_symbols long, n_dup_lines long, n_repeat_words long, bits double")
 
 
-@lru_cache(maxsize=16)
-def _all_probabilities(shared: object, lang: str) -> np.ndarray:
-    """log2 probabilities of all possible n-grams of a language, made once in a worker."""
-    codes = np.arange(1 << BITS * ORDER, dtype=np.uint32)
-    return shared.value[lang].log2_probability(codes).astype(np.float32)
-
-
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text",
                   lang: str = "lang") -> DataFrame:
     """Measure every text and keep those that pass all rules.
 
     Returns `key`, the counts, `base_failed` (too few words, or too many in repeated
-    windows), `perplexity` per byte, the `lower` and `upper` bound of its language's band
+    windows), `perplexity` per character, the `lower` and `upper` bound of its language's band
     for its length, and `kept`. Null texts count as empty and fail. A language whose texts all
     fail the base rules has no band, and none of its texts is kept.
     """
