@@ -270,7 +270,8 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text",
     measured = measured.withColumn("base_failed", failed)
     bands = measured.where(~F.col("base_failed")).groupBy("lang").agg(
         F.percentile_approx("bits", [0.25, 0.75], 10_000).alias("q"))
-    judged = measured.join(bands, "lang", "left")
+    # One row for each language.
+    judged = measured.join(F.broadcast(bands), "lang", "left")
     reach = (BAND_WIDTH * (F.col("q")[1] - F.col("q")[0])
              * (1 + SHORT_TEXT_ROOM / F.sqrt(F.greatest("n_words", F.lit(1)))))
     judged = judged.withColumns({
