@@ -4,7 +4,8 @@ A text is cut wherever no piece of the vocabulary joins the two characters besid
 cut, so the parts (pre-tokens) are encoded independently of each other. Each distinct
 pre-token is encoded once for the whole corpus; a document's count is the sum over its
 pre-tokens. The most frequent ones are added up where the text is read, from a table of
-bounded size, so no frequent pre-token is shuffled; the others are joined.
+bounded size, so no frequent pre-token is shuffled; the others are joined by their hashes.
+Should two pre-tokens have one hash, both are treated like frequent ones, so counts are exact.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,7 @@ from tabscore.session import saved
 # too long. There can't be more than FREQUENT of them.
 FREQUENT = 500_000
 FREQUENT_LENGTH = 32
+HASH_BITS = 64
 # Distinct pre-tokens counted in a task before they are passed on.
 COUNTED_TOGETHER = 500_000
 
@@ -59,6 +62,11 @@ class Pieces:
         return len(self.model.encode(self.mark + part)) - self.marks
 
 
+def part_hash(part: str, bits: int) -> int:
+    """The first bits of a pre-token's hash, as a signed number."""
+    return (xxhash.xxh64_intdigest(part.encode()) - (1 << 63)) >> (64 - bits)
+
+
 @lru_cache(maxsize=1)
 def read_pieces(model: bytes) -> Pieces:
     """Each Python worker reads the model once."""
@@ -75,7 +83,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text",
     gives an empty table.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared, bits = spark.sparkContext.broadcast(model), HASH_BITS
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, found = read_pieces(shared.value), Counter()
@@ -97,18 +105,22 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text",
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = read_pieces(shared.value)
         for batch in batches:
-            counts = [pieces.count(part) for part in batch.column("part").to_pylist()]
-            yield batch.append_column("tokens", pa.array(counts, pa.int64()))
+            parts = batch.column("part").to_pylist()
+            yield batch.append_column("tokens", pa.array(map(pieces.count, parts), pa.int64())) \
+                .append_column("hash", pa.array([part_hash(p, bits) for p in parts], pa.int64()))
 
     filled = docs.where(F.length(text) > 0).select(text)
     distinct = filled.mapInArrow(frequencies, "part string, n long").groupBy("part").agg(
         F.sum("n").alias("n"))
-    known = saved(distinct.mapInArrow(sizes, "part string, n long, tokens long"))
+    known = saved(distinct.mapInArrow(sizes, "part string, n long, tokens long, hash long"))
     total = known.agg(F.sum("n")).first()[0] or 0
     top = known.where((F.col("n") >= total / FREQUENT) & (F.length("part") <= FREQUENT_LENGTH))
-    frequent = spark.sparkContext.broadcast(dict(top.select("part", "tokens").collect()))
+    # Among 64-bit hashes of ten billion pre-tokens about three pairs are alike.
+    alike = known.groupBy("hash").count().where("count > 1").select("hash").collect()
+    named = top.unionByName(known.where(F.col("hash").isin([r[0] for r in alike])))
+    frequent = spark.sparkContext.broadcast(dict(named.select("part", "tokens").collect()))
 
-    rest = T.ArrayType(T.StructType().add("part", T.StringType()).add("n", T.LongType()))
+    rest = T.ArrayType(T.StructType().add("hash", T.LongType()).add("n", T.LongType()))
     others = [c for c in docs.columns if c.lower() not in (text.lower(), n_bytes, n_tokens)]
     rows = docs.select(
         F.struct(*others, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias(n_bytes))
@@ -124,12 +136,12 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text",
                     if part in tokens:
                         total += n * tokens[part]
                     else:
-                        left.append(part)
+                        left.append(part_hash(part, bits))
                         counts.append(n)
                 sums.append(total)
                 ends.append(len(left))
             pairs = pa.StructArray.from_arrays(
-                [pa.array(left, pa.string()), pa.array(counts, pa.int64())], names=["part", "n"])
+                [pa.array(left, pa.int64()), pa.array(counts, pa.int64())], names=["hash", "n"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(sums, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)],
@@ -140,7 +152,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text",
     # Written, so that the row numbers stay the same when tasks are repeated.
     summed = saved(rows.mapInArrow(add_up, schema).withColumn(
         "id", F.monotonically_increasing_id()))
-    rare = summed.select("id", F.inline("left")).join(known.select("part", "tokens"), "part")
+    rare = summed.select("id", F.inline("left")).join(known.select("hash", "tokens"), "hash")
     rare = rare.groupBy("id").agg(F.sum(F.col("n") * F.col("tokens")).alias("more"))
     return summed.join(rare, "id", "left").select(
         "row.*", (F.col("sum") + F.coalesce("more", F.lit(0))).alias(n_tokens))

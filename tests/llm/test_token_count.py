@@ -24,8 +24,10 @@ def test_equals_encoding_whole_texts(spark, monkeypatch):
                                  "doc_id long, text string, N_tokens int, part string")
     with open(path, "rb") as model:
         content = model.read()
-    # With few frequent pre-tokens most are joined; with many, none is.
-    for frequent in (10, 100_000):
+    # With few frequent pre-tokens most are joined; with many, none is. Of short hashes many are
+    # alike.
+    for frequent, bits in (10, 64), (100_000, 64), (10, 9):
+        monkeypatch.setattr(token_count, "HASH_BITS", bits)
         monkeypatch.setattr(token_count, "FREQUENT", frequent)
         monkeypatch.setattr(token_count, "COUNTED_TOGETHER", frequent)
         counted = token_count.count_tokens(docs.repartition(4), content)
