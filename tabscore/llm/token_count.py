@@ -28,7 +28,9 @@ from tabscore.session import saved
 # too long. There can't be more than FREQUENT of them.
 FREQUENT = 500_000
 FREQUENT_LENGTH = 32
-HASH_BITS = 64
+# Hashes get two bits for each bit of the number of distinct pre-tokens, less these. On average
+# at most 128 pairs are alike then, however many pre-tokens there are, and no bit is wasted.
+SPARED_BITS = 8
 # Distinct pre-tokens counted in a task before they are passed on.
 COUNTED_TOGETHER = 500_000
 
@@ -83,7 +85,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text",
     gives an empty table.
     """
     spark = docs.sparkSession
-    shared, bits = spark.sparkContext.broadcast(model), HASH_BITS
+    shared = spark.sparkContext.broadcast(model)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, found = read_pieces(shared.value), Counter()
@@ -107,15 +109,16 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text",
         for batch in batches:
             parts = batch.column("part").to_pylist()
             yield batch.append_column("tokens", pa.array(map(pieces.count, parts), pa.int64())) \
-                .append_column("hash", pa.array([part_hash(p, bits) for p in parts], pa.int64()))
+                .append_column("hash", pa.array([part_hash(p, 64) for p in parts], pa.int64()))
 
     filled = docs.where(F.length(text) > 0).select(text)
     distinct = filled.mapInArrow(frequencies, "part string, n long").groupBy("part").agg(
         F.sum("n").alias("n"))
     known = saved(distinct.mapInArrow(sizes, "part string, n long, tokens long, hash long"))
-    total = known.agg(F.sum("n")).first()[0] or 0
+    total, different = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    bits = min(64, max(1, 2 * different.bit_length() - SPARED_BITS))
+    known = known.withColumn("hash", F.shiftright("hash", 64 - bits))
     top = known.where((F.col("n") >= total / FREQUENT) & (F.length("part") <= FREQUENT_LENGTH))
-    # Among 64-bit hashes of ten billion pre-tokens about three pairs are alike.
     alike = known.groupBy("hash").count().where("count > 1").select("hash").collect()
     named = top.unionByName(known.where(F.col("hash").isin([r[0] for r in alike])))
     frequent = spark.sparkContext.broadcast(dict(named.select("part", "tokens").collect()))

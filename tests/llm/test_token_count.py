@@ -26,8 +26,8 @@ def test_equals_encoding_whole_texts(spark, monkeypatch):
         content = model.read()
     # With few frequent pre-tokens most are joined; with many, none is. Of short hashes many are
     # alike.
-    for frequent, bits in (10, 64), (100_000, 64), (10, 9):
-        monkeypatch.setattr(token_count, "HASH_BITS", bits)
+    for frequent, spared in (10, 8), (100_000, 8), (10, 12):
+        monkeypatch.setattr(token_count, "SPARED_BITS", spared)
         monkeypatch.setattr(token_count, "FREQUENT", frequent)
         monkeypatch.setattr(token_count, "COUNTED_TOGETHER", frequent)
         counted = token_count.count_tokens(docs.repartition(4), content)
