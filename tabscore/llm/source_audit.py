@@ -7,7 +7,7 @@ the whole corpus; the terms then take over its counts in every source.
 
 from __future__ import annotations
 
-import string
+import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -21,6 +21,7 @@ from tabscore.session import saved
 
 # Runs of letters; every character beyond ASCII counts as one.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 # A term is kept if so many documents of its language have it. The chunk counts below name
 # two documents, which is enough to tell distinct ones apart up to three.
 LEAST_DOCUMENTS = 3
@@ -41,15 +42,33 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def listed(keys: pa.ChunkedArray, numbers: np.ndarray, name: str) -> pa.RecordBatch:
+    """One row for each key, with the numbers of all its rows one after the other.
+
+    Equal keys must be neighbours. Far smaller than a list of its own for each kind of number.
+    """
+    runs = pa.chunked_array(keys, pa.binary()).combine_chunks().dictionary_encode()
+    starts = np.flatnonzero(np.diff(runs.indices.to_numpy(), prepend=-1))
+    lists = pa.ListArray.from_arrays(
+        np.append(starts, len(numbers)).astype(np.int32) * numbers.shape[1], numbers.ravel())
+    return pa.RecordBatch.from_arrays(
+        [runs.dictionary.cast(pa.string()), lists], names=[name, "numbers"])
+
+
 def count_chunks(docs: DataFrame) -> DataFrame:
     """One row for each chunk of the corpus, with its occurrences in each group.
 
-    `counts` lists, for each group that has the chunk, its occurrences there, the documents
-    that have it, and the first and last of these.
+    Chunks are in lower case, without what is no letter at their ends. `counts` lists, for
+    each group that has the chunk, its occurrences there, the documents that have it, and the
+    first and last of these.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            found = [Counter(text.as_py().split()) for text in batch.column("text")]
+            # Of bytes, lower() changes A-Z alone.
+            found = [Counter(chunk.strip(NO_LETTERS) for chunk in text.as_py().lower().split())
+                     for text in batch.column("text")]
+            for chunks in found:
+                chunks.pop(b"", None)
             row = np.repeat(np.arange(len(found)), list(map(len, found)))
             table = pa.table({
                 "chunk": pa.array(chain.from_iterable(found), pa.binary()),
@@ -58,18 +77,11 @@ def count_chunks(docs: DataFrame) -> DataFrame:
             del found
             sums = table.group_by(["chunk", "group"]).aggregate(
                 [("n", "sum"), ("id", "count"), ("id", "min"), ("id", "max")]).sort_by("chunk")
-            if not sums.num_rows:
-                continue
-            # Five numbers for each group, one after the other: far smaller than five lists.
-            group, n, ids, first, last = (sums[c].to_numpy() for c in (
-                "group", "n_sum", "id_count", "id_min", "id_max"))
-            numbers = np.column_stack([group, n, ids, first, last - first]).astype(np.int64)
-            runs = sums["chunk"].combine_chunks().dictionary_encode()
-            starts = np.flatnonzero(np.diff(runs.indices.to_numpy(), prepend=-1))
-            lists = pa.ListArray.from_arrays(
-                np.append(starts, len(numbers)).astype(np.int32) * 5, numbers.ravel())
-            yield pa.RecordBatch.from_arrays(
-                [runs.dictionary.cast(pa.string()), lists], names=["chunk", "numbers"])
+            if sums.num_rows:
+                group, n, ids, first, last = (sums[c].to_numpy() for c in (
+                    "group", "n_sum", "id_count", "id_min", "id_max"))
+                yield listed(sums["chunk"].chunks, np.column_stack(
+                    [group, n, ids, first, last - first]).astype(np.int64), "chunk")
 
     counted = docs.select("group", F.monotonically_increasing_id().alias("id"),
                           F.col("text").cast("binary").alias("text")).mapInArrow(
@@ -86,19 +98,55 @@ def count_chunks(docs: DataFrame) -> DataFrame:
 
 
 def count_terms(chunks: DataFrame) -> DataFrame:
-    """Occurrences of each term in each group, and its documents, exact up to LEAST_DOCUMENTS."""
-    small = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
-    split = chunks.select(F.regexp_extract_all(small, F.lit(TERM), 0).alias("terms"), "counts")
-    # A chunk of one or two documents names them all. Of two, the second adds no occurrences.
-    named = F.expr("""case
-        when docs = 1 then array(named_struct('n', n, 'id', first))
-        when docs = 2 then array(named_struct('n', n, 'id', first),
-                                 named_struct('n', 0L, 'id', last))
-        else array(named_struct('n', n, 'id', cast(null as long))) end""")
-    found = split.select(F.explode("terms").alias("term"), "counts").select(
-        "term", F.inline("counts")).select("group", "term", "docs", F.inline(named))
-    return found.groupBy("group", "term").agg(
-        F.sum("n").alias("n"), F.greatest(F.count_distinct("id"), F.max("docs")).alias("docs"))
+    """Occurrences of each term in each group, and its documents, exact up to LEAST_DOCUMENTS.
+
+    The rows are dealt out by term alone.
+    """
+    terms_of = re.compile(TERM.encode()).findall
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = [terms_of(chunk.as_py()) for chunk in batch.column("chunk")]
+            lists = batch.column("counts")
+            sizes, entries = lists.value_lengths().to_numpy(), lists.flatten()
+            # Each term takes over all entries of its chunk.
+            row = np.repeat(np.arange(len(terms)), list(map(len, terms)))
+            taken = np.repeat(np.arange(len(row)), sizes[row])
+            place = np.arange(len(taken)) - np.repeat(
+                np.cumsum(sizes[row]) - sizes[row], sizes[row])
+            entry = (np.cumsum(sizes) - sizes)[row][taken] + place
+            group, n, docs, first, last = (entries.field(c).to_numpy()[entry] for c in (
+                "group", "n", "docs", "first", "last"))
+            # A chunk of one or two documents names them all. Numbers below 0 stand for three
+            # or more. Only the first document named has the occurrences.
+            two, three = docs == 2, docs > 2
+            names = pa.array(chain.from_iterable(terms), pa.binary()).take(taken)
+            named = pa.concat_tables([pa.table({
+                "term": names.filter(pa.array(rows)), "group": group[rows], "n": count[rows],
+                "id": ids[rows]}) for rows, count, ids in (
+                    (~three, n, first), (two, n * 0, last),
+                    *((three, n * (i == 1), n * 0 - i) for i in (1, 2, 3)))])
+            sums = named.group_by(["term", "group", "id"]).aggregate([("n", "sum")]).sort_by(
+                [("term", "ascending"), ("group", "ascending")])
+            if not sums.num_rows:
+                continue
+            # Three documents of a term and group are enough; the third takes over the rest.
+            group = sums["group"].to_numpy()
+            codes = sums["term"].combine_chunks().dictionary_encode().indices.to_numpy()
+            new = (np.diff(codes, prepend=-1) != 0) | (np.diff(group, prepend=-1) != 0)
+            at = np.arange(len(new))
+            kept = np.flatnonzero(at - np.maximum.accumulate(at * new) < LEAST_DOCUMENTS)
+            numbers = np.column_stack([group[kept], np.add.reduceat(sums["n_sum"].to_numpy(), kept),
+                                       sums["id"].to_numpy()[kept]]).astype(np.int64)
+            yield listed(sums["term"].take(kept).chunks, numbers, "term")
+
+    found = chunks.select(F.col("chunk").cast("binary").alias("chunk"), "counts").mapInArrow(
+        split, "term string, numbers array<long>")
+    entries = F.expr("""transform(sequence(0, size(numbers) - 3, 3), i -> named_struct(
+        'group', int(numbers[i]), 'n', numbers[i + 1], 'id', numbers[i + 2]))""")
+    return found.repartition("term").select("term", F.inline(entries)).groupBy(
+        "term", "group", "id").agg(F.sum("n").alias("n")).groupBy("term", "group").agg(
+        F.sum("n").alias("n"), F.count("*").alias("docs"))
 
 
 def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
