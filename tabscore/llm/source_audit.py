@@ -28,7 +28,9 @@ LEAST_DOCUMENTS = 3
 # Terms listed for each source.
 LISTED_TERMS = 200
 # Bytes of text whose chunks a task counts at once; a longer text is counted by itself.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 21
+# Counts of chunks in a group that a task merges before it passes them on.
+MERGED_ROWS = 1 << 20
 # Terms times sources compared at once.
 CELLS = 1 << 20
 
@@ -62,26 +64,42 @@ def count_chunks(docs: DataFrame) -> DataFrame:
     each group that has the chunk, its occurrences there, the documents that have it, and the
     first and last of these.
     """
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        sums = {"n": "sum", "docs": "sum", "first": "min", "last": "max"}
+        return pa.concat_tables(tables).group_by(["chunk", "group"]).aggregate(
+            list(sums.items())).select(["chunk", "group", *map("_".join, sums.items())]) \
+            .rename_columns(["chunk", "group", *sums])
+
+    def count_slice(batch: pa.RecordBatch) -> pa.Table:
+        # Of bytes, lower() changes A-Z alone.
+        found = [Counter(chunk.strip(NO_LETTERS) for chunk in text.as_py().lower().split())
+                 for text in batch.column("text")]
+        for chunks in found:
+            chunks.pop(b"", None)
+        row = np.repeat(np.arange(len(found)), list(map(len, found)))
+        ids = batch.column("id").take(row)
+        return merged([pa.table({
+            "chunk": pa.array(chain.from_iterable(found), pa.binary()),
+            "group": batch.column("group").take(row),
+            "n": pa.array(chain.from_iterable(f.values() for f in found), pa.int64()),
+            "docs": np.ones(len(row), dtype=np.int64), "first": ids, "last": ids})])
+
+    def rows(tables: list[pa.Table]) -> pa.RecordBatch:
+        sums = merged(tables).sort_by("chunk")
+        group, n, ids, first, last = (sums[c].to_numpy() for c in (
+            "group", "n", "docs", "first", "last"))
+        return listed(sums["chunk"].chunks, np.column_stack(
+            [group, n, ids, first, last - first]).astype(np.int64), "chunk")
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = []
         for batch in (part for whole in batches for part in slices(whole)):
-            # Of bytes, lower() changes A-Z alone.
-            found = [Counter(chunk.strip(NO_LETTERS) for chunk in text.as_py().lower().split())
-                     for text in batch.column("text")]
-            for chunks in found:
-                chunks.pop(b"", None)
-            row = np.repeat(np.arange(len(found)), list(map(len, found)))
-            table = pa.table({
-                "chunk": pa.array(chain.from_iterable(found), pa.binary()),
-                "n": pa.array(chain.from_iterable(f.values() for f in found), pa.int64()),
-                "group": batch.column("group").take(row), "id": batch.column("id").take(row)})
-            del found
-            sums = table.group_by(["chunk", "group"]).aggregate(
-                [("n", "sum"), ("id", "count"), ("id", "min"), ("id", "max")]).sort_by("chunk")
-            if sums.num_rows:
-                group, n, ids, first, last = (sums[c].to_numpy() for c in (
-                    "group", "n_sum", "id_count", "id_min", "id_max"))
-                yield listed(sums["chunk"].chunks, np.column_stack(
-                    [group, n, ids, first, last - first]).astype(np.int64), "chunk")
+            tables.append(count_slice(batch))
+            if sum(table.num_rows for table in tables) >= MERGED_ROWS:
+                yield rows(tables)
+                tables = []
+        if any(table.num_rows for table in tables):
+            yield rows(tables)
 
     counted = docs.select("group", F.monotonically_increasing_id().alias("id"),
                           F.col("text").cast("binary").alias("text")).mapInArrow(

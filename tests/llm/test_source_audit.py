@@ -44,6 +44,7 @@ def expected(rows) -> list[tuple]:
 
 def test_matches_direct_computation(spark, monkeypatch):
     monkeypatch.setattr(source_audit, "SLICE_BYTES", 700)
+    monkeypatch.setattr(source_audit, "MERGED_ROWS", 300)
     rng = random.Random(3)
     words = ["".join(rng.choices("aBcé", k=rng.randint(1, 4))) for _ in range(150)]
     ends = ["", "", ",", "!", "-x", "."]
