@@ -30,7 +30,7 @@ LISTED_TERMS = 200
 # Bytes of text whose chunks a task counts at once; a longer text is counted by itself.
 SLICE_BYTES = 1 << 21
 # Counts of chunks in a group that a task merges before it passes them on.
-MERGED_ROWS = 1 << 20
+MERGED_ROWS = 1 << 18
 # Terms times sources compared at once.
 CELLS = 1 << 20
 
