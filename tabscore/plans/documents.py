@@ -7,7 +7,6 @@ from collections.abc import Sequence
 import os
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,7 @@ from tabscore.operators import encoding as E
 from tabscore.operators.scoring import add_margins, collect_specs, dictionary_entries, features_array
 from tabscore.plans.models import current_models
 from tabscore.session import read_table, work_dir
+from tabscore.sources.keyed import change_keyed, last_change, read_keyed
 from tabscore.sources.tables import census_rows
 
 # Moment the replay view reconstructs (UTC).
@@ -48,23 +48,20 @@ def current_docs(spark: SparkSession, base: str, columns: Sequence[str] | None =
 def apply_changes(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of changes into the document state table at `table_dir`.
 
-    The state keeps tombstones; each merge writes a new snapshot `v=<n>` and
-    leaves older snapshots untouched, and re-applying a batch leaves the state
-    unchanged. Returns the merged state.
+    The state keeps tombstones. Only changes newer than the state are written, with the hash
+    buckets that they fall into, so applying a batch again writes nothing. Returns the
+    merged state.
     """
-    try:
-        snapshots = spark.read.parquet(table_dir)
-        latest = snapshots.agg(F.max("v")).first()[0]
-    except AnalysisException:
-        snapshots, latest = None, None
-    state = snapshots.where(F.col("v") == latest).drop("v") if latest is not None else None
-    merged = D.merge_state(state, batch)
-    if state is not None and merged.exceptAll(state).limit(1).count() == 0:
-        return state
-    nxt = 1 if latest is None else int(latest) + 1
-    path = os.path.join(table_dir, f"v={nxt}")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    state = read_keyed(spark, table_dir)
+    news = D.latest_versions(batch)
+    if state is not None:
+        known = state.select("doc_id", F.col("version").alias("known version"))
+        news = news.join(known, "doc_id", "left").where(
+            F.col("known version").isNull() | (F.col("version") > F.col("known version")))
+    number = (last_change(spark, table_dir) or 0) + 1
+    change_keyed(spark, table_dir, number, news, "doc_id", D.merge_state)
+    state = read_keyed(spark, table_dir)
+    return D.merge_state(None, batch) if state is None else state
 
 
 def current_docs_merge(spark: SparkSession, base: str) -> DataFrame:

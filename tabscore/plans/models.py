@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabscore.session import read_table, run_dir, work_dir
+from tabscore.session import read_table, run_dir, stored_table, work_dir
 from tabscore.sources.models import MODEL_READ_COLUMNS, parse_model_files
 
 REGISTRY_COLUMNS = ["model_name", "model_id", "saved_at", "model_type", "num_features"]
@@ -39,9 +38,8 @@ def current_models(spark: SparkSession, base: str) -> DataFrame:
 
 def _read_registry(spark: SparkSession, registry_dir: str) -> tuple[DataFrame | None, int]:
     """Latest committed registry snapshot and its number (None, 0 when there is none)."""
-    try:
-        snapshots = spark.read.parquet(registry_dir)
-    except AnalysisException:
+    snapshots = stored_table(spark, registry_dir)
+    if snapshots is None:
         return None, 0
     latest = snapshots.agg(F.max("v")).first()[0]
     if latest is None:

@@ -445,6 +445,23 @@ ranked_c AS (SELECT *, row_number() OVER (PARTITION BY query_id, model_name
 SELECT query_id, model_name, rank::INTEGER AS rank, doc_id, margin FROM ranked_c WHERE rank <= 10
 """
 
+CANARY_RERANK_SQL = f"""
+WITH {_JUDGED_MODELS}, {_CURRENT_DOCS}, {_USABLE}, {_margins("true")},
+cands AS (SELECT DISTINCT r.query_id, r.doc_id, live.margin AS live, canary.margin AS canary
+          FROM score_requests r
+          JOIN margins live ON live.doc_id = r.doc_id AND live.model_name = 'income-lr'
+          JOIN margins canary ON canary.doc_id = r.doc_id AND canary.model_name = 'income-lr-canary'
+          WHERE r.model_name = 'income-lr'),
+places AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY live DESC, doc_id) AS l,
+                  row_number() OVER (PARTITION BY query_id ORDER BY canary DESC, doc_id) AS c
+           FROM cands)
+SELECT query_id, count(*)::BIGINT AS candidates,
+       count(*) FILTER (WHERE l <= 10 AND c <= 10)::BIGINT AS kept,
+       max(doc_id) FILTER (WHERE l = 1) AS live_first,
+       max(doc_id) FILTER (WHERE c = 1) AS canary_first
+FROM places GROUP BY 1
+"""
+
 RANKED_DOCS_SQL = f"""
 WITH {_JUDGED_MODELS}, {_CURRENT_DOCS}, {_USABLE}, {_margins("model_name = 'income-lr'")},
 s AS (SELECT m.doc_id, m.margin, coalesce({strip('d.native_country')}, '') AS country
@@ -534,6 +551,7 @@ REFERENCE_SQL = {
     "unscorable_requests": UNSCORABLE_SQL,
     "unseen_token_rate_by_model_day": UNSEEN_RATE_SQL,
     "search_rerank": RERANK_SQL,
+    "canary_rerank_impact": CANARY_RERANK_SQL,
     "rank_by_score": RANKED_DOCS_SQL,
     "dictionary_encode": DOC_CODES_SQL,
     "encode_array": CELL_LIST_SQL,

@@ -24,7 +24,7 @@ from tabscore.operators.scoring import (
 from tabscore.plans.documents import INCOME_MODEL, changes, current_docs, model_by_name
 from tabscore.plans.models import judged_models
 from tabscore.plans.traffic import utc_day
-from tabscore.session import read_table, run_dir
+from tabscore.session import read_table, run_dir, saved
 from tabscore.sources.tables import DOC_COLUMNS
 
 # Current models applied by name.
@@ -137,6 +137,37 @@ def canary_comparison(spark: SparkSession, base: str) -> DataFrame:
                    F.avg(F.abs(m_live - m_can)).alias("mean_abs_margin_diff"))
 
 
+def canary_rerank_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How the best ten documents of each search query would change under the canary model.
+
+    A query's candidates are the current documents that its requests to the live income
+    model name. `kept` of them are in both top lists; `live_first` and `canary_first` lead
+    them. Each candidate is scored once by both models, and a query with very many
+    candidates is ranked in parts.
+    """
+    models = [model_by_name(spark, base, name) for name in (INCOME_MODEL, CANARY_MODEL)]
+    specs, entries = [spec for spec, _ in models], models[0][1].unionByName(models[1][1])
+    wanted = read_table(spark, base, "score_requests").where(
+        F.col("model_name") == INCOME_MODEL).select("query_id", "doc_id").distinct()
+    features = sorted({f for spec in specs for f in spec.feature_names})
+    scored = add_margins(current_docs(spark, base, features), specs, entries).select(
+        "doc_id", F.col("__m0").alias("live"), F.col("__m1").alias("canary"))
+    candidates = saved(wanted.join(scored, "doc_id"))
+
+    def top(model: str) -> DataFrame:
+        best = top_k_per_group(candidates, ["query_id"], [F.col(model).desc(), F.col("doc_id")],
+                               TOP_PER_QUERY, "doc_id")
+        return best.select("query_id", "doc_id", F.col("rank").alias(f"{model}_rank"))
+
+    ranked = top("live").join(top("canary"), ["query_id", "doc_id"], "full")
+    changes = ranked.groupBy("query_id").agg(
+        F.count_if(F.col("live_rank").isNotNull() & F.col("canary_rank").isNotNull()).alias("kept"),
+        *[F.max(F.when(F.col(f"{model}_rank") == 1, F.col("doc_id"))).alias(f"{model}_first")
+          for model in ("live", "canary")])
+    sizes = candidates.groupBy("query_id").agg(F.count("*").alias("candidates"))
+    return sizes.join(changes, "query_id")
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id (redeliveries repeat the whole row)."""
     return requests.dropDuplicates(["request_id"])

@@ -5,23 +5,18 @@ batch wrote, so a restarted query that replays its last batch from the
 checkpoint neither loses nor repeats rows.
 
 - `append_batch` adds the batch's rows under `batch_id=<id>`.
-- `upsert_batch` keeps a keyed table as snapshots `v=<id>`: snapshot b is the
-  merge of the newest snapshot before b with batch b, so replaying b rebuilds
-  the same snapshot.
 - `first_copies` passes on only rows that no earlier batch had, in whatever order they come.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabscore.session import table_path
+from tabscore.session import stored_table, table_path
 
 # Files per micro-batch of a streamed table; with files of ~128 MB a batch is ~128 GB.
 FILES_PER_BATCH = 1024
@@ -60,19 +55,8 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
 
 
-def _stored(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
-    """The table in `table_dir`, or None if nothing has been written there yet."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    try:
-        return reader.parquet(table_dir)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    rows = _stored(spark, table_dir)
+    rows = stored_table(spark, table_dir)
     return spark.createDataFrame([], schema) if rows is None else rows.drop("batch_id")
 
 
@@ -87,7 +71,7 @@ def first_copies(batch: DataFrame, batch_id: int, seen_dir: str, key: str, time:
     hour = F.floor(F.unix_seconds(time) / 3600)
     rows = batch.dropDuplicates([key]).withColumn("hour of copy", hour)
     kind = batch.schema[key].dataType.simpleString()
-    seen = _stored(spark, seen_dir, f"seen {kind}, batch_id bigint, hour bigint")
+    seen = stored_table(spark, seen_dir, f"seen {kind}, batch_id bigint, hour bigint")
     if seen is not None:
         first, last = batch.agg(F.min(hour), F.max(hour)).first()
         seen = seen.where((F.col("batch_id") < batch_id) & (
@@ -102,7 +86,7 @@ def first_copies(batch: DataFrame, batch_id: int, seen_dir: str, key: str, time:
 def latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None
                     ) -> DataFrame | None:
     """Newest committed snapshot (older than `before` when given), or None."""
-    snaps = _stored(spark, table_dir)
+    snaps = stored_table(spark, table_dir)
     if snaps is None:
         return None
     if before is not None:
@@ -111,13 +95,3 @@ def latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = No
     if v is None:
         return None
     return snaps.where(F.col("v") == v).drop("v")
-
-
-def upsert_batch(spark: SparkSession, table_dir: str, batch_id: int, updates: DataFrame,
-                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-    """Write snapshot `v=<batch_id>` = merge(previous snapshot, updates)."""
-    if updates.isEmpty():
-        return
-    prev = latest_snapshot(spark, table_dir, before=batch_id)
-    merged = merge(prev, updates)
-    merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"v={batch_id}"))
