@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabscore.session import stored_table
 
 # Buckets of a new table. It must stay the same for the life of the table.
-BUCKETS = 256
+BUCKETS = 64
 
 
 def _newest(rows: DataFrame) -> DataFrame:
