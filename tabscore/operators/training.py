@@ -316,6 +316,55 @@ def fit_ridge_exact(df: DataFrame, n_features: int, reg: float) -> tuple[list[fl
     return [float(t) for t in w], float(b)
 
 
+@dataclass(frozen=True)
+class Moments:
+    """Row count, means and centred sums of products of the features and, last, the label."""
+    n: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @staticmethod
+    def none(n_features: int) -> "Moments":
+        return Moments(0, np.zeros(n_features + 1), np.zeros((n_features + 1, n_features + 1)))
+
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of rows together."""
+        n = self.n + other.n
+        if not n:
+            return self
+        apart = other.mean - self.mean
+        return Moments(n, self.mean + apart * (other.n / n), self.scatter + other.scatter
+                       + np.outer(apart, apart) * (self.n * other.n / n))
+
+
+def row_moments(df: DataFrame, n_features: int) -> Moments:
+    """The moments of `features` and `label`, in one pass."""
+    z = [*[F.col("features")[j] for j in range(n_features)], F.col("label")]
+    pairs = [(i, j) for i in range(len(z)) for j in range(i, len(z))]
+    row = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(z)],
+                 *[F.covar_pop(z[i], z[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    if not row["n"]:
+        return Moments.none(n_features)
+    scatter = np.zeros((len(z), len(z)))
+    for i, j in pairs:
+        scatter[i, j] = scatter[j, i] = row[f"c{i}_{j}"] * row["n"]
+    return Moments(row["n"], np.array([row[f"m{i}"] for i in range(len(z))]), scatter)
+
+
+def ridge_from_moments(data: Moments, reg: float) -> tuple[list[float], float]:
+    """(w, b) minimising mean((w.x + b - y)^2) + reg |w|^2, intercept unpenalised."""
+    if not data.n:
+        raise ValueError("no training rows")
+    cov = data.scatter / data.n
+    sd = np.sqrt(np.diag(cov)[:-1])
+    sd[sd == 0.0] = 1.0
+    v = np.linalg.solve(cov[:-1, :-1] / np.outer(sd, sd) + np.diag(reg / sd ** 2), cov[:-1, -1] / sd)
+    w = v / sd
+    b = data.mean[-1] - w @ data.mean[:-1]
+    _check([*w, b])
+    return [float(t) for t in w], float(b)
+
+
 def fit_logistic_exact(df: DataFrame, n_features: int, reg: float,
                        tol: float = 1e-12, max_iter: int = 50) -> tuple[list[float], float]:
     """(w, b) minimising mean(log(1 + exp(-s (w.x + b)))) + reg |w|^2, s = 2y - 1.

@@ -26,9 +26,9 @@ from tabscore.session import work_dir
 from tabscore.streaming.sinks import (
     append_batch,
     first_copies,
-    latest_snapshot,
     read_appended,
     run_available,
+    snapshot_once,
     table_stream,
 )
 
@@ -63,24 +63,15 @@ def _append_stream(stream: DataFrame, out: str, schema: str,
     return read_appended(stream.sparkSession, os.path.join(out, "rows"), schema)
 
 
-def _snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write `df` once to `path` (kept across restarts) and read it back."""
-    existing = latest_snapshot(spark, path)
-    if existing is None:
-        df.write.mode("overwrite").parquet(os.path.join(path, "v=0"))
-        existing = latest_snapshot(spark, path)
-    return existing
-
-
 def _score_stream(spark: SparkSession, base: str, job: str, refresh_models: bool) -> DataFrame:
     out = work_dir(spark, job, base)
-    fixed_models = None if refresh_models else _snapshot(
+    fixed_models = None if refresh_models else snapshot_once(
         spark, judged_models(spark, base), os.path.join(out, "static", "models"))
     fixed_bound = None if refresh_models else current_bound(fixed_models, CURRENT_COLUMNS)
     # With fixed models the document snapshot keeps only the features they use;
     # refreshed models may name any document attribute, so it keeps them all.
     used = None if refresh_models else fixed_bound.columns
-    docs = _snapshot(spark, current_docs(spark, base, used), os.path.join(out, "static", "docs"))
+    docs = snapshot_once(spark, current_docs(spark, base, used), os.path.join(out, "static", "docs"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         judged = judged_models(spark, base) if refresh_models else fixed_models
@@ -191,8 +182,8 @@ def stream_request_counts_by_window(spark: SparkSession, base: str) -> DataFrame
 def stream_score_stats_by_window(spark: SparkSession, base: str) -> DataFrame:
     """Per hour and model: scored requests, mean margin and positive rate, live."""
     out = work_dir(spark, "stream_score_stats_by_window", base)
-    docs = _snapshot(spark, current_docs(spark, base), os.path.join(out, "static", "docs"))
-    judged = _snapshot(spark, judged_models(spark, base), os.path.join(out, "static", "models"))
+    docs = snapshot_once(spark, current_docs(spark, base), os.path.join(out, "static", "docs"))
+    judged = snapshot_once(spark, judged_models(spark, base), os.path.join(out, "static", "models"))
     models = current_bound(judged, CURRENT_COLUMNS)
     # An inner join with few rows; requests of other models are not worth storing.
     names = models.weights.select("model_name")

@@ -95,3 +95,12 @@ def latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = No
     if v is None:
         return None
     return snaps.where(F.col("v") == v).drop("v")
+
+
+def snapshot_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write `df` once to `path` (kept across restarts) and read it back."""
+    existing = latest_snapshot(spark, path)
+    if existing is None:
+        df.write.mode("overwrite").parquet(os.path.join(path, "v=0"))
+        existing = latest_snapshot(spark, path)
+    return existing
