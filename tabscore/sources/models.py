@@ -152,6 +152,19 @@ def publish_model(spark: SparkSession, model: dict, dictionary: DataFrame, model
                 ).write.mode("append").parquet(table)
 
 
+def publish_models(models: DataFrame, dictionary: DataFrame, table: str) -> None:
+    """Write many models of one dictionary as a new table of stored models at `table`.
+
+    `models` has the fields of stored models, apart from categoriesMap, and model_id.
+    """
+    entries = F.array_sort(F.collect_list(F.struct("token", "code")))
+    whole = models.crossJoin(F.broadcast(
+        dictionary.agg(F.map_from_entries(entries).alias("categoriesMap"))))
+    whole.select("model_id", F.col("modelName").alias("model_name"),
+                 F.current_timestamp().alias("saved_at"), F.lit(table).alias("path"),
+                 F.to_json(F.struct(*MODEL_SCHEMA.names)).alias("body")).write.parquet(table)
+
+
 def read_model(spark: SparkSession, path: str) -> DataFrame:
     """Read a model written by `write_model` (a folder or a single file)."""
     return spark.read.schema(MODEL_SCHEMA).option("mode", "FAILFAST").json(path)
