@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from tabscore.session import saved
 
 MOST_ROUNDS = 100
+# The edges of one node are dealt to up to this many tasks.
+NODE_PARTS = 256
+
+
+def with_least(edges: DataFrame) -> DataFrame:
+    """Edges `u`, `v` with `m`, the smallest v of their u.
+
+    A node's edges are dealt out by their other end, and m goes only to the parts that have
+    edges. So no task gets all edges of a node that very many others are linked with.
+    """
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(NODE_PARTS)).cast("int"))
+    least = dealt.groupBy("u", "part").agg(F.min("v").alias("m"))
+    least = least.groupBy("u").agg(F.min("m").alias("m"), F.collect_list("part").alias("parts"))
+    return dealt.join(least.select("u", "m", F.explode("parts").alias("part")),
+                      ["u", "part"]).drop("part")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round hangs all larger neighbours of a node under the smallest neighbour, then
     does so for the smaller ones, until every node hangs directly under the smallest of
-    its component. A node's smallest neighbour is found by an aggregate that starts
-    before the shuffle, so nodes with very many edges do no harm, and the number of
-    edges never grows.
+    its component. The number of edges never grows, and the edges of one node are spread
+    over many tasks, see `with_least`.
     """
     a, b = edges.columns
     pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
@@ -30,14 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     for _ in range(MOST_ROUNDS):
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m"))
-        least = least.select("u", F.least("u", "m").alias("m"))
-        pairs = both.where("v > u").join(least, "u").select(F.col("v").alias("u"),
-                                                           F.col("m").alias("v")).distinct()
-        least = pairs.groupBy("u").agg(F.min("v").alias("m"))
-        below = pairs.join(least, "u")
-        pairs = saved(below.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
-                      .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        pairs = with_least(both).where("v > u").select(
+            F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        # The edge to m itself stays; the others are hung under m.
+        pairs = saved(with_least(pairs).select(
+            F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
+            F.col("m").alias("v")).distinct())
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             tops = pairs.select(F.col("v").alias("node")).distinct()
