@@ -44,9 +44,9 @@ def test_cleaned_table(spark, odd):
 
 
 def test_one_spelling_for_each_category(spark):
-    rows = [("Café",), ("Café ",), ("CAFÉ",), ("b",), ("B",), ("?",), (" ",), (None,), ("M",), ("Male",)]
+    rows = [("Café",), ("Cafe\u0301 ",), ("CAFÉ",), ("b",), ("B",), ("?",), (" ",), (None,), ("M",), ("Male",)]
     found = category_spellings(spark.createDataFrame(rows, "x string"), ["x"])
     assert {r["value"]: r["spelling"] for r in found.collect()} == {
-        "Café": "Café", "Café": "Café", "CAFÉ": "Café", "b": "B", "B": "B",
+        "Café": "Café", "Cafe\u0301": "Café", "CAFÉ": "Café", "b": "B", "B": "B",
         "M": "M", "Male": "Male"}
     assert category_spellings(spark.createDataFrame(rows, "x string").where(F.lit(False)), ["x"]).isEmpty()
