@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from tabscore.session import saved
 
 MOST_ROUNDS = 100
-# The edges of one node are dealt to up to this many tasks.
-NODE_PARTS = 256
+# The members of a group are dealt to up to this many tasks.
+GROUP_PARTS = 256
 
 
-def with_least(edges: DataFrame) -> DataFrame:
-    """Edges `u`, `v` with `m`, the smallest v of their u.
+def with_least(rows: DataFrame, group: str = "u", member: str = "v", value: str = "v",
+               name: str = "m") -> DataFrame:
+    """Add column `name`: the smallest `value` of the row's `group`; nulls are ignored.
 
-    A node's edges are dealt out by their other end, and m goes only to the parts that have
-    edges. So no task gets all edges of a node that very many others are linked with.
+    The rows of a group are dealt out by `member`, and the result goes only to the parts that
+    have rows. So no task gets all rows of a very large group.
     """
-    dealt = edges.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(NODE_PARTS)).cast("int"))
-    least = dealt.groupBy("u", "part").agg(F.min("v").alias("m"))
-    least = least.groupBy("u").agg(F.min("m").alias("m"), F.collect_list("part").alias("parts"))
-    return dealt.join(least.select("u", "m", F.explode("parts").alias("part")),
-                      ["u", "part"]).drop("part")
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(member), F.lit(GROUP_PARTS)).cast("int"))
+    least = dealt.groupBy(group, "part").agg(F.min(value).alias(name))
+    least = least.groupBy(group).agg(F.min(name).alias(name), F.collect_list("part").alias("parts"))
+    return dealt.join(least.select(group, name, F.explode("parts").alias("part")),
+                      [group, "part"]).drop("part")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

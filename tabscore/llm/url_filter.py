@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.llm.components import connected_components
+from tabscore.llm.components import connected_components, with_least
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -73,9 +73,8 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: dict[str, str],
     members = connected_components(links.select("source", "target"))
     decided = ruled(members, "node").withColumn("own", verdict)
     # "allow" sorts before "block", so the smallest decision of a group is the one to take.
-    groups = decided.groupBy("component").agg(F.min("own").alias("alias_verdict"))
-    aliases = decided.join(groups, "component").where("alias_verdict is not null").select(
-        F.col("node").alias("link_url"), "alias_verdict")
+    aliases = with_least(decided, "component", "node", "own", "alias_verdict").where(
+        "alias_verdict is not null").select(F.col("node").alias("link_url"), "alias_verdict")
     rows = ruled(pages.select(F.col(key).alias("link_key"), F.col(url).alias("page_url")), "page_url")
     return rows.join(aliases, F.col("page_url") == F.col("link_url"), "left").select(
         F.col("link_key").alias(key), "host", "path", "rule",
