@@ -80,3 +80,17 @@ def test_lasting_folder_follows_the_setting_and_the_uri(spark):
     assert work_dir(spark, "job", "hdfs://a/b").startswith(os.path.join(root, "tabscore-work"))
     assert work_dir(spark, "job", "hdfs://a/b") == work_dir(spark, "job", "hdfs://a/b")
     assert work_dir(spark, "job", "hdfs://a/b") != work_dir(spark, "job", "hdfs://a/c")
+
+
+def test_lines_of_one_block_are_scanned_by_many_tasks(spark, tmp_path):
+    lines = [("a.csv", 1, "age,sex"), *[("a.csv", n, f"{n},F") for n in range(2, 200)]]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").coalesce(1) \
+        .write.parquet(str(tmp_path / "census_lines.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = csv_exports.csv_scan(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r["line_no"], r["age"], r["sex"]) for r in rows.collect()} == {
+        (n, str(n), "F") for n in range(2, 200)}
+    assert len(rows.inputFiles()) > 1
