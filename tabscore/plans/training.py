@@ -451,8 +451,9 @@ def validate_stored_models(spark: SparkSession, base: str) -> DataFrame:
         os.path.join(run_dir(spark, "validate_stored_models", base), "not_validated"))
     models = bind_models(current.where(known), CENSUS_ATTRIBUTES)
 
-    # Every record is judged by every model, and added up where it is read.
-    scored = score_with(census.crossJoin(models.weights.select("model_name")), models)
+    # Every record is judged by every model. Records are spread over all tasks first, since this
+    # takes far longer than to read them.
+    scored = score_with(census.repartition("record_id"), models, every=True)
     label = F.coalesce(*[F.when(F.col("label_name") == c, cell_number(c))
                          for c in CENSUS_ATTRIBUTES])
     classifier = F.col("model_type").isin(*CLASSIFIERS)
