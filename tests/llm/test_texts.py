@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tabscore.llm import (byte_bpe, decontamination, hidden_markov, language_id, line_dedup,
                           near_duplicates, perplexity, secret_scan, toxicity, url_filter)
 from tabscore.llm.components import connected_components
-from tabscore.llm.hashing import mix
-from tabscore.llm.similar_sets import spanning_edges
+from tabscore.llm.hashing import distinct_runs, mix
+from tabscore.llm.similar_sets import spanning_edges, unpacked
 
 SCHEMA = "doc_id long, text string, lang string, spans int, rank string"
 ODD = [None, "", " \n\t ", "one", "Two words", "é ß 漢字 🎉", "x" * 3000, "a\x0bb\x0cc\r\nd\n",
@@ -337,3 +337,27 @@ def test_toxicity_ignores_group_names(spark):
     score = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(
         spark.createDataFrame(probes, "doc_id int, text string"), model).collect()}
     assert abs(score[1] - score[2]) < 0.05 and score[1] < 0.3 < 0.7 < score[3] and score[4] < 0.3
+
+
+def test_distinct_values_of_runs_of_any_length():
+    rng = np.random.default_rng(5)
+    lengths = np.array([1, 2, 3, 64, 65, 700, 1, 100_000])
+    values = rng.integers(0, 50, lengths.sum()).astype(np.uint64)
+    values[:3] = np.iinfo(np.uint64).max
+    last = np.cumsum(lengths)
+    runs = distinct_runs(values, last - lengths, last)
+    assert [r.tolist() for r in runs] == [
+        sorted(set(values[b - n:b].tolist())) for n, b in zip(lengths.tolist(), last.tolist())]
+
+
+def test_few_edges_are_kept_of_many_pairs(monkeypatch):
+    monkeypatch.setattr(line_dedup, "MOST_PAIRS", 1000)
+    # 600 sets that differ in one word each, so that all pairs of them are similar.
+    shared = mix(np.arange(30)) >> np.uint64(8)
+    sets = [np.sort(np.append(shared, np.uint64(i))) for i in range(600)]
+    table = pa.Table.from_batches([line_dedup.deal_prefixes(np.arange(600), sets, 80, 1)])
+    kinds = {"keys": np.uint64, "c0": np.int64, "c1": np.int32, "c2": np.uint8, "c3": np.uint64}
+    a, b = line_dedup.similar_pairs(*(unpacked(table, c, k) for c, k in kinds.items()),
+                                    line_dedup.WideBitmaps(b""), 80)
+    assert len(a) < 5000
+    assert len(spanning_edges(a, b)) == 599
